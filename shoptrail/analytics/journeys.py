@@ -1,6 +1,6 @@
 """The order in which customers act, and where it leads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PURCHASE, SESSION, in_sessions, is_type, timed
@@ -8,7 +8,7 @@ from shoptrail.functions.ratios import percent, ratio
 from shoptrail.functions.times import SECOND, micros_between, seconds_between
 from shoptrail.operators.markov import goal_chances
 from shoptrail.operators.ordering import Before, Measure, Overall, Previous, Trail, scan
-from shoptrail.operators.skew import measure_skew, salted_join
+from shoptrail.operators.skew import measure_skew
 from shoptrail.sources.scratch import checkpoint
 
 
@@ -63,12 +63,9 @@ def _moves(steps: DataFrame) -> DataFrame:
 def journey_paths(events: DataFrame) -> DataFrame:
     """Which event type follows which within sessions; null stands for the start and the end."""
     moves = _moves(_session_steps(events, from_type=Previous("event_type")))
-    # A struct holding null equals another, so the moves from a session's start find their total.
-    moves = moves.withColumn("origin", F.struct("from_type"))
-    totals = moves.groupBy("origin").agg(F.sum("moves").alias("total"))
-    return salted_join(moves, totals, measure_skew(moves, ["origin"])).select(
-        "from_type", "to_type", "moves", percent("moves", "total").alias("pct_of_from")
-    )
+    # The window runs over one row per event type.
+    total = F.sum("moves").over(Window.partitionBy("from_type"))
+    return moves.withColumn("pct_of_from", percent("moves", total))
 
 
 def paths_to_purchase(events: DataFrame, length: int = 4) -> DataFrame:
@@ -82,7 +79,7 @@ def paths_to_purchase(events: DataFrame, length: int = 4) -> DataFrame:
     took = F.zeroifnull(micros_between("started", "timestamp")).cast("decimal(20,0)")
     paths = checkpoint(
         steps.where(is_type(PURCHASE) & (F.col("purchases_before") == 0))
-        .groupBy(F.concat_ws(">", "trail", "event_type").alias("path"))
+        .groupBy(F.concat_ws(">", F.reverse("trail"), "event_type").alias("path"))
         .agg(F.count("*").alias("sessions"), F.sum(took).alias("took"))
     )
     return paths.select(

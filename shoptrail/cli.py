@@ -1,0 +1,234 @@
+"""Run one job on its own, with its folders as parameters."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.catalog import all_queries
+from shoptrail.plans import bronze, gold, incremental, silver
+from shoptrail.plans.costs import cost_report
+from shoptrail.plans.lake import Lake
+from shoptrail.plans.reporting import deliver_reports
+from shoptrail.plans.restatement import DailyTotals
+from shoptrail.plans.warehouse import COPY_STATEMENT, export_release
+from shoptrail.quality.loads import malformed_lines
+from shoptrail.quality.validation import rejected_rows
+from shoptrail.session import build_session
+from shoptrail.sources.inputs import FILES_PER_BATCH, read_as, stream_as
+from shoptrail.sources.landing import read_landing_lines
+from shoptrail.sources.table import publish
+from shoptrail.streaming.alerts import QualityAlerts
+from shoptrail.streaming.conversion import CartConversion, LiveFunnel
+from shoptrail.streaming.dashboards import DailyActiveUsers, EventCounts, TrendingProducts
+from shoptrail.streaming.layers import MessageIngest, SessionUpserts, SilverFeed
+
+STREAMS = {
+    "messages": MessageIngest,
+    "silver": SilverFeed,
+    "sessions": SessionUpserts,
+    "event-counts": EventCounts,
+    "daily-active": DailyActiveUsers,
+    "trending": TrendingProducts,
+    "funnel": LiveFunnel,
+    "carts": CartConversion,
+    "alerts": QualityAlerts,
+}
+
+
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Print the first rows, after storing all of them if there is an output folder."""
+    (publish(rows, output) if output else rows).show(truncate=False)
+
+
+def _events_of_date(spark: SparkSession, args: Namespace) -> DataFrame:
+    stored = bronze.event_layer(spark, args.silver)
+    if args.date not in stored.dates():
+        raise ValueError(f"{args.silver} has no ingestion date {args.date}")
+    return silver.typed_events(stored.read_dates([args.date]))
+
+
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Take new CSV files through every layer. Repeat a run id to resume that run."""
+    log = Lake(spark, args.lake).run(args.landing, args.run_id, args.run_time, args.lookback_days)
+    _show(log.tables().orderBy("started_at", "table_name"))
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append CSV files to bronze."""
+    bronze.ingest_files(spark, args.landing, args.bronze, args.run_time, args.lookback_days)
+
+
+def ingest_messages(spark: SparkSession, args: Namespace) -> None:
+    """Append a batch of the app's JSON messages to bronze."""
+    messages = read_as(spark, args.messages, "tracker_messages")
+    bronze.ingest_messages(messages, args.bronze, args.batch_id)
+
+
+def import_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Copy Parquet rows that were ingested elsewhere into bronze."""
+    bronze.import_rows(spark.read.parquet(args.source), args.bronze, args.batch_id)
+
+
+def dedup_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Keep one load per file and ingestion date."""
+    bronze.keep_latest_loads(spark, args.bronze)
+
+
+def archive_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Move old ingestion dates to an archive folder."""
+    bronze.archive_old_dates(spark, args.bronze, args.archive, args.live_days)
+
+
+def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
+    """Store the CSV lines that do not have seven fields."""
+    _show(malformed_lines(read_landing_lines(spark, args.landing)), args.quarantine)
+
+
+def quarantine_rows(spark: SparkSession, args: Namespace) -> None:
+    """Store the bronze rows that fail validation, with their reasons."""
+    _show(rejected_rows(bronze.event_layer(spark, args.bronze).read()), args.quarantine)
+
+
+def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver from one or more bronze folders."""
+    silver.rebuild_silver(spark, args.bronze, args.silver)
+
+
+def update_silver(spark: SparkSession, args: Namespace) -> None:
+    """Append the finished bronze dates that silver lacks."""
+    silver.update_silver(spark, args.bronze, args.silver, args.before)
+
+
+def extract_silver(spark: SparkSession, args: Namespace) -> None:
+    """Copy a range of ingestion dates out of silver."""
+    _show(silver.extract_dates(spark, args.silver, args.first, args.last), args.output)
+
+
+def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild and verify the star schema from silver."""
+    _show(gold.rebuild_gold(spark, args.silver, args.gold).sizes())
+
+
+def update_gold(spark: SparkSession, args: Namespace) -> None:
+    """Merge into gold one ingestion date of silver that came after gold's last rebuild."""
+    star = gold.Star(spark, args.gold)
+    incremental.update_star(star, _events_of_date(spark, args), args.date.isoformat())
+    _show(star.sizes())
+
+
+def restate_totals(spark: SparkSession, args: Namespace) -> None:
+    """Add one ingestion date of silver to the daily totals, and show the days that change."""
+    totals = DailyTotals(spark, args.totals)
+    _show(totals.apply(_events_of_date(spark, args), args.date.isoformat()))
+
+
+def reports(spark: SparkSession, args: Namespace) -> None:
+    """Deliver and print the seven business reports."""
+    for name, rows in deliver_reports(spark, args.gold, args.reports).items():
+        print(name)
+        _show(rows)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over events, users, sessions, products, event_types and time_dim."""
+    gold.Star(spark, args.gold).register_views()
+    _show(spark.sql(args.statement), args.output)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Publish gold as a release for a warehouse to load."""
+    _show(export_release(gold.Star(spark, args.gold), args.release, args.copy_statement))
+
+
+def costs(spark: SparkSession, args: Namespace) -> None:
+    """Report a lake's bytes, files and build time per layer and ingestion date."""
+    _show(cost_report(Lake(spark, args.lake), args.run_id), args.output)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a stream job until it has caught up, or on and on at an interval."""
+    job, settings = STREAMS[args.name], []
+    if job is QualityAlerts:
+        if not args.thresholds:
+            raise ValueError("the alerts stream needs --thresholds")
+        settings.append(read_as(spark, args.thresholds, "quality_thresholds"))
+    table = "tracker_messages" if job is MessageIngest else "bronze_events"
+    source = stream_as(spark, args.source, table, args.files_per_batch)
+    job(spark, args.folder, *settings).start(source, args.interval).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run any query by name over a data folder."""
+    _show(all_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shoptrail", description=__doc__, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    now = datetime.now(timezone.utc)
+
+    def command(name: str, job: Callable, *required: str, **options) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **options)
+        added.set_defaults(job=job)
+        for option in required:
+            added.add_argument(f"--{option}", required=True)
+        return added
+
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--run-time", type=datetime.fromisoformat, default=now)
+    loading.add_argument(
+        "--lookback-days", type=int, default=0, help="also skip files loaded this many days earlier"
+    )
+    one_date = argparse.ArgumentParser(add_help=False)
+    one_date.add_argument("--date", type=date.fromisoformat, required=True)
+    storing = argparse.ArgumentParser(add_help=False)
+    storing.add_argument("--output", help="store the whole result in this folder")
+
+    command("run", run_all, "landing", "lake", "run-id", parents=[loading])
+    command("ingest", ingest, "landing", "bronze", parents=[loading])
+    command("silver", rebuild_silver, "silver").add_argument("--bronze", nargs="+", required=True)
+    command("gold", rebuild_gold, "silver", "gold")
+    command("reports", reports, "gold", "reports")
+    command("sql", sql, "gold", parents=[storing]).add_argument("statement")
+
+    command("ingest-messages", ingest_messages, "messages", "bronze", "batch-id")
+    command("import-bronze", import_bronze, "source", "bronze", "batch-id")
+    command("dedup-bronze", dedup_bronze, "bronze")
+    archiving = command("archive-bronze", archive_bronze, "bronze", "archive")
+    archiving.add_argument("--live-days", type=int, default=bronze.LIVE_DAYS)
+    command("quarantine-lines", quarantine_lines, "landing", "quarantine")
+    command("quarantine-rows", quarantine_rows, "bronze", "quarantine")
+
+    updating = command("update-silver", update_silver, "bronze", "silver")
+    updating.add_argument("--before", type=date.fromisoformat, default=now.date())
+    extracting = command("extract-silver", extract_silver, "silver", "output")
+    extracting.add_argument("--first", type=date.fromisoformat, required=True)
+    extracting.add_argument("--last", type=date.fromisoformat, required=True)
+    command("update-gold", update_gold, "silver", "gold", parents=[one_date])
+    command("restate-totals", restate_totals, "silver", "totals", parents=[one_date])
+    exporting = command("export", export, "gold", "release")
+    exporting.add_argument("--copy-statement", default=COPY_STATEMENT)
+    command("costs", costs, "lake", "run-id", parents=[storing])
+
+    streaming = command("stream", stream, "source", "folder")
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--interval", help="such as '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    streaming.add_argument("--thresholds", help="the table of limits, for the alerts stream")
+
+    listing = "\n".join(f"{name:28}{function.__doc__}" for name, function in all_queries().items())
+    layout = {"epilog": listing, "formatter_class": argparse.RawDescriptionHelpFormatter}
+    querying = command("query", query, "data-dir", parents=[storing], **layout)
+    querying.add_argument("name", choices=all_queries(), metavar="NAME")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    args.job(build_session(f"shoptrail {args.command}"), args)

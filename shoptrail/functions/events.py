@@ -15,6 +15,9 @@ SESSION = ("session_id", "user_id")
 
 MONEY_TOTAL = "decimal(28,2)"
 
+# The ends of the calendar. An offset can push a time beyond them, where it has no date.
+FIRST_TIME, LAST_TIME = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"
+
 
 def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
@@ -56,8 +59,8 @@ def evaluated_once(value: Column) -> Column:
 
 def timed(events: DataFrame) -> DataFrame:
     """The events that have a readable time."""
-    timestamp = F.col("timestamp")
-    return events.withColumn("timestamp", evaluated_once(timestamp)).where(timestamp.isNotNull())
+    parsed = events.withColumn("timestamp", evaluated_once(F.col("timestamp")))
+    return parsed.where(f"`timestamp` BETWEEN TIMESTAMP'{FIRST_TIME}' AND TIMESTAMP'{LAST_TIME}'")
 
 
 def in_sessions(events: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ AMOUNT_PATTERN = r"^ *+[+-]?\d++(?:\.\d++)? *+\z"
 
 def parse_time(column: str) -> Column:
     """The instant that ISO text names. No zone means UTC, whatever the session's time zone."""
-    text = F.trim(column)
-    zone = (
-        F.when(F.octet_length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
-        .when(text.endswith("Z") | F.substring(text, -len("+HH:MM"), 1).isin("+", "-"), "")
-        .otherwise("Z")
-    )
-    return F.when(F.col(column).rlike(TIME_PATTERN), F.concat(text, zone).try_cast("timestamp"))
+    text = f"trim(`{column}`)"
+    with_zone = f"""
+        CASE WHEN length({text}) = length('yyyy-MM-dd') THEN {text} || 'T00:00:00Z'
+             WHEN endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-') THEN {text}
+             ELSE {text} || 'Z'
+        END"""
+    # Spark takes several times longer over text with a zone. A UTC session needs none, and there
+    # the optimizer drops the other branch.
+    spelled = F.expr(f"if(current_timezone() IN ('UTC', 'Etc/UTC'), `{column}`, {with_zone})")
+    return F.when(F.col(column).rlike(TIME_PATTERN), spelled.try_cast("timestamp"))
 
 
 def parse_amount(column: str) -> Column:

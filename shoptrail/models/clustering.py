@@ -1,11 +1,12 @@
 """Groups of customers who behave alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PAGE_VIEW, PURCHASE, VIEW, is_type
+from shoptrail.operators.frames import side_by_side
 from shoptrail.sources.scratch import checkpoint
 
 # Each count that describes a user, and the event type behind it.
@@ -17,11 +18,12 @@ COUNTS = {
 }
 
 
-def cluster_users(events: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
+def cluster_users(events: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Each user's COUNTS and cluster_id, by k-means on ln(1 + count).
 
     Most users share their counts with many others, so the model iterates over the distinct points,
-    weighted by their users, and not over the users.
+    weighted by their users. The best of several `starts` is kept, since a single one can spend a
+    whole cluster on one crawler.
     """
     counts = [F.count_if(is_type(kind)).alias(name) for name, kind in COUNTS.items()]
     users = checkpoint(events.groupBy("user_id").agg(*counts))
@@ -29,6 +31,11 @@ def cluster_users(events: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
         return users.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*map(F.log1p, COUNTS)))
     points = checkpoint(users.groupBy(*COUNTS).count().orderBy(*COUNTS))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="count")
-    model = k_means.fit(points.withColumn("features", features)).setPredictionCol("cluster_id")
-    return model.transform(users.withColumn("features", features)).drop("features")
+    points = points.withColumn("features", features)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, weightCol="count").fit(points)
+
+    models = side_by_side(events.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("cluster_id")
+    return best.transform(users.withColumn("features", features)).drop("features")

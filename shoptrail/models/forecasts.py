@@ -5,9 +5,9 @@ Both models learn from the same question asked 30 days earlier, whose answer is
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +17,9 @@ from shoptrail.sources.scratch import checkpoint
 
 HORIZON_DAYS = 30
 
-# Activity is counted over a fixed span, so that it means the same in training and in scoring.
-LOOKBACK_DAYS = 60
-ACTIVITY = ("events", "carts", "orders", "spent")
-FEATURES = ("idle_days", "age_days", "active_days", "recent_days", *ACTIVITY)
+# Old activity fades, so that its totals mean about the same in training and in scoring.
+HALF_LIFE_DAYS = 20
+ACTIVITY = ("active_days", "events", "carts", "orders", "spent")
 
 MIN_TRAINING_USERS = 50
 
@@ -31,6 +30,7 @@ def user_days(events: DataFrame) -> DataFrame:
         timed(events)
         .groupBy("user_id", event_date())
         .agg(
+            F.lit(1).alias("active_days"),
             F.count("*").alias("events"),
             F.count_if(is_type(CART)).alias("carts"),
             F.count_if(is_order()).alias("orders"),
@@ -40,60 +40,76 @@ def user_days(events: DataFrame) -> DataFrame:
 
 
 def users_as_of(days: DataFrame, cutoff: date) -> DataFrame:
-    """The users known before a cutoff: their FEATURES and past_spend, and what they did next."""
-    ago = F.datediff(F.lit(cutoff), "event_date")
-    past, looked_at = ago > 0, ago.between(1, LOOKBACK_DAYS)
-    ahead = ago.between(1 - HORIZON_DAYS, 0)
-    features = {
-        "idle_days": F.min(F.when(past, ago)),
-        "age_days": F.least(F.max(ago), F.lit(LOOKBACK_DAYS)),
-        "active_days": F.count_if(looked_at),
-        "recent_days": F.count_if(ago.between(1, HORIZON_DAYS)),
-        **{name: F.sum(F.when(looked_at, F.col(name)).otherwise(0)) for name in ACTIVITY},
-    }
-    users = days.groupBy("user_id").agg(
-        *[F.log1p(features[name]).alias(name) for name in FEATURES],
-        money_sum(F.when(past, F.col("spent"))).alias("past_spend"),
-        money_sum(F.when(ahead, F.col("spent"))).alias("actual_spend"),
-        (~F.some(ahead)).alias("churned"),
+    """The users known before a cutoff: their faded ACTIVITY until then, and what they did next."""
+    ago = F.col("days_ago")
+    past, ahead = ago > 0, ago.between(1 - HORIZON_DAYS, 0)
+    fading = F.when(past, F.pow(0.5, ago / HALF_LIFE_DAYS))
+    return (
+        days.withColumn("days_ago", F.datediff(F.lit(cutoff), "event_date"))
+        .groupBy("user_id")
+        .agg(
+            F.min(F.when(past, ago)).alias("idle_days"),
+            F.max(ago).alias("age_days"),
+            *[F.sum(F.col(name) * fading).alias(name) for name in ACTIVITY],
+            money_sum(F.when(past, F.col("spent"))).alias("past_spend"),
+            money_sum(F.when(ahead, F.col("spent"))).alias("actual_spend"),
+            (~F.some(ahead)).alias("churned"),
+        )
+        .dropna(subset="idle_days")
     )
-    return users.dropna(subset="idle_days")
 
 
-def _forecast(
-    events: DataFrame, cutoff: date, outcome: str, family: str, untrained: Column
-) -> DataFrame:
-    """Add a `prediction` of `outcome`; with too little to learn from, it is `untrained`."""
-    days = checkpoint(user_days(events))
-    earlier = users_as_of(days, cutoff - timedelta(days=HORIZON_DAYS))
-    training = checkpoint(earlier.select(*FEATURES, F.col(outcome).cast("double").alias("label")))
+def _learned_score(
+    learner: LinearRegression | LogisticRegression,
+    days: DataFrame,
+    cutoff: date,
+    features: list[Column],
+    outcome: str,
+) -> Column | None:
+    """The linear score learned from the users of one horizon earlier, if they can teach anything.
+
+    It is an ordinary expression, so scoring runs in generated code and ships no model to tasks.
+    """
+    training = checkpoint(
+        users_as_of(days, cutoff - timedelta(days=HORIZON_DAYS)).select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.col(outcome).cast("double").alias("label"),
+            (1 / (1 + F.col("events"))).alias("quietness"),
+        )
+    )
     size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    users = users_as_of(days, cutoff)
     if size < MIN_TRAINING_USERS or lowest == highest:
-        return users.withColumn("prediction", untrained)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=0.001, maxIter=50, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(training).transform(users)
-    # An exponential model has no upper end for a user unlike any that it has seen.
-    return scored.withColumn("prediction", F.least("prediction", F.lit(2 * highest)))
+        return None
+    model = learner.fit(training)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def predict_churn(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each known user's chance of having no event in the horizon, by logistic regression."""
-    idle_days = F.expm1("idle_days")
-    scored = _forecast(events, cutoff, "churned", "binomial", idle_days / (idle_days + HORIZON_DAYS))
-    return scored.select("user_id", "churned", F.col("prediction").alias("churn_probability"))
+    """Each known user's chance of having no event in the horizon, by logistic regression.
+
+    With too little history to train on, the chance simply grows with the user's idle days.
+    """
+    days = checkpoint(user_days(events))
+    features = [F.log1p(name) for name in ("idle_days", *ACTIVITY)]
+    learner = LogisticRegression(regParam=0.01, tol=1e-4)
+    log_odds = _learned_score(learner, days, cutoff, features, "churned")
+    if log_odds is None:
+        log_odds = F.log(F.col("idle_days") / HORIZON_DAYS)
+    chance = (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
+    return users_as_of(days, cutoff).select("user_id", "churned", chance)
 
 
 def predict_spend(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each known user's expected spending in the horizon.
+    """Each known user's expected spending in the horizon, by weighted linear regression.
 
-    Poisson regression suits amounts that are mostly zero, and it keeps their total right.
+    The spending of busy users varies more, so they weigh less, and one huge account cannot decide
+    the fit. With too little history to train on, users are expected to keep their pace.
     """
-    same_pace = F.expm1("spent") * HORIZON_DAYS / F.greatest(F.expm1("age_days"), F.lit(HORIZON_DAYS))
-    scored = _forecast(events, cutoff, "actual_spend", "poisson", same_pace)
-    return scored.select(
-        "user_id", "past_spend", "actual_spend", F.col("prediction").alias("predicted_spend")
-    )
+    days = checkpoint(user_days(events))
+    learner = LinearRegression(regParam=1.0, weightCol="quietness")
+    expected = _learned_score(learner, days, cutoff, [*map(F.col, ACTIVITY)], "actual_spend")
+    if expected is None:
+        expected = F.col("past_spend") / F.greatest(F.col("age_days") / HORIZON_DAYS, F.lit(1.0))
+    predicted = F.greatest(expected, F.lit(0.0)).alias("predicted_spend")
+    return users_as_of(days, cutoff).select("user_id", "past_spend", "actual_spend", predicted)

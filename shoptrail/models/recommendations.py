@@ -22,7 +22,7 @@ from shoptrail.sources.scratch import checkpoint, scratch_table
 
 # Added to the divisor of a link's strength, so that links seen by few users stay weak.
 SHRINKAGE = 100
-FIRST_PASS_LINKS = 20
+FIRST_PASS_LINKS = 10
 
 
 def learn_links(touches: DataFrame) -> DataFrame:

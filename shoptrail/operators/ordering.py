@@ -4,6 +4,7 @@ Rows are cut into consecutive slices by range partitioning. Each slice is handle
 then corrected by a summary of the slices before it.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import null_safe_join
-from shoptrail.operators.skew import Skew
+from shoptrail.operators.skew import Skew, task_count
 from shoptrail.sources.scratch import scratch_table
 
 SLICE = "_slice"
@@ -28,8 +29,8 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     sampled anew by every job, so callers store the result before they read it twice.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
-    return ranged.withColumn(SLICE, F.spark_partition_id())
+    ranged = tagged.repartitionByRange(task_count(rows.sparkSession), *order, "_origin")
+    return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -66,24 +67,24 @@ def _all(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class Measure:
+class Measure(ABC):
     """A value that `scan` computes for each row from the rows of its group."""
 
+    @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
         """The value as far as the row's own slice knows."""
-        raise NotImplementedError
 
-    def summary(self, within: Column, position: Column) -> Column:
-        """The aggregate of a slice that other slices need."""
-        raise NotImplementedError
+    @abstractmethod
+    def summary(self, within: Column) -> Column:
+        """What other slices need to know of a slice, taken from its last row."""
 
+    @abstractmethod
     def carried(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice takes over from the summaries of its group."""
-        raise NotImplementedError
 
     def combined(self, within: Column, carried: Column) -> Column:
         """The final value. `carried` is null if there is nothing to take over."""
-        raise NotImplementedError
+        return F.coalesce(within, carried)
 
 
 @dataclass(frozen=True)
@@ -95,17 +96,17 @@ class Before(Measure):
 
     def within(self, rows):
         result = self.aggregate(self.value).over(_earlier(rows))
-        return F.coalesce(result, F.lit(0)) if self.aggregate is F.sum else result
+        return F.zeroifnull(result) if self.aggregate is F.sum else result
 
-    def summary(self, within, position):
-        return self.aggregate(self.value)
+    def summary(self, within):
+        return self.combined(within, self.value)
 
     def carried(self, summary, slices):
         return self.aggregate(summary).over(_earlier(slices))
 
     def combined(self, within, carried):
         if self.aggregate is F.sum:
-            return within + F.coalesce(carried, F.lit(0))
+            return within + F.zeroifnull(carried)
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](within, carried)
 
 
@@ -119,8 +120,8 @@ class Overall(Measure):
     def within(self, rows):
         return self.aggregate(self.value).over(_all(rows))
 
-    def summary(self, within, position):
-        return self.aggregate(self.value)
+    def summary(self, within):
+        return within
 
     def carried(self, summary, slices):
         return self.aggregate(summary).over(_all(slices))
@@ -131,45 +132,42 @@ class Overall(Measure):
 
 @dataclass(frozen=True)
 class Previous(Measure):
-    """The row before's value of an order column without nulls; null for the group's first row."""
+    """The row before's value of a column without nulls; null for the group's first row."""
 
     column: str
 
     def within(self, rows):
         return F.lag(self.column).over(rows)
 
-    def summary(self, within, position):
-        return F.max_by(self.column, position)
+    def summary(self, within):
+        return F.col(self.column)
 
     def carried(self, summary, slices):
         return F.lag(summary).over(slices)
 
-    def combined(self, within, carried):
-        return F.coalesce(within, carried)
-
 
 @dataclass(frozen=True)
 class Trail(Measure):
-    """Like `Previous`, but an array of the values of up to `length` rows before, oldest first."""
+    """Like `Previous`, but an array of the `length` rows before, nearest first, padded with null."""
 
     column: str
     length: int
 
-    def _tail(self, values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, self.length))
-
     def within(self, rows):
-        lags = [F.lag(self.column, back).over(rows) for back in range(self.length, 0, -1)]
-        return F.array_compact(F.array(*lags))
+        return F.array(*[F.lag(self.column, n).over(rows) for n in range(1, self.length + 1)])
 
-    def summary(self, within, position):
-        return F.max_by(F.array_append(within, F.col(self.column)), position)
+    def summary(self, within):
+        return F.array_compact(F.array_prepend(within, F.col(self.column)))
 
     def carried(self, summary, slices):
-        return F.flatten(F.collect_list(summary).over(slices.rowsBetween(-self.length, -1)))
+        earlier = F.collect_list(summary).over(slices.rowsBetween(-self.length, -1))
+        return F.flatten(F.reverse(earlier))
 
     def combined(self, within, carried):
-        return F.coalesce(self._tail(F.concat(carried, within)), within)
+        known = F.concat(F.array_compact(within), carried)
+        return F.when(carried.isNull(), within).otherwise(
+            F.array(*[F.get(known, n) for n in range(self.length)])
+        )
 
 
 def scan(rows: DataFrame, skew: Skew, order: Sequence[str], **measures: Measure) -> DataFrame:
@@ -197,22 +195,19 @@ def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     part = [*keys, SLICE]
-    local = _windowed(scratch_table(_sliced(rows, [*keys, *order])), part, order, measures)
-    position = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-    summaries = (
-        local.withColumn("_position", position)
-        .groupBy(*part)
-        .agg(*[m.summary(F.col(n), F.col("_position")).alias(n) for n, m in measures.items()])
-    )
+    stored = scratch_table(_sliced(rows, [*keys, *order]))
+    one_per_task = stored.repartitionById(task_count(rows.sparkSession), SLICE)
+    local = _windowed(one_per_task, part, order, measures)
+    is_last = F.lead(SLICE).over(Window.partitionBy(*part).orderBy(*order)).isNull()
+    last_rows = local.withColumn("_is_last", is_last).where("_is_last")
     slices = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = summaries.select(
+    carried = last_rows.select(
         *part,
         F.count("*").over(_all(slices)).alias("_slices"),
-        *[m.carried(F.col(n), slices).alias(f"_carried_{n}") for n, m in measures.items()],
+        *[m.carried(m.summary(F.col(n)), slices).alias(f"_{n}") for n, m in measures.items()],
     )
     # Only its first and last group can reach beyond a slice: at most two rows per slice remain.
     spanning = F.broadcast(carried.where(F.col("_slices") > 1))
     return null_safe_join(local, spanning, part, "left").select(
-        *rows.columns,
-        *[m.combined(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()],
+        *rows.columns, *[m.combined(F.col(n), F.col(f"_{n}")).alias(n) for n, m in measures.items()]
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.landing import read_landing
 from shoptrail.sources.messages import decode_messages
-from shoptrail.sources.schemas import BRONZE
+from shoptrail.sources.schemas import BRONZE, SOURCE_NAMES
 from shoptrail.sources.scratch import checkpoint
 from shoptrail.sources.table import DatedTable, distinct_dates
 
@@ -73,8 +73,12 @@ def ingest_messages(messages: DataFrame, bronze_path: str, batch_id: str) -> Non
 
 
 def import_rows(rows: DataFrame, bronze_path: str, batch_id: str = "import") -> DatedTable:
-    """Add rows that already have bronze's columns, such as an export, to their date folders."""
+    """Add rows that were ingested elsewhere, such as an export, to their date folders.
+
+    Their raw fields may still have the names of the CSV header.
+    """
     bronze = event_layer(rows.sparkSession, bronze_path)
+    rows = rows.withColumnsRenamed({header: field for field, header in SOURCE_NAMES.items()})
     bronze.append(bronze.clustered(rows.select(*BRONZE.names)), batch_id)
     return bronze
 

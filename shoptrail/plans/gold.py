@@ -123,4 +123,6 @@ def build_star(events: DataFrame, gold_path: str) -> Star:
 
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str) -> Star:
     """Replace gold with the star of all stored silver."""
-    return build_star(typed_events(event_layer(spark, silver_path).read()), gold_path)
+    silver = event_layer(spark, silver_path)
+    silver.require_columns()
+    return build_star(typed_events(silver.read()), gold_path)

@@ -58,7 +58,10 @@ def distinct_events(silver: DataFrame) -> DataFrame:
 
 def rebuild_silver(spark: SparkSession, bronze_paths: Sequence[str], silver_path: str) -> RowCounts:
     """Replace silver with the valid rows of one or more bronze folders, in a single pass."""
-    rows = union_all(event_layer(spark, path).read_clustered() for path in bronze_paths)
+    sources = [event_layer(spark, path) for path in bronze_paths]
+    for source in sources:
+        source.require_columns()
+    rows = union_all(source.read_clustered() for source in sources)
     seen = Observation()
     rows = rows.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("written"))
     event_layer(spark, silver_path).replace(valid_rows(rows))
@@ -81,6 +84,7 @@ def update_silver(
     itself is the record of what is done: a date has a folder there, if only an empty one.
     """
     bronze, silver = event_layer(spark, bronze_path), silver_with_runs(spark, silver_path)
+    bronze.require_columns()
     silver.recover()
     done = set(silver.folder_dates())
     new = [day for day in bronze.dates() if day not in done and day < (before or date.max)]

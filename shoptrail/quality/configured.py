@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptrail.functions.ratios import percent
-from shoptrail.sources.schemas import RAW_FIELDS
+from shoptrail.sources.schemas import LONG, RAW_FIELDS, TEXT, columns
 
 MAX_RULES = 1000
+RULE_RESULT = columns(rule_id=LONG, rule_name=TEXT, checked_rows=LONG, failed_rows=LONG)
 
 
 def rule_violations(bronze: DataFrame, rules: DataFrame) -> DataFrame:
@@ -20,16 +22,14 @@ def rule_violations(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     configured = rules.take(MAX_RULES + 1)
     if len(configured) > MAX_RULES:
         raise ValueError(f"one check takes up to {MAX_RULES} rules; run the rest in another")
-    results = F.array(*map(_rule_result, configured)).cast(
-        "array<struct<rule_id: bigint, rule_name: string, checked_rows: bigint, failed_rows: bigint>>"
-    )
+    results = F.array(*map(_rule_result, configured)).cast(ArrayType(RULE_RESULT))
     return bronze.agg(results.alias("results")).select(F.inline("results"))
 
 
 def _rule_result(rule: Row) -> Column:
     checked = failed = F.lit(None)
     if (fails := _fails(rule)) is not None:
-        applies = F.lit(True) if rule.event_types is None else _among("event_type", rule.event_types)
+        applies = F.lit(rule.event_types is None) | _among("event_type", rule.event_types)
         checked, failed = F.count_if(applies), F.count_if(applies & fails)
     return F.struct(
         F.lit(rule.rule_id).alias("rule_id"),
@@ -56,39 +56,28 @@ def _among(field: str, values: Sequence[str | None] | None) -> Column:
     return F.col(field).isin([value for value in values or () if value is not None])
 
 
-def null_flags(bronze: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each row as counts that can be added up: `rows` is 1, and each null field's count is 1."""
-    flags = [F.isnull(field).cast("long").alias(f"null_{field}") for field in RAW_FIELDS]
-    return bronze.select(*by, "event_type", F.lit(1).alias("rows"), *flags)
+def null_counts(bronze: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """Per group and event type (row_type): its `rows`, and under each raw field's name its nulls."""
+    nulls = [F.count_if(F.isnull(field)).alias(field) for field in RAW_FIELDS]
+    groups = bronze.groupBy(*by, F.col("event_type").alias("row_type"))
+    return groups.agg(F.count("*").alias("rows"), *nulls)
 
 
-def threshold_counts(counts: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """checked_rows and null_rows per group and threshold, from `null_flags` or sums of them."""
-    nulls = [F.col(f"null_{field}").alias(field) for field in RAW_FIELDS]
-    kept = [*by, F.col("event_type").alias("row_type"), "rows"]
-    fields = counts.unpivot(kept, nulls, "field_name", "nulls")
-    applies = F.col("event_type").isNull() | (F.col("event_type") == F.col("row_type"))
+def breaches(counts: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups and thresholds for which `null_counts` add up to strictly more than the limit."""
+    applies = F.isnull("event_type") | (F.col("event_type") == F.col("row_type"))
     return (
-        fields.join(thresholds, "field_name")
+        counts.unpivot([*by, "row_type", "rows"], list(RAW_FIELDS), "field_name", "nulls")
+        .join(thresholds, "field_name")
         .where(applies)
-        .groupBy(*by, "threshold_id", "field_name", "severity", "max_null_pct")
+        .groupBy("threshold_id", *by, "field_name", "severity", "max_null_pct")
         .agg(F.sum("rows").alias("checked_rows"), F.sum("nulls").alias("null_rows"))
+        .where(F.col("null_rows") * 100 > F.col("max_null_pct") * F.col("checked_rows"))
+        .drop("max_null_pct")
     )
 
 
-def is_breach() -> Column:
-    """Whether a row of `threshold_counts` is strictly above its limit, compared without dividing."""
-    return F.col("null_rows") * 100 > F.col("max_null_pct") * F.col("checked_rows")
-
-
-def threshold_breaches(bronze: DataFrame, thresholds: DataFrame) -> DataFrame:
+def daily_breaches(bronze: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One alert per ingestion date and threshold whose field is null too often."""
-    by = ["ingestion_date"]
-    flags = null_flags(bronze, by)
-    summed = flags.groupBy(*by, "event_type").sum().toDF(*flags.columns)
-    return (
-        threshold_counts(summed, thresholds, by)
-        .where(is_breach())
-        .select("threshold_id", *by, "field_name", "severity", "checked_rows", "null_rows")
-        .withColumn("null_pct", percent("null_rows", "checked_rows"))
-    )
+    alerts = breaches(null_counts(bronze, ["ingestion_date"]), thresholds, ["ingestion_date"])
+    return alerts.withColumn("null_pct", percent("null_rows", "checked_rows"))

@@ -63,7 +63,7 @@ def configured_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an alert for each ingestion date that breaks a limit in quality_thresholds."""
     thresholds = read_input(spark, data_dir, "quality_thresholds")
-    breaches = configured.threshold_breaches(_bronze(spark, data_dir), thresholds)
+    breaches = configured.daily_breaches(_bronze(spark, data_dir), thresholds)
     return publish(breaches, scratch_folder(spark, "alerts"))
 
 

@@ -4,17 +4,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
+    # Results are the same in every zone, but times are parsed fastest in this one.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column costs more than building the column.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+# Spark's own defaults suit a cluster. On one machine they leave cores idle on small inputs, and
+# start a job to list folders that a local disk lists at once.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and cluster sizing come from spark-submit."""
-    options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Start or reuse a session. `settings` and those given to spark-submit win over defaults."""
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column costs more than building the column.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
+        .getOrCreate()
+    )
+    defaults = DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {})
+    for name in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, defaults[name])
+    return spark

@@ -86,20 +86,21 @@ class KeyedTable(Table):
 
 
 class History(DatedTable):
-    """A growing table with an event_date column, from which jobs read back a few days at a time.
+    """A growing table from which jobs read back a few days at a time.
 
-    Folders hold a week each, which keeps files few, and rows are sorted by date inside them, so
+    Folders hold a week each, which keeps files few, and rows are sorted by day inside them, so
     that a read skips the other days' row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, columns(schema, event_week=DATE), "event_week")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str = "event_date"):
+        super().__init__(spark, path, columns(schema, week=DATE), "week")
+        self.day = day
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         days = set(days)
         rows = self.read_dates({day - timedelta(days=day.weekday()) for day in days})
-        return rows.where(is_one_of_dates("event_date", days)).drop(self.column)
+        return rows.where(is_one_of_dates(self.day, days)).drop(self.column)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        by_week = self.clustered(rows.withColumn(self.column, week_start("event_date")))
-        super()._write(by_week.sortWithinPartitions(self.column, "event_date"), folder)
+        by_week = self.clustered(rows.withColumn(self.column, week_start(self.day)))
+        super()._write(by_week.sortWithinPartitions(self.column, self.day), folder)

@@ -61,6 +61,14 @@ class Table:
         for staged in self._ready_changes():
             self._put_in_place(staged)
 
+    def require_columns(self) -> None:
+        """Fail if a stored file lacks a declared column, which Spark would read as all nulls."""
+        if (sample := self._any_file(self.root)) is not None:
+            options = {} if sample is self.root else {"basePath": str(self.root)}
+            stored = self.spark.read.options(**options).parquet(str(sample)).columns
+            if missing := [name for name in self.schema.names if name not in stored]:
+                raise ValueError(f"{self.root} lacks the columns {', '.join(missing)}")
+
     def change_count(self) -> int:
         return len((self.root / "_applied").names())
 
@@ -78,6 +86,12 @@ class Table:
     def _data_names(self, folder: Location) -> list[str]:
         return [name for name in folder.names() if self._holds_data(name)]
 
+    def _any_file(self, place: Location) -> Location | None:
+        if not place.is_folder():
+            return place
+        found = (self._any_file(place / name) for name in self._data_names(place))
+        return next(filter(None, found), None)
+
     def _mark(self, batch_id: str) -> Location:
         return self.root / f"_applied/batch-{quote(batch_id, safe='')}"
 

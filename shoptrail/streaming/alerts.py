@@ -2,46 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions.times import is_one_of_dates, utc_date
 from shoptrail.operators.frames import cached
-from shoptrail.quality.configured import is_breach, null_flags, threshold_counts
-from shoptrail.sources.schemas import LONG, TEXT, TIME, columns
-from shoptrail.sources.table import Table
+from shoptrail.quality.configured import breaches, null_counts
+from shoptrail.sources.schemas import DATE, LONG, RAW_FIELDS, TEXT, TIME, columns
+from shoptrail.sources.state import History
+from shoptrail.sources.table import Table, distinct_dates
 from shoptrail.streaming.job import StreamJob
 
-LOAD = ["source_file", "ingestion_timestamp"]
-ALERTS = columns(
-    source_file=TEXT,
-    ingestion_timestamp=TIME,
-    threshold_id=LONG,
-    severity=TEXT,
-    checked_rows=LONG,
-    null_rows=LONG,
+LOAD = columns(source_file=TEXT, ingestion_timestamp=TIME)
+NULL_COUNTS = columns(
+    LOAD, load_date=DATE, row_type=TEXT, rows=LONG, **dict.fromkeys(RAW_FIELDS, LONG)
 )
+ALERTS = columns(LOAD, threshold_id=LONG, severity=TEXT, checked_rows=LONG, null_rows=LONG)
 
 
 class QualityAlerts(StreamJob):
     """Keep in `alerts` each load and threshold for which a field is null too often.
 
-    A load is judged on all of its rows so far. If it comes in several batches, its alert is
-    updated, or withdrawn when the later rows bring it back under the limit.
+    A load is judged on all of its rows so far, as counted in `nulls`. If it comes in several
+    batches, its alert is updated, or withdrawn when later rows bring it back under the limit.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, thresholds: DataFrame):
         super().__init__(spark, path)
         self.thresholds = thresholds
+        self.nulls = History(spark, f"{path}/nulls", NULL_COUNTS, "load_date")
         self.alerts = Table(spark, f"{path}/alerts", ALERTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return threshold_counts(null_flags(stream, LOAD), self.thresholds, LOAD)
-
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # The rows are totals, so a repeated batch is simply applied again.
-        with cached(batch) as judged:
-            others = self.alerts.read().join(judged, [*LOAD, "threshold_id"], "left_anti")
-            raised = judged.where(is_breach()).select(*ALERTS.names)
-            self.alerts.replace(raised.unionByName(others))
+        load_date = {"load_date": utc_date("ingestion_timestamp")}
+        with cached(null_counts(batch, LOAD.names).withColumns(load_date)) as counts:
+            days = distinct_dates(counts, "load_date")
+            self.nulls.append(counts, batch_id)
+        raised = breaches(self.nulls.read_days(days), self.thresholds, LOAD.names)
+        others = self.alerts.read().withColumns(load_date).where(~is_one_of_dates("load_date", days))
+        self.alerts.replace(raised.to(ALERTS).union(others.to(ALERTS)), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,6 +1,6 @@
 """Live conversion: the funnel as it grows, and what becomes of each cart."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.funnels import STAGE_COLUMNS
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, time_of, timed
 from shoptrail.functions.ratios import rounded_percent
-from shoptrail.functions.times import HOUR, event_date, is_one_of_dates, micros_between
+from shoptrail.functions.times import HOUR, days_after, event_date, is_one_of_dates, micros_between
 from shoptrail.operators.frames import cached, union_all
 from shoptrail.operators.ordering import Before, scan
 from shoptrail.operators.skew import measure_skew, salted_join
@@ -131,7 +131,7 @@ class CartConversion(StreamJob):
 
 
 def _with_neighbours(days: list[date], step: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=step) for day in days)})
+    return sorted({*days, *(days_after(day, step) for day in days)})
 
 
 def _judged(carts: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Live counts of events, users and popular products."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type, net_revenue, timed
-from shoptrail.functions.times import DAY, HOUR, event_date, time_slot
+from shoptrail.functions.times import DAY, HOUR, days_after, event_date, time_slot
 from shoptrail.operators.frames import cached
 from shoptrail.plans.silver import typed_events, valid_rows
 from shoptrail.quality.arrival import is_late
@@ -124,7 +124,8 @@ class TrendingProducts(StreamJob):
             .agg(F.sum("views").alias("view_count"))
             .withColumn("view_rank", F.row_number().over(by_views))
             .where(F.col("view_rank") <= LIST_LENGTH)
-            .withColumns({"window_start": _slot_start(0), "window_end": _slot_start(SLOTS_PER_PERIOD)})
+            .withColumn("window_start", _slot_start(0))
+            .withColumn("window_end", _slot_start(SLOTS_PER_PERIOD))
         )
 
 
@@ -134,4 +135,4 @@ def _slot_start(slots_into_period: int) -> Column:
 
 def _days_of(periods: Iterable[int]) -> set[date]:
     slots = {period + ahead for period in periods for ahead in range(SLOTS_PER_PERIOD)}
-    return {date(1970, 1, 1) + timedelta(days=slot * SLOT // DAY) for slot in slots}
+    return {days_after(date(1970, 1, 1), slot * SLOT // DAY) for slot in slots}

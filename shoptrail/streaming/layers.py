@@ -45,7 +45,7 @@ class MessageIngest(StreamJob):
 
 
 class SilverFeed(StreamJob):
-    """Append the arriving bronze rows that pass validation to `silver`, without a shuffle."""
+    """Append the arriving bronze rows that pass validation to `silver`."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -55,7 +55,7 @@ class SilverFeed(StreamJob):
         return valid_rows(stream)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        self.silver.append(batch, batch_id)
+        self.silver.append(self.silver.clustered(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.silver.read()

@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in INPUTS:
             path = input_path(data_dir, name)
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain(value):
