@@ -1,6 +1,8 @@
 """Who the customers are, what they are worth, and who may be leaving."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_order, money_sum, net_revenue, order_revenue, timed
@@ -41,37 +43,40 @@ def buyer_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_scores(buyers: DataFrame) -> DataFrame:
-    """Add scores of 1 + floor(5 * share of buyers who are strictly worse).
-
-    A score steps up just above each exact quintile, so twelve values score every buyer, and
-    nobody has to be ranked.
-    """
-    measures = {score: F.expr(measure) for score, measure in SCORED_MEASURES.items()}
-    values = buyers.withColumns(measures).unpivot([], list(measures), "score", "value")
+def _exact_quintiles(buyers: DataFrame) -> dict[str, list]:
+    """For each score, the four values of its signed measure that cut the buyers into fifths."""
+    measures = [F.expr(measure).alias(score) for score, measure in SCORED_MEASURES.items()]
     quintiles = [
         value_at("value", F.expr(f"(total * {level} + {SCORE_LEVELS - 1}) div {SCORE_LEVELS}"))
         for level in range(1, SCORE_LEVELS)
     ]
-    ranked = ranked_values(values, ["score"], "value")
-    cuts = dict(ranked.groupBy("score").agg(F.array(*quintiles)).collect())
+    ranked = ranked_values(buyers.unpivot([], measures, "score", "value"), ["score"], "value")
+    return dict(ranked.groupBy("score").agg(F.array(*quintiles)).collect())
 
-    def level(score: str) -> Column:
-        return sum(((measures[score] > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
 
-    return buyers.withColumns({score: level(score) for score in measures})
+def with_scores(buyers: DataFrame, cuts: Mapping[str, Sequence]) -> DataFrame:
+    """Add the three scores, each 1 plus the cuts that its measure exceeds, and rfm_segment."""
+    scores = {
+        score: sum(((F.expr(measure) > cut).cast("int") for cut in cuts.get(score, ())), F.lit(1))
+        for score, measure in SCORED_MEASURES.items()
+    }
+    return buyers.withColumns(scores).withColumn("rfm_segment", F.concat_ws("", *scores))
 
 
 def rfm_segments(events: DataFrame) -> DataFrame:
-    """Every buyer's recency, frequency and monetary value, each scored from 1 to 5 (best)."""
-    scored = _with_scores(buyer_measures(events)).drop("idle_days")
-    return scored.withColumn("rfm_segment", F.concat_ws("", *SCORED_MEASURES))
+    """Every buyer's recency, frequency and monetary value, each scored from 1 to 5 (best).
+
+    A score is 1 + floor(5 * the share of buyers who are strictly worse). It steps up just above
+    each exact quintile, so twelve values score every buyer, and nobody has to be ranked.
+    """
+    buyers = buyer_measures(events)
+    return with_scores(buyers, _exact_quintiles(buyers)).drop("idle_days")
 
 
 def at_risk_users(events: DataFrame) -> DataFrame:
     """Buyers in the top two fifths by spending and the bottom two fifths by recency."""
-    scored = _with_scores(buyer_measures(events))
-    at_risk = scored.where((F.col("m_score") >= 4) & (F.col("r_score") <= 2))
+    buyers = buyer_measures(events)
+    at_risk = with_scores(buyers, _exact_quintiles(buyers)).where("m_score >= 4 AND r_score <= 2")
     return at_risk.select("user_id", "recency_days", "idle_days", "monetary")
 
 

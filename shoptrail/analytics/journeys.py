@@ -98,8 +98,8 @@ def purchase_chance_by_step(events: DataFrame) -> DataFrame:
     steps = _session_steps(
         events, from_type=Previous("event_type"), purchases_before=_purchases_before()
     )
-    moves = _moves(steps.where(F.col("purchases_before") == 0)).dropna(subset="from_type")
-    moves = checkpoint(moves.toDF("state", "next_state", "moves"))
+    moves = _moves(steps.where(F.col("purchases_before") == 0)).toDF("state", "next_state", "moves")
+    moves = checkpoint(moves.where(F.col("state") != PURCHASE))
     exits = F.when(F.isnull("next_state"), F.col("moves")).otherwise(0)
     states = moves.groupBy("state").agg(F.sum("moves"), F.sum(exits))
     chances = states.join(goal_chances(moves, PURCHASE), "state")

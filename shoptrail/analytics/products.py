@@ -47,7 +47,8 @@ def product_revenue(events: DataFrame) -> DataFrame:
         )
     )
     levels = products.groupBy("revenue").count().withColumn("descending", -F.col("revenue"))
-    ranks = scan(levels, one_group(events.sparkSession), ["descending"], ahead=Before(F.sum, "count"))
+    all_levels = one_group(events.sparkSession)
+    ranks = scan(levels, all_levels, ["descending"], ahead=Before(F.sum, "count"))
     return salted_join(products, ranks, measure_skew(products, ["revenue"])).select(
         "product_id",
         "view_count",

@@ -191,6 +191,12 @@ def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(cut_points, scratch_folder(spark, "cut-points"))
 
 
+def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's scores against the stored cut points."""
+    cut_points = approx_rfm_cut_points(spark, data_dir)
+    return sketches.rfm_from_cut_points(read_events(spark, data_dir), cut_points)
+
+
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least 0.5% of all views, found in bounded memory."""
     return sketches.popular_products(read_events(spark, data_dir))

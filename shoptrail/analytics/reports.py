@@ -8,7 +8,7 @@ from shoptrail.functions.events import CART, MONEY_TOTAL, PURCHASE, VIEW, is_ord
 from shoptrail.functions.ratios import rounded_percent, rounded_ratio
 from shoptrail.functions.times import day_type, utc_date
 from shoptrail.operators.ordering import number_few
-from shoptrail.plans.gold import FACT_ORDER
+from shoptrail.sources.schemas import FACT_ORDER
 
 # Activity segments, each with the most events that a user in it may have.
 SEGMENTS = {
@@ -81,7 +81,8 @@ def active_users_per_timestamp(events: DataFrame, time: DataFrame, limit: int =
     latest = time.select("timestamp", "day_of_week").orderBy(F.desc("timestamp")).limit(limit)
     matched = timed(events).join(F.broadcast(latest), "timestamp")
     times = _activity(matched, F.col("timestamp").alias("date"), "day_of_week")
-    return times.select(*_activity_columns(F.col("day_of_week"))).orderBy(F.desc("date")).limit(limit)
+    report = times.select(*_activity_columns(F.col("day_of_week")))
+    return report.orderBy(F.desc("date")).limit(limit)
 
 
 def _segments(events: DataFrame, users: DataFrame | None, share_of: Column) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.customers import buyer_measures
+from shoptrail.analytics.customers import buyer_measures, with_scores
 from shoptrail.functions.events import VIEW, is_type, timed
 from shoptrail.functions.times import event_date, week_start
 from shoptrail.sources.scratch import checkpoint
@@ -19,7 +19,7 @@ PERCENTILES = (20, 40, 60, 80)
 CUT_MEASURES = {"recency": "recency_days", "frequency": "frequency", "monetary": "monetary"}
 
 
-def _user_sketch():
+def _user_sketch() -> Column:
     # The sketch would skip an empty string, so it is given the hash of the id.
     return F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
 
@@ -68,6 +68,17 @@ def rfm_cut_points(events: DataFrame) -> DataFrame:
     )
 
 
+def rfm_from_cut_points(events: DataFrame, cut_points: DataFrame) -> DataFrame:
+    """Score buyers against stored `rfm_cut_points`, so that a score keeps its meaning over time."""
+    stored = cut_points.take(len(CUT_MEASURES) * len(PERCENTILES))
+    cuts = {
+        "r_score": [-row.cut_point for row in stored if row.measure == "recency"],
+        "f_score": [row.cut_point for row in stored if row.measure == "frequency"],
+        "m_score": [row.cut_point for row in stored if row.measure == "monetary"],
+    }
+    return with_scores(buyer_measures(events), cuts).drop("idle_days")
+
+
 def popular_products(events: DataFrame, one_view_in: int = 200) -> DataFrame:
     """The products that draw at least one view in `one_view_in`, with their estimated audience.
 

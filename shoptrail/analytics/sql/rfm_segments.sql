@@ -1,7 +1,8 @@
 SELECT *, concat(r_score, f_score, m_score) AS rfm_segment
 FROM (
     SELECT user_id, recency_days, frequency, monetary,
-        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+            AS r_score,
         (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS f_score,
         (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INT AS m_score
     FROM buyers

@@ -9,8 +9,13 @@ from shoptrail.functions.times import event_date
 
 ROLLING_DAYS = (1, 7, 30)
 
-# The grains of the dashboard, in the order of their grouping ids.
-GRAINS = ("day_and_type", "day", "type", "all")
+# The grains of the dashboard, each with the date and the event type that it groups by.
+GRAINS = """stack(4,
+    'day_and_type', event_date, event_type,
+    'day', event_date, NULL,
+    'type', NULL, event_type,
+    'all', NULL, NULL
+) AS (grain, event_date, event_type)"""
 
 
 def _user_days(events: DataFrame) -> DataFrame:
@@ -70,8 +75,11 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 
 def dashboard_totals(events: DataFrame) -> DataFrame:
-    """Events, exact users, failures and revenue by day and event type, with all subtotals."""
-    # Reducing to one row per user first keeps the cube from multiplying every event by four.
+    """Events, exact users, failures and revenue by day and event type, with all subtotals.
+
+    A cube would shuffle every row once per grain. Here each user's daily totals are brought
+    together first, and all four grains are then reduced in place.
+    """
     per_user = (
         timed(events)
         .groupBy(event_date(), "event_type", "user_id")
@@ -80,12 +88,18 @@ def dashboard_totals(events: DataFrame) -> DataFrame:
             F.count_if(F.col("outcome") == "failure").alias("failures"),
             net_revenue().alias("revenue"),
         )
+        .repartition("user_id")
     )
-    totals = per_user.cube("event_date", "event_type").agg(
-        F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"),
-        F.sum("events").alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.sum("failures").alias("failures"),
-        money_sum("revenue").alias("revenue"),
+    group, measures = ("grain", "event_date", "event_type"), ("events", "failures", "revenue")
+    return (
+        per_user.selectExpr("user_id", GRAINS, *measures)
+        .groupBy("user_id", *group)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .groupBy(*group)
+        .agg(
+            F.sum("events").alias("total_events"),
+            F.count("*").alias("unique_users"),
+            F.sum("failures").alias("failures"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
-    return totals.select("grain", *[name for name in totals.columns if name != "grain"])

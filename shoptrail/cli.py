@@ -20,6 +20,7 @@ from shoptrail.quality.validation import rejected_rows
 from shoptrail.session import build_session
 from shoptrail.sources.inputs import FILES_PER_BATCH, read_as, stream_as
 from shoptrail.sources.landing import read_landing_lines
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import publish
 from shoptrail.streaming.alerts import QualityAlerts
 from shoptrail.streaming.conversion import CartConversion, LiveFunnel
@@ -83,6 +84,12 @@ def archive_bronze(spark: SparkSession, args: Namespace) -> None:
     bronze.archive_old_dates(spark, args.bronze, args.archive, args.live_days)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each date in a bronze or silver folder."""
+    dates = bronze.event_layer(spark, args.layer).compact()
+    print(f"compacted {len(dates)} dates")
+
+
 def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Store the CSV lines that do not have seven fields."""
     _show(malformed_lines(read_landing_lines(spark, args.landing)), args.quarantine)
@@ -200,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("dedup-bronze", dedup_bronze, "bronze")
     archiving = command("archive-bronze", archive_bronze, "bronze", "archive")
     archiving.add_argument("--live-days", type=int, default=bronze.LIVE_DAYS)
+    command("compact", compact, "layer")
     command("quarantine-lines", quarantine_lines, "landing", "quarantine")
     command("quarantine-rows", quarantine_rows, "bronze", "quarantine")
 
@@ -231,4 +239,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    args.job(build_session(f"shoptrail {args.command}"), args)
+    with scratch_scope():
+        args.job(build_session(f"shoptrail {args.command}"), args)

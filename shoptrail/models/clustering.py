@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PAGE_VIEW, PURCHASE, VIEW, is_type
@@ -22,20 +22,33 @@ def cluster_users(events: DataFrame, clusters: int = 5, starts: int = 3) -> Data
     """Each user's COUNTS and cluster_id, by k-means on ln(1 + count).
 
     Most users share their counts with many others, so the model iterates over the distinct points,
-    weighted by their users. The best of several `starts` is kept, since a single one can spend a
-    whole cluster on one crawler.
+    weighted by their users. The best of several random `starts` is kept.
     """
     counts = [F.count_if(is_type(kind)).alias(name) for name, kind in COUNTS.items()]
     users = checkpoint(events.groupBy("user_id").agg(*counts))
-    if users.isEmpty():
-        return users.withColumn("cluster_id", F.lit(0))
-    features = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-    points = checkpoint(users.groupBy(*COUNTS).count().orderBy(*COUNTS))
-    points = points.withColumn("features", features)
+    distinct = users.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS)
+    points = checkpoint(distinct.select(F.array(*map(F.log1p, COUNTS)).alias("point"), "count"))
+    distances = F.array(*map(_squared_distance, _centres(points, clusters, starts)))
+    nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    measured = users.withColumn("distances", distances.cast("array<double>"))
+    return measured.select(*users.columns, nearest.alias("cluster_id"))
+
+
+def _centres(points: DataFrame, clusters: int, starts: int) -> list[list[float]]:
+    """The centres in ascending order. With no more points than clusters, each point is one."""
+    first = points.take(clusters + 1)
+    if len(first) <= clusters:
+        return sorted(row.point for row in first)
+    training = points.withColumn("features", array_to_vector(F.col("point")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, weightCol="count").fit(points)
+        settings = {"initMode": "random", "maxIter": 100, "tol": 0.005, "weightCol": "count"}
+        return KMeans(k=clusters, seed=seed, **settings).fit(training)
+
+    models = side_by_side(points.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
 
-    models = side_by_side(events.sparkSession, fit, range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("cluster_id")
-    return best.transform(users.withColumn("features", features)).drop("features")
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.log1p(name) - value) ** 2 for name, value in zip(COUNTS, centre))

@@ -57,7 +57,8 @@ def recommend(
     """
     touches = timed(events.where(is_type(*PRODUCT_ACTIONS))).where(utc_date("timestamp") < cutoff)
     touches = scratch_table(touches.select(*SESSION, "product_id", "timestamp"))
-    history = checkpoint(touches.groupBy("user_id", "product_id").agg(F.count("*").alias("touches")))
+    own_products = touches.groupBy("user_id", "product_id")
+    history = checkpoint(own_products.agg(F.count("*").alias("touches")))
     links = checkpoint(learn_links(touches))
     by_product = measure_skew(history, ["product_id"])
 
@@ -108,16 +109,16 @@ def _entry_bars(drafts: DataFrame, history: DataFrame, length: int) -> DataFrame
 
 
 def _places(first: int, last: Column | str) -> Column:
-    return F.explode(F.sequence(F.lit(first), last))
+    return F.explode(F.sequence(F.lit(first), last)).alias("place")
 
 
 def _weaker_links(own: DataFrame, links: DataFrame, by_product: Skew, first: int) -> DataFrame:
     """The links from place `first` on, for the products whose link there still meets the bar."""
     edge = salted_join(own, links.where(F.col("place") == first), by_product)
     meets_bar = F.col("touches") * F.col("strength") >= F.zeroifnull("bar")
-    wanted = edge.where(meets_bar & (F.col("depth") >= first)).select(
-        "user_id", "product_id", "touches", _places(first, F.least("depth", "places")).alias("place")
-    )
+    place = _places(first, F.least("depth", "places"))
+    open_ended = edge.where(meets_bar & (F.col("depth") >= first))
+    wanted = open_ended.select("user_id", "product_id", "touches", place)
     return salted_join(wanted, links, replace(by_product, keys=("product_id", "place")))
 
 
@@ -125,6 +126,6 @@ def _popular(users: DataFrame, history: DataFrame) -> DataFrame:
     """Enough of the most widely touched products to fill each list, scored below every link."""
     reach = history.groupBy("product_id").agg((-F.count("*")).alias("descending"))
     ranking = number_rows(reach, ["descending", "product_id"], "place").drop("descending")
-    wanted = users.select("user_id", _places(1, "depth").alias("place"))
+    wanted = users.select("user_id", _places(1, "depth"))
     filled = lookup_join(wanted, ranking, ["place"], "inner")
     return filled.select("user_id", "product_id", (-F.col("place")).alias("score"))

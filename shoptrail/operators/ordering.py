@@ -22,14 +22,15 @@ SLICE = "_slice"
 POSITION_MASK = (1 << 33) - 1
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition rows and name their slice.
+def _sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Range-partition rows and name their slice. By default Spark picks the number by size.
 
     The input partition breaks ties, so a run of identical rows can be cut as well. The cuts are
     sampled anew by every job, so callers store the result before they read it twice.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(task_count(rows.sparkSession), *order, "_origin")
+    by = [*order, "_origin"]
+    ranged = tagged.repartitionByRange(slices, *by) if slices else tagged.repartitionByRange(*by)
     return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
@@ -148,7 +149,7 @@ class Previous(Measure):
 
 @dataclass(frozen=True)
 class Trail(Measure):
-    """Like `Previous`, but an array of the `length` rows before, nearest first, padded with null."""
+    """Like `Previous`, but an array of the `length` rows before, nearest first, null-padded."""
 
     column: str
     length: int
@@ -194,10 +195,9 @@ def _windowed(
 def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    part = [*keys, SLICE]
-    stored = scratch_table(_sliced(rows, [*keys, *order]))
-    one_per_task = stored.repartitionById(task_count(rows.sparkSession), SLICE)
-    local = _windowed(one_per_task, part, order, measures)
+    part, tasks = [*keys, SLICE], task_count(rows.sparkSession)
+    stored = scratch_table(_sliced(rows, [*keys, *order], tasks))
+    local = _windowed(stored.repartitionById(tasks, SLICE), part, order, measures)
     is_last = F.lead(SLICE).over(Window.partitionBy(*part).orderBy(*order)).isNull()
     last_rows = local.withColumn("_is_last", is_last).where("_is_last")
     slices = Window.partitionBy(*keys).orderBy(SLICE)

@@ -15,7 +15,7 @@ from shoptrail.sources.scratch import checkpoint
 
 # Session settings and their defaults. A key with no more rows than the first is never hot, and a
 # table with more bytes than the second is never broadcast by `lookup_join`.
-HOT_ROWS_SETTING, HOT_ROWS = "spark.shoptrail.hotKeyMinRows", 100_000
+HOT_ROWS_SETTING, HOT_ROWS = "spark.shoptrail.hotKeyMinRows", 25_000
 BROADCAST_SETTING, BROADCAST_BYTES = "spark.shoptrail.broadcastMaxBytes", 64 << 20
 
 BUCKETS_PER_TASK = 16
@@ -84,11 +84,15 @@ def salted_join(rows: DataFrame, table: DataFrame, skew: Skew, how: str = "inner
     return dealt.join(copied, [*skew.keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is within the broadcast limit. Its rows as JSON give its size."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a table that is usually small: broadcast if it proves so, else salted."""
     table = checkpoint(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, measure_skew(rows, keys), how)

@@ -1,7 +1,7 @@
 """The bronze layer: raw events exactly as they arrived, in one folder per ingestion date."""
 
 import logging
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,11 +91,8 @@ def keep_latest_loads(spark: SparkSession, bronze_path: str) -> list[date]:
     bronze = event_layer(spark, bronze_path)
     bronze.recover()
     file_and_day = ["source_file", "ingestion_date"]
-    loads = (
-        bronze.read()
-        .groupBy(*file_and_day)
-        .agg(F.min("ingestion_timestamp").alias("first"), F.max("ingestion_timestamp").alias("last"))
-    )
+    span = [F.min("ingestion_timestamp").alias("first"), F.max("ingestion_timestamp").alias("last")]
+    loads = bronze.read().groupBy(*file_and_day).agg(*span)
     reloaded = checkpoint(loads.where(F.col("first") < F.col("last")).drop("first"))
     dates = distinct_dates(reloaded, "ingestion_date")
     if dates:
@@ -119,7 +116,7 @@ def archive_old_dates(
     bronze.recover()
     archive.recover()
     dates = bronze.folder_dates()
-    old = [day for day in dates if day < dates[-1] - timedelta(days=live_days)]
+    old = [d for d in dates if (dates[-1] - d).days > live_days and bronze.folder(d).names()]
     for day in old:
         bronze.folder(day).move_to(archive.folder(day))
     logger.info("bronze: moved %d dates to %s", len(old), archive_path)

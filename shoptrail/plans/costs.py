@@ -10,9 +10,7 @@ from shoptrail.plans.bronze import LIVE_DAYS, event_layer
 from shoptrail.plans.gold import Star
 from shoptrail.plans.lake import Lake
 from shoptrail.sources.scratch import checkpoint
-from shoptrail.sources.table import Table
-
-SMALL_FILE_BYTES = 16 << 20
+from shoptrail.sources.table import SMALL_FILE_BYTES, Table
 
 
 def cost_report(lake: Lake, run_id: str) -> DataFrame:

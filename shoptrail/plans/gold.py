@@ -12,14 +12,12 @@ from shoptrail.operators.ordering import number_rows
 from shoptrail.plans.bronze import event_layer
 from shoptrail.plans.silver import typed_events
 from shoptrail.quality.star import verify_star
-from shoptrail.sources.schemas import GOLD
+from shoptrail.sources.schemas import FACT_ORDER, GOLD
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Facts are numbered by all of their values, so the ids do not depend on the order of the input.
-FACT_ORDER = ("timestamp", "user_id", "session_id", "product_id", "event_type", "amount", "outcome")
-
 
 def users(events: DataFrame) -> DataFrame:
     """Each user's first and last activity. total_events counts only events with a session."""
@@ -46,7 +44,7 @@ def products(events: DataFrame) -> DataFrame:
 
 def event_types(events: DataFrame) -> DataFrame:
     """Every event type seen, known or not."""
-    return events.select("event_type").distinct()
+    return events.select("event_type").dropna().distinct()
 
 
 def time(events: DataFrame) -> DataFrame:
@@ -90,7 +88,8 @@ class Star:
 
     def write(self, events: DataFrame) -> None:
         """Replace all six tables. Dimensions come from the stored facts, which are typed."""
-        self.tables["events"].replace(facts(events))
+        with scratch_scope():
+            self.tables["events"].replace(facts(events))
         stored = self.tables["events"].read()
         side_by_side(
             self.spark, lambda name: self.tables[name].replace(DIMENSIONS[name](stored)), DIMENSIONS
@@ -99,10 +98,12 @@ class Star:
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}
 
-    def register_views(self) -> None:
-        """Offer the tables to SQL under their names; `time`, a keyword, becomes time_dim."""
-        for name, rows in self.read().items():
+    def register_views(self) -> dict[str, DataFrame]:
+        """Read the tables and offer them to SQL by name; `time`, a keyword, becomes time_dim."""
+        tables = self.read()
+        for name, rows in tables.items():
             rows.createOrReplaceTempView("time_dim" if name == "time" else name)
+        return tables
 
     def sizes(self) -> DataFrame:
         """(table_name, row_count) of each stored table."""

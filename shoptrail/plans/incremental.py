@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import SESSION
 from shoptrail.operators.frames import null_safe_join, side_by_side, union_all
 from shoptrail.plans import gold
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import Table
 
 
@@ -67,7 +68,8 @@ def last_event_id(facts: DataFrame) -> int:
 def append_facts(table: Table, events: DataFrame, batch_id: str) -> None:
     """Append events with ids that continue after the greatest stored one. Gaps are not refilled."""
     if table.needs(batch_id):
-        table.append(gold.facts(events, last_event_id(table.read()) + 1), batch_id)
+        with scratch_scope():
+            table.append(gold.facts(events, last_event_id(table.read()) + 1), batch_id)
 
 
 def update_star(star: gold.Star, events: DataFrame, batch_id: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.customers import activity_by_source
+from shoptrail.operators.frames import side_by_side
 from shoptrail.plans import bronze, gold, incremental, silver
 from shoptrail.plans.costs import cost_report
 from shoptrail.plans.lake import Lake
@@ -17,7 +18,13 @@ from shoptrail.plans.reporting import control_totals, deliver_reports
 from shoptrail.plans.restatement import DailyTotals
 from shoptrail.plans.silver import read_events
 from shoptrail.plans.warehouse import export_release
-from shoptrail.sources.inputs import input_path, last_load_date, read_input, read_prior_facts
+from shoptrail.sources.inputs import (
+    input_path,
+    last_load_date,
+    read_input,
+    read_prior_dimensions,
+    read_prior_facts,
+)
 from shoptrail.sources.schemas import TEXT, columns
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.table import DatedTable, Table
@@ -167,7 +174,9 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.tables().where(F.col("stage") != "reports").drop("stage")
 
 
-def _merged(dimension: incremental.ActivityDimension, stored: DataFrame, events: DataFrame):
+def _merged(
+    dimension: incremental.ActivityDimension, stored: DataFrame, events: DataFrame
+) -> DataFrame:
     table = _writable_copy(stored)
     dimension.merge_into(table, events, "bronze_events")
     return Table(table.spark, str(table.root), columns(stored.schema, merge_action=TEXT)).read()
@@ -202,6 +211,17 @@ def facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().where(F.col("event_id") > incremental.last_event_id(stored))
 
 
+def gold_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new events into all six tables of the stored star, and return their sizes."""
+    facts = read_prior_facts(spark, data_dir)
+    stored = read_prior_dimensions(spark, data_dir)
+    stored.update(events=facts, event_types=gold.event_types(facts), time=gold.time(facts))
+    star = gold.Star(spark, _new_lake(spark).gold)
+    side_by_side(spark, lambda name: star.tables[name].replace(stored[name]), stored)
+    incremental.update_star(star, read_events(spark, data_dir), "bronze_events")
+    return star.sizes()
+
+
 def daily_totals_restatement(spark: SparkSession, data_dir: str, new_days: int = 7) -> DataFrame:
     """Store the daily totals of older loads, then show how the last days' loads restate them."""
     events = read_events(spark, data_dir)

@@ -16,11 +16,11 @@ logger = logging.getLogger(__name__)
 
 
 class Report(NamedTuple):
-    """How a report is built, from which gold views, and what adds up to its control total."""
+    """How a report is built, from which gold tables, and what adds up to its control total."""
 
     build: Callable[..., DataFrame]
     control: str
-    views: tuple[str, ...] = ("events",)
+    tables: tuple[str, ...] = ("events",)
 
 
 REPORTS = {
@@ -49,12 +49,12 @@ def deliver_reports(
 
     A report that fails does not hold back the others; the errors are raised together at the end.
     """
-    Star(spark, gold_path).register_views()
+    gold = Star(spark, gold_path).register_views()
     errors = {}
 
     def deliver(name: str) -> DataFrame | None:
         try:
-            rows = wanted[name].build(*map(spark.table, wanted[name].views))
+            rows = wanted[name].build(*[gold[table] for table in wanted[name].tables])
             return publish(rows, f"{reports_path}/{name}")
         except Exception as error:
             logger.exception("report %s failed", name)

@@ -1,7 +1,9 @@
 SELECT report, row_count, coalesce(total, 0)::BIGINT AS control_total
 FROM (
     SELECT 'top_products' AS report, count(*) AS row_count, sum(n) AS total
-    FROM (SELECT count(*) AS n FROM typed WHERE is_view GROUP BY product_id ORDER BY n DESC LIMIT 10)
+    FROM (
+        SELECT count(*) AS n FROM typed WHERE is_view GROUP BY product_id ORDER BY n DESC LIMIT 10
+    )
     UNION ALL
     SELECT 'conversion_funnel', 1, count(DISTINCT user_id) FROM typed WHERE is_purchase
     UNION ALL

@@ -57,7 +57,7 @@ def _among(field: str, values: Sequence[str | None] | None) -> Column:
 
 
 def null_counts(bronze: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Per group and event type (row_type): its `rows`, and under each raw field's name its nulls."""
+    """Per group and event type (row_type): its `rows`, and the nulls of each raw field."""
     nulls = [F.count_if(F.isnull(field)).alias(field) for field in RAW_FIELDS]
     groups = bronze.groupBy(*by, F.col("event_type").alias("row_type"))
     return groups.agg(F.count("*").alias("rows"), *nulls)

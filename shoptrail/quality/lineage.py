@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_order, money_sum
-from shoptrail.functions.parsing import parse_time
+from shoptrail.functions.parsing import parse_amount, parse_time
 from shoptrail.functions.ratios import percent
 from shoptrail.functions.rules import is_valid
 from shoptrail.functions.times import event_date
 from shoptrail.operators.frames import null_safe_join
+from shoptrail.operators.ordering import number_rows
+from shoptrail.sources.schemas import FACT_ORDER, LINEAGE
 from shoptrail.sources.scratch import checkpoint
 
 
@@ -36,3 +38,15 @@ def revenue_by_load(events: DataFrame) -> DataFrame:
     # The calendar bounds the broadcast: it has one row per date.
     traced = null_safe_join(loads, F.broadcast(days), ["event_date"], "inner")
     return traced.withColumn("pct_of_day", percent("revenue", "day_revenue"))
+
+
+def fact_origins(silver: DataFrame) -> DataFrame:
+    """For each event_id of the star rebuilt from this silver: its load, raw time and raw amount.
+
+    Facts with equal values cannot be told apart, so they are matched to loads in arrival order.
+    """
+    raw = silver.withColumnsRenamed({"event_time": "raw_time", "amount": "raw_amount"})
+    typed = {"timestamp": parse_time("raw_time"), "amount": parse_amount("raw_amount")}
+    origin = (*LINEAGE.names, "raw_time", "raw_amount")
+    numbered = number_rows(raw.withColumns(typed), (*FACT_ORDER, *origin), "event_id")
+    return numbered.select("event_id", *origin)

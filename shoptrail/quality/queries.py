@@ -5,9 +5,9 @@ Quarantined rows and alerts are stored in a new folder under spark.checkpoint.di
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans.silver import read_events
+from shoptrail.plans.silver import read_events, valid_rows
 from shoptrail.quality import arrival, configured, lineage, loads, star, validation
-from shoptrail.sources.inputs import read_input, read_prior_facts
+from shoptrail.sources.inputs import read_input, read_prior_dimensions, read_prior_facts
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.table import publish
 
@@ -16,11 +16,6 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_events")
 
 
-def _prior_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = ("users", "sessions", "products")
-    return {name: read_input(spark, data_dir, f"prior_{name}") for name in names}
-
-
 def bronze_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the waiting CSV lines that have too few or too many fields."""
     malformed = loads.malformed_lines(read_input(spark, data_dir, "landing_lines"))
@@ -69,7 +64,8 @@ def dq_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each stored dimension against the keys of the stored facts."""
-    return star.cardinality(read_prior_facts(spark, data_dir), _prior_dimensions(spark, data_dir))
+    dimensions = read_prior_dimensions(spark, data_dir)
+    return star.cardinality(read_prior_facts(spark, data_dir), dimensions)
 
 
 def gold_fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +75,8 @@ def gold_fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of stored facts that their dimension lacks."""
-    return star.missing_keys(read_prior_facts(spark, data_dir), _prior_dimensions(spark, data_dir))
+    dimensions = read_prior_dimensions(spark, data_dir)
+    return star.missing_keys(read_prior_facts(spark, data_dir), dimensions)
 
 
 def gold_sessions_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +95,11 @@ def revenue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.revenue_by_load(read_events(spark, data_dir))
 
 
+def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load and the raw text behind each row of the fact table."""
+    return lineage.fact_origins(valid_rows(_bronze(spark, data_dir)))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived over a day late or claim a time after their arrival."""
     return arrival.mistimed_events(read_events(spark, data_dir))

@@ -29,6 +29,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Every batch of a stream runs the same plans, more of them than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of every column costs more than building the column.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

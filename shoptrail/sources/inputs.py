@@ -29,6 +29,12 @@ def read_prior_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "prior_facts").withColumnRenamed("event_time", "timestamp")
 
 
+def read_prior_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The dimensions of earlier runs, by their gold names."""
+    names = ("users", "sessions", "products")
+    return {name: read_input(spark, data_dir, f"prior_{name}") for name in names}
+
+
 def last_load_date(spark: SparkSession, data_dir: str) -> date:
     """The greatest ingestion date in bronze_events, or today if there is none."""
     bronze = read_input(spark, data_dir, "bronze_events")

@@ -41,6 +41,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_sizes(self) -> list[int]:
+        return [entry.getLen() for entry in self._files.listStatus(self._path)]
+
     def make_folder(self) -> "Location":
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self}")
@@ -57,6 +60,10 @@ class Location:
         else:
             raise FileExistsError(str(target))
 
+    def remove(self) -> None:
+        """Only for a scratch table that the caller has just written."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import is_single_machine
+from shoptrail.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[Location] | None] = ContextVar("scratch tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -42,4 +48,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch tables that this thread wrote inside it."""
+    written = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for table in written:
+            table.remove()

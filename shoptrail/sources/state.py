@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import is_one_of_dates, week_start
 from shoptrail.operators.frames import null_safe_join
+from shoptrail.operators.skew import fits_broadcast
 from shoptrail.sources.locations import Location
 from shoptrail.sources.schemas import DATE, INT, columns
 from shoptrail.sources.table import DatedTable, Table
@@ -45,9 +46,11 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, which has one row per key."""
-        keys = wanted.select(*self.key)
         if not self._data_names(self.root):
             return super().read()
+        keys = wanted.select(*self.key)
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
         return self._newest(null_safe_join(self._versions(), keys, self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
@@ -89,13 +92,20 @@ class History(DatedTable):
     """A growing table from which jobs read back a few days at a time.
 
     Folders hold a week each, which keeps files few, and rows are sorted by day inside them, so
-    that a read skips the other days' row groups.
+    that a read skips the other days' row groups. The small files of many appends are merged.
     """
 
+    compact_every = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str = "event_date"):
         super().__init__(spark, path, columns(schema, week=DATE), "week")
         self.day = day
 
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        super().append(rows, batch_id)
+        if self.change_count() % self.compact_every == 0:
+            self.compact(min_files=self.compact_every)
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
         days = set(days)
         rows = self.read_dates({day - timedelta(days=day.weekday()) for day in days})

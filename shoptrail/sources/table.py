@@ -24,6 +24,8 @@ from shoptrail.sources.locations import Location
 SET_ASIDE_NEXT = "_set_aside_next.json"
 MOVE_IN_NEXT = "_move_in_next.json"
 
+SMALL_FILE_BYTES = 8 << 20
+
 
 class UnfinishedChangeError(RuntimeError):
     """A table was read while only a part of a change was in place."""
@@ -183,6 +185,19 @@ class DatedTable(Table):
         if self.needs(batch_id):
             self._change(rows, batch_id, replaced=[self.folder(day).name for day in dates])
 
+    def compact(self, min_files: int = 2) -> list[date]:
+        """Rewrite the dates that are spread over so many small files, and return them."""
+        self.recover()
+        sizes = {day: self.folder(day).file_sizes() for day in self.folder_dates()}
+        scattered = [
+            day
+            for day, files in sizes.items()
+            if len(files) >= min_files and sum(files) < len(files) * SMALL_FILE_BYTES
+        ]
+        if scattered:
+            self.replace_dates(self.clustered(self.read_dates(scattered)), scattered)
+        return scattered
+
     def _holds_data(self, name: str) -> bool:
         return name.startswith(f"{self.column}=") or super()._holds_data(name)
 

@@ -36,7 +36,8 @@ class QualityAlerts(StreamJob):
             days = distinct_dates(counts, "load_date")
             self.nulls.append(counts, batch_id)
         raised = breaches(self.nulls.read_days(days), self.thresholds, LOAD.names)
-        others = self.alerts.read().withColumns(load_date).where(~is_one_of_dates("load_date", days))
+        stored = self.alerts.read().withColumns(load_date)
+        others = stored.where(~is_one_of_dates("load_date", days))
         self.alerts.replace(raised.to(ALERTS).union(others.to(ALERTS)), batch_id)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import Table
 
 
@@ -43,7 +44,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"stream-{number}"))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -52,3 +53,7 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, f"stream-{number}")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -65,3 +66,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def assert_matches_sql(actual: DataFrame, query: Callable, data_dir: str) -> None:
     assert_same(actual, run_sql(plain_sql(query), data_dir))
+
+
+def data_files(folder) -> set[Path]:
+    """The Parquet files that a reader of this folder sees. No write ever reuses a file's name."""
+    root = Path(str(folder))
+    files = {path for path in root.rglob("*.parquet") if "/_" not in f"/{path.relative_to(root)}"}
+    assert files, f"{root} holds no data"
+    return files

@@ -19,7 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -90,7 +90,8 @@ def _random_events(rng: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         day = rng.choice([0, 1, 2, 8, 31, 32, 38, 61, 95, 96, 98])
         moment = START + timedelta(days=day, hours=22, minutes=15 * rng.randrange(12))
-        loaded = START + timedelta(days=day + rng.choice([1] * 8 + [0, 2]), hours=rng.choice([2, 23]))
+        load_day = day + rng.choice([1] * 8 + [0, 2])
+        loaded = START + timedelta(days=load_day, hours=rng.choice([2, 23]))
         user = rng.choice(users)
         session = rng.choice([f"{user}-{day // 30}"] * 30 + [None, "", "undefined", f"shared{day}"])
         if rng.random() < 0.4:
@@ -169,7 +170,11 @@ def _prior_star(rng: random.Random) -> dict[str, list[tuple]]:
     facts.append((2000, "exact", None, None, "login", None, None, times[1]))
     return {
         "prior_facts": facts + facts[:2],
-        "prior_users": [("u1", times[3], times[1], 4), ("u2", None, None, 0), ("idle", *times[:2], 1)],
+        "prior_users": [
+            ("u1", times[3], times[1], 4),
+            ("u2", None, None, 0),
+            ("idle", None, times[1], 1),
+        ],
         "prior_sessions": [
             ("u1-0", "u1", times[3], times[1], 4),
             (None, "u2", None, None, 2),
@@ -184,9 +189,8 @@ def awkward_tables() -> dict[str, list]:
     """Dirty, tied and skewed rows: one session holds over a third of them, and copies abound."""
     rng = random.Random(7)
     rows = _random_events(rng, 900)
-    copy = event(
-        "crawler", "purchase", "2025-01-01 22:30:00", session_id="endless", product_id="p0", amount="1"
-    )
+    order = {"session_id": "endless", "product_id": "p0", "amount": "1"}
+    copy = event("crawler", "purchase", "2025-01-01 22:30:00", **order)
     bronze = rows + rows[:60] + [copy] * 200 + _boundary_events()
     rng.shuffle(bronze)
     loaded_rows = sum(row["source_file"] == "day 0.csv" for row in bronze)
