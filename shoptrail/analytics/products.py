@@ -12,7 +12,6 @@ from shoptrail.functions.events import (
     is_type,
     money_sum,
     order_revenue,
-    time_of,
     timed,
 )
 from shoptrail.functions.ratios import percent, ratio
@@ -100,15 +99,24 @@ def cross_sell(events: DataFrame) -> DataFrame:
 
 def viewed_before_purchase(events: DataFrame) -> DataFrame:
     """For each purchased product, the products viewed earlier in the same session."""
-    items = checkpoint(
-        timed(in_sessions(events).where(is_type(VIEW, PURCHASE)))
+    steps = in_sessions(events).select(*SESSION, "event_type", "product_id", "timestamp")
+    purchases = checkpoint(
+        timed(steps.where(is_type(PURCHASE)))
         .groupBy(*SESSION, "product_id")
-        .agg(F.min(time_of(VIEW)).alias("viewed"), F.max(time_of(PURCHASE)).alias("purchased"))
+        .agg(F.max("timestamp").alias("purchased"))
     )
-    views = items.select(*SESSION, F.col("product_id").alias("viewed_product_id"), "viewed")
-    purchases = _with_session_count(items.drop("viewed").dropna(), "purchase_sessions")
+    # Most sessions buy nothing, so their views are left behind before anything is stored.
+    last_purchases = purchases.groupBy(*SESSION).agg(F.max("purchased").alias("last"))
+    views = steps.where(is_type(VIEW)).drop("event_type")
+    first_views = checkpoint(
+        salted_join(timed(views), last_purchases, measure_skew(views, SESSION))
+        .where(F.col("timestamp") < F.col("last"))
+        .groupBy(*SESSION, F.col("product_id").alias("viewed_product_id"))
+        .agg(F.min("timestamp").alias("viewed"))
+    )
+    purchases = _with_session_count(purchases, "purchase_sessions")
     links = (
-        tiled_join(purchases, views.dropna(), SESSION, F.col("viewed") < F.col("purchased"))
+        tiled_join(purchases, first_views, SESSION, F.col("viewed") < F.col("purchased"))
         .groupBy("product_id", "viewed_product_id", "purchase_sessions")
         .agg(F.count("*").alias("sessions"))
     )

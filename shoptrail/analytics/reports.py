@@ -28,24 +28,23 @@ def _spending() -> Column:
 
 def top_products(events: DataFrame, limit: int = 10) -> DataFrame:
     """The most viewed products, with their share of all views, cart additions and purchases."""
-    all_views = events.where(is_type(VIEW)).agg(F.count("*")).scalar()
-    views = F.count_if(is_type(VIEW))
+    counts = {"view_count": VIEW, "add_to_cart_count": CART, "purchase_count": PURCHASE}
+    # The rollup adds a total row without a product. It sorts first and comes through the limit with
+    # the top products, so the total needs neither a second scan nor a window over all products.
     top = (
-        events.where(is_type(VIEW, CART, PURCHASE))
+        events.where(is_type(*counts.values()))
         .groupBy("product_id")
-        .agg(
-            views.alias("view_count"),
-            F.count_if(is_type(CART)).alias("add_to_cart_count"),
-            F.count_if(is_type(PURCHASE)).alias("purchase_count"),
-        )
+        .agg(*[F.count_if(is_type(kind)).alias(name) for name, kind in counts.items()])
         .where(F.col("view_count") > 0)
-        .orderBy(F.desc("view_count"), "product_id")
-        .limit(limit)
+        .rollup("product_id")
+        .agg(F.grouping_id().alias("is_total"), *[F.sum(name).alias(name) for name in counts])
+        .orderBy(F.desc("is_total"), F.desc("view_count"), "product_id")
+        .limit(limit + 1)
+        .withColumn("all_views", F.max("view_count").over(Window.partitionBy()))
+        .where(F.col("is_total") == 0)
     )
     share = rounded_percent("view_count", "all_views").alias("pct_of_all_views")
-    return top.withColumn("all_views", all_views).select(
-        "product_id", "view_count", share, "add_to_cart_count", "purchase_count"
-    )
+    return top.select("product_id", "view_count", share, "add_to_cart_count", "purchase_count")
 
 
 def top_products_by_views_only(events: DataFrame, limit: int = 10) -> DataFrame:

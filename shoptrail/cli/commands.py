@@ -1,26 +1,35 @@
-"""Run one job on its own, with its folders as parameters."""
+"""What each command does. The docstrings are the commands' help texts."""
 
-import argparse
-import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.analytics import (
+    customers,
+    funnels,
+    identity,
+    journeys,
+    products,
+    sketches,
+    traffic,
+    visits,
+)
 from shoptrail.catalog import all_queries
+from shoptrail.models.clustering import cluster_users
+from shoptrail.models.forecasts import predict_churn, predict_spend
+from shoptrail.models.recommendations import recommend
 from shoptrail.plans import bronze, gold, incremental, silver
+from shoptrail.plans.audit import audit_layers
 from shoptrail.plans.costs import cost_report
 from shoptrail.plans.lake import Lake
 from shoptrail.plans.reporting import deliver_reports
 from shoptrail.plans.restatement import DailyTotals
-from shoptrail.plans.warehouse import COPY_STATEMENT, export_release
+from shoptrail.plans.warehouse import export_release
 from shoptrail.quality.loads import malformed_lines
 from shoptrail.quality.validation import rejected_rows
-from shoptrail.session import build_session
-from shoptrail.sources.inputs import FILES_PER_BATCH, read_as, stream_as
+from shoptrail.sources.inputs import read_as, stream_as
 from shoptrail.sources.landing import read_landing_lines
-from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import publish
 from shoptrail.streaming.alerts import QualityAlerts
 from shoptrail.streaming.conversion import CartConversion, LiveFunnel
@@ -39,12 +48,48 @@ STREAMS = {
     "alerts": QualityAlerts,
 }
 
+ANALYSES = {
+    "rfm": customers.rfm_segments,
+    "at-risk": customers.at_risk_users,
+    "purchasers": customers.purchaser_profiles,
+    "cohorts": customers.cohort_lifetime_value,
+    "growth": traffic.dau_growth,
+    "rolling-users": traffic.rolling_active_users,
+    "dashboard": traffic.dashboard_totals,
+    "ordered-funnel": funnels.ordered_funnel,
+    "weekday-funnel": funnels.conversion_by_weekday,
+    "abandonment": funnels.cart_abandonment,
+    "sessions": visits.daily_session_metrics,
+    "visits": visits.visits_by_inactivity,
+    "journeys": journeys.purchaser_journeys,
+    "next-actions": journeys.journey_paths,
+    "purchase-paths": journeys.paths_to_purchase,
+    "purchase-chances": journeys.purchase_chance_by_step,
+    "product-revenue": products.product_revenue,
+    "cross-sell": products.cross_sell,
+    "viewed-before": products.viewed_before_purchase,
+    "discovery-rank": products.discovery_rank,
+    "popular-products": sketches.popular_products,
+    "daily-summaries": sketches.daily_summaries,
+    "rfm-cut-points": sketches.rfm_cut_points,
+    "linked-users": identity.linked_users,
+    "clusters": cluster_users,
+}
+
+PREDICTIONS = {"churn": predict_churn, "spend": predict_spend, "recommendations": recommend}
+
 
 def _show(rows: DataFrame, output: str | None = None) -> None:
     """Print the first rows, after storing all of them if there is an output folder."""
     (publish(rows, output) if output else rows).show(truncate=False)
 
 
+def _show_each(tables: Mapping[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        print(name)
+        _show(rows)
+
+
 def _events_of_date(spark: SparkSession, args: Namespace) -> DataFrame:
     stored = bronze.event_layer(spark, args.silver)
     if args.date not in stored.dates():
@@ -135,9 +180,7 @@ def restate_totals(spark: SparkSession, args: Namespace) -> None:
 
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Deliver and print the seven business reports."""
-    for name, rows in deliver_reports(spark, args.gold, args.reports).items():
-        print(name)
-        _show(rows)
+    _show_each(deliver_reports(spark, args.gold, args.reports))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +189,35 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _show(spark.sql(args.statement), args.output)
 
 
+def analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the deeper analyses on the stored facts."""
+    facts = gold.Star(spark, args.gold).tables["events"].read()
+    _show(ANALYSES[args.name](facts), args.output)
+
+
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on the stored facts before a cutoff date, and score every user."""
+    facts = gold.Star(spark, args.gold).tables["events"].read()
+    _show(PREDICTIONS[args.name](facts, args.cutoff), args.output)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Store and print the quality metrics of bronze and gold."""
+
+    def given(path: str | None, name: str) -> DataFrame | None:
+        return read_as(spark, path, name) if path else None
+
+    findings = audit_layers(
+        bronze.event_layer(spark, args.bronze).read(),
+        gold.Star(spark, args.gold),
+        args.audits,
+        rules=given(args.rules, "validation_rules"),
+        thresholds=given(args.thresholds, "quality_thresholds"),
+        receipts=given(args.receipts, "upload_receipts"),
+    )
+    _show_each(findings)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Publish gold as a release for a warehouse to load."""
     _show(export_release(gold.Star(spark, args.gold), args.release, args.copy_statement))
@@ -171,73 +243,3 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any query by name over a data folder."""
     _show(all_queries()[args.name](spark, args.data_dir), args.output)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shoptrail", description=__doc__, fromfile_prefix_chars="@")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    now = datetime.now(timezone.utc)
-
-    def command(name: str, job: Callable, *required: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **options)
-        added.set_defaults(job=job)
-        for option in required:
-            added.add_argument(f"--{option}", required=True)
-        return added
-
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--run-time", type=datetime.fromisoformat, default=now)
-    loading.add_argument(
-        "--lookback-days", type=int, default=0, help="also skip files loaded this many days earlier"
-    )
-    one_date = argparse.ArgumentParser(add_help=False)
-    one_date.add_argument("--date", type=date.fromisoformat, required=True)
-    storing = argparse.ArgumentParser(add_help=False)
-    storing.add_argument("--output", help="store the whole result in this folder")
-
-    command("run", run_all, "landing", "lake", "run-id", parents=[loading])
-    command("ingest", ingest, "landing", "bronze", parents=[loading])
-    command("silver", rebuild_silver, "silver").add_argument("--bronze", nargs="+", required=True)
-    command("gold", rebuild_gold, "silver", "gold")
-    command("reports", reports, "gold", "reports")
-    command("sql", sql, "gold", parents=[storing]).add_argument("statement")
-
-    command("ingest-messages", ingest_messages, "messages", "bronze", "batch-id")
-    command("import-bronze", import_bronze, "source", "bronze", "batch-id")
-    command("dedup-bronze", dedup_bronze, "bronze")
-    archiving = command("archive-bronze", archive_bronze, "bronze", "archive")
-    archiving.add_argument("--live-days", type=int, default=bronze.LIVE_DAYS)
-    command("compact", compact, "layer")
-    command("quarantine-lines", quarantine_lines, "landing", "quarantine")
-    command("quarantine-rows", quarantine_rows, "bronze", "quarantine")
-
-    updating = command("update-silver", update_silver, "bronze", "silver")
-    updating.add_argument("--before", type=date.fromisoformat, default=now.date())
-    extracting = command("extract-silver", extract_silver, "silver", "output")
-    extracting.add_argument("--first", type=date.fromisoformat, required=True)
-    extracting.add_argument("--last", type=date.fromisoformat, required=True)
-    command("update-gold", update_gold, "silver", "gold", parents=[one_date])
-    command("restate-totals", restate_totals, "silver", "totals", parents=[one_date])
-    exporting = command("export", export, "gold", "release")
-    exporting.add_argument("--copy-statement", default=COPY_STATEMENT)
-    command("costs", costs, "lake", "run-id", parents=[storing])
-
-    streaming = command("stream", stream, "source", "folder")
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--interval", help="such as '1 minute'")
-    streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    streaming.add_argument("--thresholds", help="the table of limits, for the alerts stream")
-
-    listing = "\n".join(f"{name:28}{function.__doc__}" for name, function in all_queries().items())
-    layout = {"epilog": listing, "formatter_class": argparse.RawDescriptionHelpFormatter}
-    querying = command("query", query, "data-dir", parents=[storing], **layout)
-    querying.add_argument("name", choices=all_queries(), metavar="NAME")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shoptrail").setLevel(logging.INFO)
-    with scratch_scope():
-        args.job(build_session(f"shoptrail {args.command}"), args)

@@ -21,13 +21,13 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(numerator: Column | str, count: Column | str) -> Column:
     """A count or decimal over a count, rounded half away from zero to two decimals.
 
-    Integral division decides the last digit. Rounding a floating or decimal quotient would round
+    An exact remainder decides the last digit. Rounding a floating or decimal quotient would round
     twice and could tip values that lie next to a half.
     """
-    exact, count = _column(numerator).cast("decimal(34,10)"), _column(count)
-    half = F.when(exact < 0, -count).otherwise(count)
-    hundredths = F.call_function("div", exact * 200 + half, F.nullifzero(count * 2))
-    return hundredths / 100
+    exact, count = _column(numerator).cast("decimal(33,10)"), _column(count)
+    doubled = exact * 200 + F.when(exact < 0, -count).otherwise(count)
+    whole_hundredths = doubled - F.try_mod(doubled, count * 2)
+    return F.try_divide(whole_hundredths, count * 200).cast("double")
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,4 +1,4 @@
-SELECT *, 100 * revenue::DOUBLE / day_revenue::DOUBLE AS pct_of_day
+SELECT *, (100 * revenue)::DOUBLE / day_revenue::DOUBLE AS pct_of_day
 FROM (
     SELECT event_date, source_file, ingestion_timestamp, count(*) AS purchases,
         sum(amount)::DECIMAL(28, 2) AS revenue,

@@ -2,9 +2,14 @@
 
 import copy
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+RENAMES_PER_THREAD = 25
+MAX_RENAME_THREADS = 32
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
@@ -41,6 +46,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def entry_count(self) -> int:
+        return len(self._files.listStatus(self._path)) if self.is_folder() else 0
+
     def file_sizes(self) -> list[int]:
         return [entry.getLen() for entry in self._files.listStatus(self._path)]
 
@@ -55,11 +63,24 @@ class Location:
             if not self._files.rename(self._path, target._path):
                 raise OSError(f"could not move {self} to {target}")
         elif self.is_folder() and target.is_folder():
-            for name in self.names():
-                (self / name).move_to(target / name)
+            self.move_entries(self.names(), target)
         else:
             raise FileExistsError(str(target))
 
+    def move_entries(self, names: Sequence[str], target: "Location") -> None:
+        """Move these entries into the folder `target`; several at a time if they are many."""
+
+        def move(name: str) -> None:
+            (self / name).move_to(target / name)
+
+        threads = min(len(names) // RENAMES_PER_THREAD, MAX_RENAME_THREADS)
+        if threads > 1:
+            with ThreadPoolExecutor(threads) as pool:
+                list(pool.map(move, names))
+        else:
+            for name in names:
+                move(name)
+
     def remove(self) -> None:
         """Only for a scratch table that the caller has just written."""
         self._files.delete(self._path, True)

@@ -72,7 +72,7 @@ class Table:
                 raise ValueError(f"{self.root} lacks the columns {', '.join(missing)}")
 
     def change_count(self) -> int:
-        return len((self.root / "_applied").names())
+        return (self.root / "_applied").entry_count()
 
     def replaced_folders(self) -> list[Location]:
         """Where the files that changes have set aside are kept, oldest first."""
@@ -125,13 +125,12 @@ class Table:
     def _put_in_place(self, staged: Location) -> None:
         set_aside, move_in = staged / SET_ASIDE_NEXT, staged / MOVE_IN_NEXT
         if set_aside.exists():
-            for name in json.loads(set_aside.read_text())["replaced"]:
-                if (self.root / name).exists():
-                    kept = (self.root / f"_replaced/{staged.name}").make_folder()
-                    (self.root / name).move_to(kept / name)
+            replaced = set(json.loads(set_aside.read_text())["replaced"])
+            if replaced and (remaining := sorted(replaced.intersection(self.root.names()))):
+                kept = (self.root / f"_replaced/{staged.name}").make_folder()
+                self.root.move_entries(remaining, kept)
             set_aside.move_to(move_in)
-        for name in self._data_names(staged):
-            (staged / name).move_to(self.root / name)
+        staged.move_entries(self._data_names(staged), self.root)
         (self.root / "_applied").make_folder()
         staged.move_to(self._mark(json.loads(move_in.read_text())["batch_id"]))
 

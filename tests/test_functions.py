@@ -77,7 +77,8 @@ def test_date_arithmetic_stops_at_the_ends_of_the_calendar():
 
 
 def test_ratios_round_once_and_half_away_from_zero(spark):
-    numerators = map(Decimal, ["0", "1", "2.01", "-2.01", "201", "49999999.99", "123456789012.35"])
+    texts = ["0", "1", "2.01", "-2.01", "201", "49999999.99", "123456789012.35", "1e20"]
+    numerators = map(Decimal, texts)
     pairs = frame(spark, product(numerators, [1, 2, 3, 8, 200, 10**10]), "n decimal(28,2), d long")
     for numerator, divisor, rounded in rows_of(pairs.select("*", rounded_ratio("n", "d"))):
         assert rounded == float((numerator / divisor).quantize(Decimal("0.01"), ROUND_HALF_UP))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import queries as analytics
 from shoptrail.analytics.reports import user_segments
+from shoptrail.cli.commands import ANALYSES
 from shoptrail.plans import gold, queries
 from shoptrail.plans.incremental import update_star
 from shoptrail.plans.reporting import REPORTS, Report, ReportsFailedError, deliver_reports
@@ -54,6 +55,11 @@ def test_reports_from_stored_gold_equal_those_from_bronze(spark, gold_path, tmp_
     assert joined.count() == spark.table("events").dropna(subset="timestamp").count()
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_analyses_need_nothing_but_the_fact_table(star, name):
+    assert rows_of(ANALYSES[name](star.tables["events"].read()))
+
+
 def test_a_failing_report_is_raised_after_the_others_are_delivered(spark, gold_path, tmp_path):
     wanted = {
         "broken": Report(lambda events: events.select("no_such_column"), "1"),

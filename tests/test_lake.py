@@ -106,7 +106,7 @@ def shell(spark, tmp_path, landing):
     return lambda line, *last: main([*line.replace("~", str(tmp_path)).split(), *last])
 
 
-def test_each_job_runs_alone(spark, shell, tmp_path, capsys):
+def test_each_job_runs_alone(spark, shell, tmp_path, capsys, awkward_dir):
     shell("ingest --landing ~/landing --bronze ~/bronze --run-time 2025-04-03T02:00:00")
     shell("dedup-bronze --bronze ~/bronze")
     shell("archive-bronze --bronze ~/bronze --archive ~/archive")
@@ -119,7 +119,12 @@ def test_each_job_runs_alone(spark, shell, tmp_path, capsys):
     shell("reports --gold ~/gold --reports ~/reports")
     shell("export --gold ~/gold --release ~/release")
     shell("sql --gold ~/gold --output ~/answer", "SELECT * FROM users WHERE total_events = 0")
+    shell("analyse visits --gold ~/gold --output ~/visits")
+    shell("predict spend --gold ~/gold --cutoff 2025-04-03 --output ~/spend")
+    rules = input_path(awkward_dir, "validation_rules")
+    shell(f"audit --bronze ~/bronze --gold ~/gold --audits ~/audits --rules {rules}")
     sizes = {"lines": 0, "rejects": 1, "april": 3, "reports/top_products": 1, "answer": 1}
+    sizes |= {"visits": 1, "spend": 1, "audits/missing_keys": 0, "audits/rule_violations": 9}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
     assert "weekday_vs_weekend" in capsys.readouterr().out
 
