@@ -51,13 +51,17 @@ def number_few(rows: DataFrame, few: DataFrame, limit: int, name: str) -> DataFr
     Rows are ordered by all columns of `few`. Instead of sorting, one pass counts the rows before
     each of the few; copies among them take the first numbers of their run.
     """
-    whole = F.struct(*few.columns)
-    picked = few.limit(limit).agg(F.sort_array(F.collect_list(whole))).scalar()
-    counts = F.array(*[F.expr(f"count_if(whole < get(picked, {n}))") for n in range(limit)])
-    counted = rows.select(whole.alias("whole"), picked.alias("picked")).agg(counts.alias("before"))
-    listed = counted.select("before", picked.alias("picked"), F.posexplode(picked))
-    number = F.expr("before[pos] + 1 + size(filter(slice(picked, 1, pos), other -> other = col))")
-    return listed.select("col.*", number.alias(name))
+    values = F.struct(*few.columns)
+    picked = few.limit(limit).agg(F.sort_array(F.collect_list(values))).scalar().alias("picked")
+    counts = [F.expr(f"count_if(this_row < get(picked, {n}))") for n in range(limit)]
+    copies_before = "size(filter(slice(picked, 1, n), other -> other = this_row))"
+    return (
+        rows.select(values.alias("this_row"), picked)
+        .agg(F.array(*counts).alias("rows_before"))
+        .select("rows_before", picked)
+        .selectExpr("*", "posexplode(picked) AS (n, this_row)")
+        .select("this_row.*", F.expr(f"rows_before[n] + {copies_before} + 1").alias(name))
+    )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -179,9 +183,9 @@ def scan(rows: DataFrame, skew: Skew, order: Sequence[str], **measures: Measure)
     if skew.ways is None:
         return _windowed(rows, skew.keys, order, measures)
     if not skew.keys:
-        return _scan_in_slices(rows, skew.keys, order, measures)
+        return _scan_in_slices(rows, skew, order, measures)
     ordinary = _windowed(rows.where(skew.ways == 1), skew.keys, order, measures)
-    hot = _scan_in_slices(rows.where(skew.ways > 1), skew.keys, order, measures)
+    hot = _scan_in_slices(rows.where(skew.ways > 1), skew, order, measures)
     return ordinary.unionByName(hot)
 
 
@@ -193,14 +197,14 @@ def _windowed(
 
 
 def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    rows: DataFrame, skew: Skew, order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    part, tasks = [*keys, SLICE], task_count(rows.sparkSession)
-    stored = scratch_table(_sliced(rows, [*keys, *order], tasks))
+    part, tasks = [*skew.keys, SLICE], task_count(rows.sparkSession)
+    stored = scratch_table(_sliced(rows, [*skew.keys, *order], skew.slices))
     local = _windowed(stored.repartitionById(tasks, SLICE), part, order, measures)
     is_last = F.lead(SLICE).over(Window.partitionBy(*part).orderBy(*order)).isNull()
     last_rows = local.withColumn("_is_last", is_last).where("_is_last")
-    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    slices = Window.partitionBy(*skew.keys).orderBy(SLICE)
     carried = last_rows.select(
         *part,
         F.count("*").over(_all(slices)).alias("_slices"),

@@ -8,7 +8,7 @@ from shoptrail.operators.skew import measure_skew, salted_join
 from shoptrail.sources.scratch import checkpoint
 
 POOL = -1
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 10
 
 
 def pagerank(

@@ -26,11 +26,13 @@ class Skew:
     """How rows are spread over the values of some key columns.
 
     `ways` is the number of tasks that a row's key needs, or None if one is enough for every key.
-    It only steers how work is split; no result depends on it.
+    `slices` is the number that all hot keys need together, if known. Both only steer how work is
+    split; no result depends on them.
     """
 
     keys: tuple[str, ...]
     ways: Column | None = None
+    slices: int | None = None
 
 
 def task_count(spark: SparkSession) -> int:
@@ -52,16 +54,13 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], row_count: int | None = N
     tasks = task_count(spark)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    share = sum(sizes.values()) / tasks
-    hot = [
-        f"{number}L, {math.ceil(2 * size / share)}"
-        for number, size in sizes.items()
-        if size > max(share, floor)
-    ]
+    share = max(sum(sizes.values()) / tasks, floor)
+    hot = {number: math.ceil(2 * size / share) for number, size in sizes.items() if size > share}
     if not hot:
         return Skew(tuple(keys))
-    ways = F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket)
-    return Skew(tuple(keys), F.coalesce(ways, F.lit(1)))
+    entries = ", ".join(f"{number}L, {ways}" for number, ways in hot.items())
+    ways = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
+    return Skew(tuple(keys), ways, min(sum(hot.values()), tasks))
 
 
 def one_group(spark: SparkSession) -> Skew:

@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 # The source_file of rows from the app. No file name can equal it, since it contains slashes.
 APP_SOURCE = "app://messages"
 
+# The rows of one load of one file agree in these columns.
+LOAD = ("source_file", "ingestion_date", "ingestion_timestamp")
+
 LIVE_DAYS = 90
 
 
@@ -108,16 +111,24 @@ def archive_old_dates(
 ) -> list[date]:
     """Move the dates more than `live_days` before bronze's newest to the archive; return them.
 
-    Each date folder is renamed, so no data is rewritten and a date leaves bronze at the moment it
-    is complete in the archive. A stopped run leaves every row in exactly one place, and the next
-    one goes on from there. Both folders must be on the same file system.
+    The loads that the archive lacks are copied first. The dates leave bronze only once every load
+    has the same number of rows in both places, so a stopped run can simply be repeated.
     """
     bronze, archive = event_layer(spark, bronze_path), event_layer(spark, archive_path)
+    if bronze.root.is_same(archive.root):
+        raise ValueError("the archive must be another folder than bronze")
     bronze.recover()
     archive.recover()
     dates = bronze.folder_dates()
-    old = [d for d in dates if (dates[-1] - d).days > live_days and bronze.folder(d).names()]
-    for day in old:
-        bronze.folder(day).move_to(archive.folder(day))
+    if old := [day for day in dates if (dates[-1] - day).days > live_days]:
+        rows = missing = bronze.read_dates(old)
+        if set(old).intersection(archive.folder_dates()):
+            archived = archive.read_dates(old).select(*LOAD).distinct()
+            missing = lookup_join(rows, archived, LOAD, "left_anti").select(*BRONZE.names)
+        archive.append(missing)
+        copied = archive.read_dates(old).groupBy(*LOAD).count()
+        if not rows.groupBy(*LOAD).count().subtract(copied).isEmpty():
+            raise RuntimeError(f"{archive_path} does not hold every old load in full")
+        bronze.replace_dates(rows.limit(0), old)
     logger.info("bronze: moved %d dates to %s", len(old), archive_path)
     return old

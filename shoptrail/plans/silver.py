@@ -71,7 +71,7 @@ def rebuild_silver(spark: SparkSession, bronze_paths: Sequence[str], silver_path
 
 
 def silver_with_runs(spark: SparkSession, silver_path: str) -> DatedTable:
-    """Silver with `run_no`, the number of the update that wrote each row (null for a rebuild)."""
+    """Silver with `run_no`, the update that wrote each row; null once the row is rewritten."""
     return DatedTable(spark, silver_path, columns(BRONZE, run_no=INT))
 
 

@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch of a stream runs the same plans, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULTS = {
     # Results are the same in every zone, but times are parsed fastest in this one.
     "spark.sql.session.timeZone": "UTC",
@@ -25,19 +34,13 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` and those given to spark-submit win over defaults."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Every batch of a stream runs the same plans, more of them than the default cache holds.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # Recording the Python call site of every column costs more than building the column.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
-    defaults = DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {})
+    """Start or reuse a session. The defaults give way to `settings` and to spark-submit's."""
+    options = {**START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    defaults = dict(DEFAULTS)
+    if is_single_machine(spark):
+        defaults.update(SINGLE_MACHINE_DEFAULTS)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name in defaults.keys() - spark.conf.getAll.keys():
         spark.conf.set(name, defaults[name])
     return spark

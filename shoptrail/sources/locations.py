@@ -34,6 +34,9 @@ class Location:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    def is_same(self, other: "Location") -> bool:
+        return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -50,7 +50,10 @@ class Table:
     def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         if self.needs(batch_id):
-            self._change(rows, batch_id, replaced=self._data_names(self.root))
+            stored = self._data_names(self.root)
+            if any(name.endswith(".parquet") and not name.startswith("part-") for name in stored):
+                raise ValueError(f"{self.root} holds Parquet data that Spark did not write there")
+            self._change(rows, batch_id, replaced=stored)
 
     def needs(self, batch_id: str | None) -> bool:
         """Recover, then tell whether this batch is still to be applied."""

@@ -7,9 +7,9 @@ from shoptrail.plans import bronze, queries
 from shoptrail.quality import queries as quality
 from shoptrail.quality.loads import malformed_lines
 from shoptrail.sources.landing import read_landing_lines
-from tests.compare import assert_matches_sql, assert_same, data_files, rows_of
+from tests.compare import assert_matches_sql, assert_same, data_files
 from tests.samples import HEADER, awkward_tables, event, frame, utc
-from tests.stops import Stopped, after, stop_before_rename
+from tests.stops import Stopped, stop_before_rename
 
 RUN_TIME = utc("2025-04-03 02:00:00")
 
@@ -83,21 +83,40 @@ def test_repair_rewrites_only_dates_with_a_reloaded_file(spark, stored):
     assert untouched <= data_files(stored.root)
 
 
-def test_archiving_resumes_after_a_stop_and_takes_backfilled_dates(spark, tmp_path, stored):
-    newest = utc("2025-06-01 00:00:00")
-    rows = [event(str(age), loaded=newest - timedelta(days=age)) for age in (0, 90, 91, 92, 93)]
-    archive = bronze.event_layer(spark, str(tmp_path / "archive"))
-
-    def run():
-        return bronze.archive_old_dates(spark, str(stored.root), str(archive.root))
-
-    bronze.import_rows(frame(spark, rows), str(stored.root))
-    with pytest.raises(Stopped), stop_before_rename(after(1)):
-        run()
-    assert len(run()) == 2
-    assert run() == []
-    bronze.import_rows(frame(spark, rows[-1:]), str(stored.root), "backfill")
-    assert len(run()) == 1
-    assert run() == []
-    assert rows_of(stored.read().select("user_id")) == [("0",), ("90",)]
-    assert rows_of(archive.read().select("user_id")) == [("91",), ("92",), ("93",), ("93",)]
+def days_old(age: int, **fields: str) -> dict:
+    return event(str(age), loaded=utc("2025-06-01 00:00:00") - timedelta(days=age), **fields)
+
+
+@pytest.fixture
+def archive(spark, tmp_path, stored):
+    """An empty archive beside a bronze whose last two dates are too old."""
+    bronze.import_rows(frame(spark, map(days_old, (0, 90, 91, 92))), str(stored.root))
+    return bronze.event_layer(spark, str(tmp_path / "archive"))
+
+
+def ages(table) -> list[int]:
+    return sorted(int(row.user_id) for row in table.read().collect())
+
+
+@pytest.mark.parametrize("stop_in", ["archive/ingestion", "bronze/_staged", "bronze/_replaced"])
+def test_archiving_resumes_after_a_stop(spark, stored, archive, stop_in):
+    paths = str(stored.root), str(archive.root)
+    with pytest.raises(Stopped), stop_before_rename(lambda path: stop_in in path):
+        bronze.archive_old_dates(spark, *paths)
+    bronze.archive_old_dates(spark, *paths)
+    assert bronze.archive_old_dates(spark, *paths) == []
+    assert (ages(stored), ages(archive)) == ([0, 90], [91, 92])
+
+
+def test_archiving_adds_a_backfilled_load_but_keeps_one_that_differs(spark, stored, archive):
+    paths = str(stored.root), str(archive.root)
+    bronze.archive_old_dates(spark, *paths)
+    bronze.import_rows(frame(spark, [days_old(92, source_file="found.csv")]), paths[0], "backfill")
+    assert len(bronze.archive_old_dates(spark, *paths)) == 1
+    assert bronze.archive_old_dates(spark, *paths) == []
+    bronze.import_rows(frame(spark, [days_old(91)] * 2), paths[0], "longer than archived")
+    with pytest.raises(RuntimeError, match="every old load in full"):
+        bronze.archive_old_dates(spark, *paths)
+    with pytest.raises(ValueError, match="another folder"):
+        bronze.archive_old_dates(spark, paths[0], f"file:{paths[0]}/")
+    assert (ages(stored), ages(archive)) == ([0, 90, 91, 91], [91, 92, 92])

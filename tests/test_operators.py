@@ -37,9 +37,8 @@ def skewed(spark):
 
 
 @pytest.fixture
-def unmerged_tasks(configure):
+def many_tasks(configure):
     configure("spark.sql.shuffle.partitions", "16")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def largest_task_share(rows) -> float:
@@ -63,7 +62,7 @@ def test_salted_and_lookup_joins_equal_the_plain_join(spark, skewed, how):
     assert_same(lookup_join(skewed, table, ["key"], how), expected)
 
 
-@pytest.mark.usefixtures("unmerged_tasks")
+@pytest.mark.usefixtures("many_tasks")
 def test_no_task_gets_a_whole_hot_key_or_all_copies_of_a_row(skewed):
     skew = measure_skew(skewed, ["key"])
     assert largest_task_share(salted_join(skewed, skewed.groupBy("key").count(), skew)) < 0.3
@@ -88,7 +87,7 @@ def test_scan_equals_a_walk_through_each_group(skewed, configure, split):
     skew = {
         "no key": Skew(("key",)),
         "hot keys": measure_skew(skewed, ["key"]),
-        "every key": Skew(("key",), F.lit(2)),
+        "every key": Skew(("key",), F.lit(2), slices=40),
     }[split]
     scanned = scan(
         skewed,
@@ -113,12 +112,13 @@ def test_scan_equals_a_walk_through_each_group(skewed, configure, split):
     assert rows_of(scanned) == expected
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_a_trail_reaches_back_over_slices_shorter_than_itself(spark):
     scanned = scan(spark.range(4), one_group(spark), ["id"], trail=Trail("id", 3))
     assert rows_of(scanned)[2:] == [(2, [1, 0, None]), (3, [2, 1, 0])]
 
 
-@pytest.mark.usefixtures("unmerged_tasks")
+@pytest.mark.usefixtures("many_tasks")
 def test_tiles_give_every_pair_once_and_share_a_large_group(skewed):
     left = skewed.distinct().checkpoint()
     right = left.where("value % 3 = 0").withColumnRenamed("value", "other")

@@ -90,6 +90,13 @@ def test_replacing_keeps_the_old_files_and_leaves_foreign_ones_alone(spark, tmp_
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_a_folder_of_other_tables_is_not_replaced(spark, tmp_path):
+    rows = frame(spark, [("a", 1)], COUNTS)
+    rows.write.parquet(str(tmp_path / "input.parquet"))
+    with pytest.raises(ValueError, match="did not write there"):
+        Table(spark, tmp_path, COUNTS).replace(rows)
+
+
 def test_a_missing_table_is_an_error_and_not_empty(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Table(spark, tmp_path / "misspelt", COUNTS).read()
