@@ -34,6 +34,11 @@ class Location:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_same(self, other: "Location") -> bool:
         return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
 
