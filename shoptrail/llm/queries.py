@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.decontamination import contamination_report
+from shoptrail.llm.embeddings import embedding_groups
+from shoptrail.llm.licenses import scan_licenses
+from shoptrail.llm.lines import remove_repeated_lines
 from shoptrail.llm.mixing import cycled_weights, plan_mix
 from shoptrail.llm.simhash import simhash_groups
 from shoptrail.llm.substrings import remove_repeated_passages
 from shoptrail.llm.token_store import write_token_store
+from shoptrail.llm.toxicity import toxicity_score, train_toxicity
+from shoptrail.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls, listed_labels, mine_block_rules
 from shoptrail.sources.inputs import input_path
 from shoptrail.sources.scratch import scratch_folder
 
@@ -17,6 +22,16 @@ TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 SIMHASH = {"shingle_words": 3, "max_bits": 2}
 MIX = {"weights": cycled_weights((3, 1, 2)), "total_share": 1.5, "max_epochs": 2}
 PASSAGE_WORDS = 35
+MIN_COSINE = 0.9
+FOLDS = 5
+SITE_RULES = (
+    SiteRule(ALLOW, "org", "/"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+)
+BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +76,44 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict, by the site rules or else by rules mined from the listed URLs."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = mine_block_rules(listed_labels(pages, SITE_RULES, BLOCKED_HOST_WORDS))
+    return judge_urls(pages, SITE_RULES, rules)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies and the first vector of its group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are at most one edit from an earlier line."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the base phrases stand in it."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.filter("detections", lambda d: d["is_base"])).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of one fold in five."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    score = toxicity_score(train_toxicity(docs, labels.where(~is_held_out)))
+    scored = docs.select("doc_id", is_held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
