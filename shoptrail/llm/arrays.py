@@ -13,7 +13,7 @@ SLICE_BYTES = 2 << 20
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds `max_bytes` of `text` and one more text at most."""
+    """Cut batches between rows, to at most `max_bytes` of `text` and one more text each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):

@@ -30,7 +30,9 @@ class CapFilters:
     probability `recall`. A random rotation makes all such pairs alike, so trial pairs measure that.
     """
 
-    def __init__(self, dimensions: int, population: int, threshold: float, recall: float, seed: int):
+    def __init__(
+        self, dimensions: int, population: int, threshold: float, recall: float, seed: int
+    ):
         random = np.random.default_rng([seed, dimensions])
         width = max(math.ceil(dimensions / BLOCKS), MIN_BLOCK_WIDTH)
         wanted = population * FILTERS_PER_VECTOR / VECTORS_PER_FILTER
@@ -55,7 +57,8 @@ class CapFilters:
         count, per_block = len(points), self.codewords.shape[1]
         scores = points.reshape(count, BLOCKS, -1).swapaxes(0, 1) @ self.codewords.swapaxes(1, 2)
         best = scores.max(axis=2)
-        rows, filters, slack = np.arange(count), np.zeros(count, np.int64), best.sum(0) - self.height
+        rows, filters = np.arange(count), np.zeros(count, np.int64)
+        slack = best.sum(axis=0) - self.height
         for losses in best[:, :, None] - scores:
             order = np.argsort(losses, axis=1)
             losses = np.take_along_axis(losses, order, axis=1)

@@ -65,7 +65,7 @@ def embedding_groups(
     )
     firsts = smallest_reachable(nodes, found.select("node", "root").where("node != root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    results = nodes.select("node", "digest", "copies").join(firsts, "node").join(links, "node", "left")
+    results = nodes.drop("vector", "first").join(firsts, "node").join(links, "node", "left")
     ids = rows.drop("vector")
     joined = salted_join(ids, checkpoint(results), measure_skew(ids, ["digest"]), "left")
     component = F.coalesce("first", "vec_id")

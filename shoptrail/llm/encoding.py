@@ -16,7 +16,7 @@ PIECES_PER_CALL = 32
 
 
 def tokenizer_state(path: str) -> dict:
-    """What an `Encoder` works on. Broadcast it, and each worker keeps one memo for all its tasks."""
+    """What an `Encoder` works on. Broadcast it, and a worker keeps one memo for all its tasks."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()

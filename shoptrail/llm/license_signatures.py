@@ -116,29 +116,77 @@ IDENTIFIERS = (
 
 # Telltale sentences of the licence texts and of their standard notices.
 WORDINGS = (
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "hereby",
+        "permission is hereby granted free of charge to any person obtaining a copy of this "
+        "software",
+    ),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy"),
     ("ofl-1.1", "font", "to any person obtaining a copy of the font software"),
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
-    ("hpnd", "fee", "its documentation for any purpose (?:and without fee is hereby granted|is hereby granted without fee)"),
-    ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms(?: with or without modification)? are permitted"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software without specific prior"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause-clear", "patent", f"no express or implied {LICENSE}s to any party s patent rights are granted"),
+    (
+        "isc",
+        "fee",
+        "distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    (
+        "hpnd",
+        "fee",
+        "its documentation for any purpose (?:and without fee is hereby granted|is hereby "
+        "granted without fee)",
+    ),
+    (
+        "postgresql",
+        "fee",
+        "for any purpose without fee and without a written agreement is hereby granted",
+    ),
+    (
+        "bsd",
+        "redistribution",
+        "redistribution and use in source and binary forms(?: with or without modification)? "
+        "are permitted",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "be used to endorse or promote products derived from this software without specific "
+        "prior",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsd-3-clause-clear",
+        "patent",
+        f"no express or implied {LICENSE}s to any party s patent rights are granted",
+    ),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    (
+        "fsfap",
+        "royalty",
+        "with or without modification are permitted in any medium without royalty",
+    ),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
-    ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
+    (
+        "apache-2.0",
+        "asf",
+        "licensed to the apache software foundation asf under one or more contributor",
+    ),
     ("apache-2.0", "apache", f"apache {LICENSE} version 2 0 january 2004"),
     ("gpl-2.0", "1991", f"gnu general public {LICENSE} version 2 june 1991"),
     ("gpl-3.0", "2007", f"gnu general public {LICENSE} version 3 29 june 2007"),
@@ -147,15 +195,45 @@ WORDINGS = (
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("cddl", "cddl", "cddl header start"),
-    ("artistic-or-gpl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
-    ("cc0-1.0", "neighboring neighbouring", "has (?:waived|dedicated) all copyright and related (?:or|and) neighbou?ring rights"),
+    (
+        "artistic-or-gpl",
+        "perl",
+        "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself",
+    ),
+    (
+        "cc0-1.0",
+        "neighboring neighbouring",
+        "has (?:waived|dedicated) all copyright and related (?:or|and) neighbou?ring rights",
+    ),
     ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
     ("ietf-trust", "ietf", "subject to bcp 78 and the ietf trust s legal provisions"),
-    ("us-government-work", "government", "(?:is a )?work of the (?:united states|u s|us) (?:federal )?government"),
-    ("proprietary", "unauthorized unauthorised", "unauthori[sz]ed (?:copying|reproduction|distribution)(?: [^ ]+){0,10} is (?:strictly )?prohibited"),
-    ("all-rights-reserved", "reproduced", "no part of this (?:publication|book|work|document|website) may be reproduced"),
-    ("all-rights-reserved", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("no-ai-training", "train training", "(?:may|must|shall) not be used (?:to train|for training)(?: [^ ]+){0,3} (?:ai|artificial intelligence|machine learning|language models?)"),
+    (
+        "us-government-work",
+        "government",
+        "(?:is a )?work of the (?:united states|u s|us) (?:federal )?government",
+    ),
+    (
+        "proprietary",
+        "unauthorized unauthorised",
+        "unauthori[sz]ed (?:copying|reproduction|distribution)(?: [^ ]+){0,10} is (?:strictly "
+        ")?prohibited",
+    ),
+    (
+        "all-rights-reserved",
+        "reproduced",
+        "no part of this (?:publication|book|work|document|website) may be reproduced",
+    ),
+    (
+        "all-rights-reserved",
+        "rewritten",
+        "may not be published broadcast rewritten or redistributed",
+    ),
+    (
+        "no-ai-training",
+        "train training",
+        "(?:may|must|shall) not be used (?:to train|for training)(?: [^ ]+){0,3} "
+        "(?:ai|artificial intelligence|machine learning|language models?)",
+    ),
     ("no-ai-training", "mining", "including (?:those |rights )?for text and data mining"),
 )
 
@@ -192,14 +270,23 @@ NAMES = (
     ("apache-1.1", "apache", f"apache (?:software )?{LICENSE} {V}1 1"),
     ("apache-2.0", "apache", f"apache (?:software )?{LICENSE} {V}2(?: 0)?"),
     ("apache-2.0", "apache", f"apache {V}2(?: 0)? {LICENSE}d?|(?:{LICENSE}|under) apache 2 0"),
-    ("mit", "mit", f"(?:licen[sc]ed|released|distributed|available) under (?:the terms of )?(?:the |an )?mit(?! 0 | no attribution )(?: {LICENSE})?"),
+    (
+        "mit",
+        "mit",
+        "(?:licen[sc]ed|released|distributed|available) under (?:the terms of )?(?:the |an "
+        f")?mit(?! 0 | no attribution )(?: {LICENSE})?",
+    ),
     ("mit", "expat", f"expat {LICENSE}"),
     ("mit-0", "mit", f"mit no attribution|mit 0 {LICENSE}"),
     ("x11", "x11", f"x11 {LICENSE}"),
     ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause"),
     ("bsd-2-clause", "bsd", "bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd"),
     ("bsd-2-clause", "freebsd", f"freebsd {LICENSE}"),
-    ("bsd-3-clause", "bsd", f"bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd {LICENSE}"),
+    (
+        "bsd-3-clause",
+        "bsd",
+        f"bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd {LICENSE}",
+    ),
     ("bsd-4-clause", "bsd", f"bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd {LICENSE}"),
     ("isc", "isc", f"isc {LICENSE}"),
     ("zlib", "zlib", f"zlib (?:libpng )?{LICENSE}"),
@@ -225,8 +312,16 @@ NAMES = (
     ("edl-1.0", "eclipse", f"eclipse distribution {LICENSE}"),
     ("cpl-1.0", "common", f"common public {LICENSE}(?: {V}1 0)?"),
     ("cpal-1.0", "attribution", f"common public attribution {LICENSE}"),
-    ("cddl-1.0", "distribution cddl", f"(?:common development and distribution {LICENSE}|cddl) {V}1 0"),
-    ("cddl-1.1", "distribution cddl", f"(?:common development and distribution {LICENSE}|cddl) {V}1 1"),
+    (
+        "cddl-1.0",
+        "distribution cddl",
+        f"(?:common development and distribution {LICENSE}|cddl) {V}1 0",
+    ),
+    (
+        "cddl-1.1",
+        "distribution cddl",
+        f"(?:common development and distribution {LICENSE}|cddl) {V}1 1",
+    ),
     ("eupl-1.1", "union eupl", f"(?:european union public {LICENSE}|eupl) {V}1 1"),
     ("eupl-1.2", "union eupl", f"(?:european union public {LICENSE}|eupl) {V}1 2"),
     ("cecill-2.1", "cecill", f"cecill (?:{LICENSE} )?{V}2 1"),
@@ -248,7 +343,11 @@ NAMES = (
     ("sspl-1.0", "server sspl", f"server side public {LICENSE}|sspl {V}1(?: 0)?"),
     ("busl-1.1", "business busl", f"business source {LICENSE}|busl 1 1"),
     ("elastic-2.0", "elastic", f"elastic {LICENSE} {V}2(?: 0)?"),
-    ("commons-clause", "clause", f"commons clause {LICENSE} condition|with (?:the )?commons clause"),
+    (
+        "commons-clause",
+        "clause",
+        f"commons clause {LICENSE} condition|with (?:the )?commons clause",
+    ),
     ("polyform-noncommercial", "polyform", "polyform noncommercial"),
     ("polyform-small-business", "polyform", "polyform small business"),
     ("hippocratic", "hippocratic", f"hippocratic {LICENSE}"),
@@ -289,13 +388,29 @@ NAMES = (
     ("cc-by-sa", "namensnennung", "namensnennung (?:– )?weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "namensnennung", "namensnennung (?:– )?nicht ?kommerziell"),
     ("cc-by-nd", "namensnennung", "namensnennung (?:– )?keine bearbeitung(?:en)?"),
-    ("cc-by-sa", "partage", "(?:attribution|paternité) (?:– )?partage (?:dans les mêmes conditions|à l identique)"),
-    ("cc-by-nc", "commerciale", "(?:attribution|paternité) (?:– )?pas d[ ’]utilisation commerciale"),
+    (
+        "cc-by-sa",
+        "partage",
+        "(?:attribution|paternité) (?:– )?partage (?:dans les mêmes conditions|à l identique)",
+    ),
+    (
+        "cc-by-nc",
+        "commerciale",
+        "(?:attribution|paternité) (?:– )?pas d[ ’]utilisation commerciale",
+    ),
     ("cc-by-nd", "modification", "(?:attribution|paternité) (?:– )?pas de modification"),
     ("cc-by-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
     ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nd", "atribución reconocimiento", "(?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?"),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain|public domain mark"),
+    (
+        "cc-by-nd",
+        "atribución reconocimiento",
+        "(?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?",
+    ),
+    (
+        "public-domain",
+        "domain",
+        "(?:released|dedicated|placed) (?:in|into|to) the public domain|public domain mark",
+    ),
     ("not-public-domain", "domain", "(?:is|are) not in the public domain"),
 )
 
@@ -315,10 +430,22 @@ MENTIONS = (
     ("cecill", "cecill", f"cecill {LICENSE}|licence cecill"),
     ("ofl", "font", f"open font {LICENSE}"),
     ("ogl", "government", f"open government {LICENSE}"),
-    ("cc-by", "commons", "creative commons (?:attribution|namensnennung|paternité|atribución|reconocimiento)"),
-    ("creative-commons", "commons", f"creative commons (?:{LICENSE}|lizenz)|licenc(?:e|ia) creative commons"),
+    (
+        "cc-by",
+        "commons",
+        "creative commons (?:attribution|namensnennung|paternité|atribución|reconocimiento)",
+    ),
+    (
+        "creative-commons",
+        "commons",
+        f"creative commons (?:{LICENSE}|lizenz)|licenc(?:e|ia) creative commons",
+    ),
     ("public-domain", "domain", "(?:is|are) in the public domain"),
-    ("public-domain", "gemeinfrei domaine dominio", "gemeinfrei|dans le domaine public|(?:de|en el) dominio público"),
+    (
+        "public-domain",
+        "gemeinfrei domaine dominio",
+        "gemeinfrei|dans le domaine public|(?:de|en el) dominio público",
+    ),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
     ("research-only", "only", "for (?:academic |educational )?research (?:use|purposes) only"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),

@@ -30,7 +30,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     Returns one row per input row, repeated ones and null ids included:
 
     - doc_id and n_words. A null or empty text has no words and no detections.
-    - detections: label, first_word, end_word (excluded), priority, is_base and suppressed, in order.
+    - detections: first_word, end_word (excluded), label, priority, is_base and suppressed.
     - labels: those of unsuppressed detections and of base phrases, distinct and sorted.
     - score: the strength of the best evidence, from 0 (none) to 1.
     """

@@ -13,7 +13,7 @@ single characters, whose outsides are the variants themselves. No pair is lost o
 Everything here is DataFrame and SQL functions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import KEY, keyed_texts
@@ -72,11 +72,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     )
 
 
+def _placed(line: Column) -> tuple[Column, Column]:
+    return F.struct(*KEY, "number").alias("place"), F.btrim(line, F.lit(PADDING)).alias("line")
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """Every line that is not blank as hashes: 128 bits of it all, and the outsides of its halves."""
+    """Every line that is not blank as hashes: 128 bits of it, and the outsides of its halves."""
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct(*KEY, "number").alias("place"), F.btrim("line", F.lit(PADDING)).alias("line"))
+        .select(*_placed(F.col("line")))
         .where("line != ''")
         .withColumn("length", F.length("line"))
     )
@@ -104,10 +108,8 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         lookup_join(texts, wanted, KEY, "inner")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("number", F.explode("numbers"))
-        .select(
-            F.struct(*KEY, "number").alias("place"),
-            F.btrim(F.col("lines")[F.col("number")], F.lit(PADDING)).alias("line"),
-        )
+        .select(*_placed(F.col("lines")[F.col("number")]))
+        .distinct()
     )
 
 

@@ -167,5 +167,5 @@ def _cutoffs(draws: DataFrame, budgets: DataFrame) -> DataFrame:
     by_draw = Window.partitionBy("group", "range").orderBy("draw")
     fits = F.sum("size").over(by_draw) - F.col("size") / 2 <= F.col("room")
     cutoff = F.when(fits, F.col("draw")).otherwise(F.col("earlier_draw"))
-    candidates = ranged.join(last_ranges, ["group", "range"]).select("group", cutoff.alias("cutoff"))
-    return candidates.groupBy("group").agg(F.max("cutoff").alias("cutoff"))
+    ends = ranged.join(last_ranges, ["group", "range"]).select("group", cutoff.alias("cutoff"))
+    return ends.groupBy("group").agg(F.max("cutoff").alias("cutoff"))

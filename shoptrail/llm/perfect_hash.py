@@ -33,7 +33,7 @@ def slots_of(fingerprints: np.ndarray, pilots: np.ndarray, slots: int) -> np.nda
 
 
 def find_pilots(fingerprints: np.ndarray) -> np.ndarray:
-    """The pilots for distinct fingerprints. All buckets of one size search at once, largest first."""
+    """The pilots for distinct fingerprints. Buckets of one size search at once, largest first."""
     slots = len(fingerprints)
     if len(np.unique(fingerprints)) < slots:
         raise ValueError("a perfect hash needs distinct keys")

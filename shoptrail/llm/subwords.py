@@ -44,7 +44,8 @@ class Subwords:
         # The spaces on both sides of a word mark its ends. An n-gram has none in its interior.
         is_letter, owner = codes != SPACE, np.cumsum(codes == SPACE) - 1
         hashes, owners = [Words([spelled.encode()]).hashes()], [np.arange(self.distinct)]
-        grams, in_word = codes[:-1] * np.uint64(HASH_BASE) + codes[1:], np.ones(len(codes) - 1, bool)
+        grams = codes[:-1] * np.uint64(HASH_BASE) + codes[1:]
+        in_word = np.ones(len(grams), bool)
         for length in range(SHORTEST, LONGEST + 1):
             grams = grams[:-1] * np.uint64(HASH_BASE) + codes[length - 1 :]
             in_word = in_word[:-1] & is_letter[length - 2 : -1]
@@ -104,7 +105,8 @@ class SubwordClassifier:
             sums = np.bincount(bags.rows, bags.shares * model._margins()[bags.columns], texts)
             errors = (model._chances(sums) - bags.labels) / texts
             # With two classes, the errors of the logits are opposite, so one of them is enough.
-            pull = GAIN * np.bincount(bags.columns, bags.shares * errors[bags.rows], len(vocabulary))
+            blame = GAIN * bags.shares * errors[bags.rows]
+            pull = np.bincount(bags.columns, blame, len(vocabulary))
             signs = np.array([-1.0, 1.0])
             gradients = (
                 np.outer(pull, model.output @ signs) + WEIGHT_DECAY * model.embeddings,
@@ -131,7 +133,8 @@ class SubwordClassifier:
     def scores(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
         """Each text's probability of label 1. `table` is the model's `margin_table()`."""
         subwords = Subwords(texts)
-        return self._chances(subwords.totals(table[subwords.buckets]) / (subwords.totals() + PADDING))
+        sums = subwords.totals(table[subwords.buckets])
+        return self._chances(sums / (subwords.totals() + PADDING))
 
     def _margins(self) -> np.ndarray:
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0])

@@ -53,7 +53,9 @@ READ_TOKENS = 1 << 20
 SPARK_HASH_SEED = 42
 
 
-def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> "TokenStore":
+def write_token_store(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
+) -> "TokenStore":
     """Encode every text, append `end_id`, and write the ids to the new `folder` by ascending id.
 
     A null or empty text is stored as the end id alone. Every row is written: rows with one id

@@ -47,7 +47,7 @@ def train_toxicity(
 
 
 def toxicity_score(model: SubwordClassifier) -> Column:
-    """The probability that a row's whole `text` is toxic. Null and empty texts get the base rate."""
+    """The probability that a row's whole `text` is toxic. Null and empty texts get the bias's."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = model.margin_table()

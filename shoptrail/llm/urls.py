@@ -20,6 +20,7 @@ from shoptrail.sources.scratch import checkpoint, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 RULE_FIELDS = "items array<string>, anchor string, support double, confidence double"
+SITE_FIELDS = "struct<rule: string, verdict: string>"
 BASKET_PART = 4
 
 
@@ -60,7 +61,8 @@ def listed_labels(
     listed = _with_site_rule(pages.select("url"), site_rules)
     words = F.lit([f"host:{word}" for word in blocked_host_words]).cast("array<string>")
     has_word = F.arrays_overlap(tokens_of(F.col("url")), words)
-    return listed.select("url", (F.col("site.verdict").eqNullSafe(BLOCK) | has_word).alias("blocked"))
+    has_rule = F.col("site.verdict").eqNullSafe(BLOCK)
+    return listed.select("url", (has_rule | has_word).alias("blocked"))
 
 
 def mine_block_rules(
@@ -77,8 +79,8 @@ def mine_block_rules(
     anchor (the rarest item, under which the rule is indexed), support and confidence.
     """
     distinct = labelled.groupBy("url").agg(F.max("blocked").alias("blocked")).dropna()
-    number = F.monotonically_increasing_id().alias("number")
-    urls = scratch_table(distinct.select(number, tokens_of(F.col("url")).alias("tokens"), "blocked"))
+    added = {"number": F.monotonically_increasing_id(), "tokens": tokens_of(F.col("url"))}
+    urls = scratch_table(distinct.withColumns(added).drop("url"))
     total = urls.count()
     needed = max(math.ceil(min_support * total), min_urls, 1)
     counts = [F.count("*").alias("urls"), F.count_if("blocked").alias("hits")]
@@ -136,17 +138,17 @@ def _with_site_rule(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFra
     fitting = [
         F.when(
             dotted.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(SITE_FIELDS),
         )
         for rule in sorted(site_rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    none = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return parsed.withColumn("site", F.coalesce(*fitting, none))
+    return parsed.withColumn("site", F.coalesce(*fitting, F.lit(None).cast(SITE_FIELDS)))
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose items are all among its `tokens`, found by the anchor."""
-    candidates = lookup_join(urls.withColumn("anchor", F.explode("tokens")), rules, ["anchor"], "inner")
+    probes = urls.withColumn("anchor", F.explode("tokens"))
+    candidates = lookup_join(probes, rules, ["anchor"], "inner")
     return candidates.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
@@ -159,8 +161,8 @@ def _baskets(urls: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame
     """
     tokens = urls.select("number", F.explode("tokens").alias("token"))
     kept = lookup_join(tokens, frequent.select("token"), ["token"], "left_semi")
-    baskets = kept.groupBy("number").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    baskets = baskets.withColumns({"part": F.lit(-1), "items": F.array().cast("array<string>")})
+    whole = kept.groupBy("number").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    baskets = whole.withColumns({"part": F.lit(-1), "items": F.array().cast("array<string>")})
     parts = F.greatest(F.ceil(F.size("tokens") / BASKET_PART).cast("int"), F.lit(max_tokens))
     for still_wanted in range(max_tokens, 0, -1):
         later = F.explode(F.sequence(F.col("part") + 1, parts - still_wanted))

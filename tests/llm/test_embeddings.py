@@ -49,7 +49,8 @@ def test_links_and_groups_equal_brute_force(spark, as_if_large):
     vectors = random.permutation(np.concatenate(parts))
     rows = list(enumerate((3 * vectors).tolist()))
     close = (vectors @ vectors.T >= 0.9).tolist()
-    firsts = [smallest_id(rows, group) for group in group_of_each(len(rows), lambda a, b: close[a][b])]
+    groups = group_of_each(len(rows), lambda a, b: close[a][b])
+    firsts = [smallest_id(rows, group) for group in groups]
     assert run(spark, rows) == Counter(
         (n, sum(close[n]) - 1, first, n == first) for n, first in enumerate(firsts)
     )

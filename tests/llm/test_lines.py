@@ -18,7 +18,8 @@ def test_it_matches_brute_force(spark, max_edits, as_if_large):
     for doc_id, lines in enumerate(texts):
         expected[doc_id] = []
         for line in lines:
-            if not line or all(last_edit_row(line, seen, False)[-1] > max_edits for seen in earlier):
+            edits = (last_edit_row(line, seen, anywhere=False)[-1] for seen in earlier)
+            if not line or all(count > max_edits for count in edits):
                 expected[doc_id].append(line)
             earlier |= {line} - {""}
     docs = documents(spark, list(enumerate(map("\n".join, texts)))[::-1])

@@ -22,7 +22,8 @@ def labelled():
     for _ in range(300):
         host = generator.choice(["spam", "news", "wiki", "shop"])
         path = generator.sample(words, generator.choice([2, 3, 4, 4, 5, 6, 16]))
-        urls[f"http://{host}.test/{'/'.join(path)}"] = host == "spam" or {"free", "win"} <= set(path)
+        is_blocked = host == "spam" or {"free", "win"} <= set(path)
+        urls[f"http://{host}.test/{'/'.join(path)}"] = is_blocked
     return urls
 
 
@@ -48,11 +49,11 @@ def test_mined_rules_equal_brute_force(labelled, rules):
         if not any(set(other) < set(items) for other in good)
     }
     assert {("host:spam",), ("path:free", "path:win")} <= expected.keys()
-    assert {tuple(row["items"]): (row.support, row.confidence) for row in rules.collect()} == expected
+    assert {tuple(row[0]): (row.support, row.confidence) for row in rules.collect()} == expected
 
 
 def test_site_rules_come_first_and_mined_rules_judge_the_rest(spark, rules, as_if_large):
-    long_path = "/z" * 5000
+    tail = "/z" * 5000
     cases = [
         ("HTTP://WWW.Example.ORG/es/X?q#f", "www.example.org", "/es/X", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -61,7 +62,7 @@ def test_site_rules_come_first_and_mined_rules_judge_the_rest(spark, rules, as_i
         ("http://spam.org?/", "spam.org", "", None, "block"),
         ("http://com/de/", "com", "/de/", "com/de/", "block"),
         ("http://É.com:80/de/#x://y", "É.com:80", "/de/", None, "allow"),
-        (f"x://unseen.net/WIN-free{long_path}", "unseen.net", f"/WIN-free{long_path}", None, "block"),
+        (f"x://unseen.net/WIN-free{tail}", "unseen.net", f"/WIN-free{tail}", None, "block"),
         ("http://unseen.net/free", "unseen.net", "/free", None, "allow"),
         ("spam.test/free/win", "", "", None, "allow"),
         ("", "", "", None, "allow"),
