@@ -11,6 +11,8 @@ from importlib.resources import files
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a function of a `queries` module, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
