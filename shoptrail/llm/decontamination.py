@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import text_slices
 from shoptrail.llm.documents import KEY, KEY_FIELDS, keyed_texts, text_or_empty, without_documents
+from shoptrail.llm.joins import join_stored
 from shoptrail.llm.words import Words, run_hashes
 from shoptrail.operators.frames import union_all
-from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import scratch_table
 
 BLOCK_BYTES = 16 << 20
@@ -61,7 +61,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     """One row per input row: doc_id, contaminated, n_items, and the fewest edits to any of them."""
     matches = find_benchmark_items(docs, benchmark, **options)
     found = matches.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("distance").alias("distance"))
-    return lookup_join(keyed_texts(docs).drop("text"), found, KEY, "left").select(
+    return join_stored(keyed_texts(docs).drop("text"), scratch_table(found), KEY, "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.zeroifnull("n").alias("n_items"),

@@ -7,7 +7,8 @@ repeat both share a key, and with it every finding. In key order, null ids come
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import lookup_join
+from shoptrail.llm.joins import join_stored
+from shoptrail.sources.scratch import scratch_table
 
 KEY = ("key_id", "key_tag")
 KEY_FIELDS = "key_id long, key_tag long"
@@ -43,4 +44,4 @@ def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     rows = docs.select(*key_columns(), F.struct("*").alias("row"))
-    return lookup_join(rows, keys.select(*KEY).distinct(), KEY, how)
+    return join_stored(rows, scratch_table(keys.select(*KEY)), KEY, how)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import KEY, keyed_texts
-from shoptrail.operators.skew import lookup_join
+from shoptrail.llm.joins import join_stored
 from shoptrail.sources.scratch import scratch_table
 
 PADDING = " \t\v\f\r"
@@ -49,14 +49,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         )
     )
     copied = distinct.where("copies > 1").select("digest", "earliest")
-    copies = lookup_join(occurrences.drop("outsides"), copied, ["digest"], "inner")
+    copies = join_stored(occurrences.drop("outsides"), copied, ["digest"], "inner")
     removed = copies.where("place != earliest").select("place")
     if max_edits:
         removed = removed.union(_edited_copies(scratch_table(_suspects(texts, distinct))))
 
     numbers = F.sort_array(F.collect_set("number")).alias("removed")
-    by_document = removed.select("place.*").groupBy(*KEY).agg(numbers)
-    split = lookup_join(texts, by_document, KEY, "left").selectExpr(
+    by_document = scratch_table(removed.select("place.*").groupBy(*KEY).agg(numbers))
+    split = join_stored(texts, by_document, KEY, "left").selectExpr(
         "doc_id",
         "text = '' AS is_empty",
         r"split(text, '\n') AS lines",
@@ -105,7 +105,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     places = _shared(halves).select("earliest.*")
     wanted = places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
     return (
-        lookup_join(texts, wanted, KEY, "inner")
+        join_stored(texts, scratch_table(wanted), KEY, "inner")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("number", F.explode("numbers"))
         .select(*_placed(F.col("lines")[F.col("number")]))
@@ -130,7 +130,7 @@ def _edited_copies(lines: DataFrame) -> DataFrame:
     variants = stretches.selectExpr("outside AS variant", "place", "start")
     earliest = variants.groupBy("variant").agg(F.min("place").alias("earlier"))
     pairs = (
-        lookup_join(variants, earliest, ["variant"], "inner")
+        join_stored(variants, scratch_table(earliest), ["variant"], "inner")
         .where("place != earlier")
         .join(lines.toDF("earlier", "other"), "earlier")
         .join(lines, "place")
@@ -164,4 +164,4 @@ def _cut(stretches: DataFrame, count: str) -> DataFrame:
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose `outside` another row has too."""
     shared = rows.groupBy("outside").count().where("count > 1").select("outside")
-    return lookup_join(rows, shared, ["outside"], "left_semi")
+    return join_stored(rows, scratch_table(shared), ["outside"], "left_semi")

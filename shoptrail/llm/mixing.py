@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_bytes
 from shoptrail.llm.documents import key_columns, text_or_empty
+from shoptrail.llm.joins import join_stored
 from shoptrail.llm.words import NOT_ALPHANUMERIC, WHITESPACE
 from shoptrail.operators.ordering import number_rows
-from shoptrail.operators.skew import lookup_join, task_count
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.operators.skew import task_count
+from shoptrail.sources.scratch import scratch_table
 
 SourceWeights = Callable[[DataFrame], DataFrame]
 
@@ -67,14 +68,14 @@ def plan_mix(
     keys tie, are drawn together. The same rows and seed give the same mix in any partitioning.
     """
     drawn = _with_draws(docs, quality, seed)
-    draws = checkpoint(drawn.groupBy("group", "draw").agg(F.sum("size").alias("size")))
+    draws = scratch_table(drawn.groupBy("group", "draw").agg(F.sum("size").alias("size")))
     sources = draws.groupBy("group").agg(F.sum("size").alias("source_size"))
-    weighed = weights(checkpoint(sources.withColumn("source", F.col("group.source"))))
-    budgets = checkpoint(_budgets(weighed, total_share, max_epochs))
-    plans = budgets.join(_cutoffs(draws, budgets), "group", "left")
+    weighed = weights(scratch_table(sources.withColumn("source", F.col("group.source"))))
+    budgets = scratch_table(_budgets(weighed, total_share, max_epochs))
+    plans = scratch_table(budgets.join(_cutoffs(draws, budgets), "group", "left"))
     is_drawn = F.coalesce(F.col("draw") <= F.col("cutoff"), F.lit(False))
     repeats = (F.col("epochs") + is_drawn.cast("long")).alias("repeats")
-    planned = lookup_join(drawn, plans, ["group"], "inner")
+    planned = join_stored(drawn, plans, ["group"], "inner")
     return planned.select("document", "size", "source_size", "target", repeats)
 
 

@@ -14,9 +14,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.joins import join_stored
 from shoptrail.operators.frames import literal_rows
-from shoptrail.operators.skew import lookup_join
-from shoptrail.sources.scratch import checkpoint, scratch_table
+from shoptrail.sources.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 RULE_FIELDS = "items array<string>, anchor string, support double, confidence double"
@@ -85,26 +85,26 @@ def mine_block_rules(
     needed = max(math.ceil(min_support * total), min_urls, 1)
     counts = [F.count("*").alias("urls"), F.count_if("blocked").alias("hits")]
     tokens = urls.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    frequent = checkpoint(tokens.agg(*counts).where(F.col("hits") >= needed))
+    frequent = scratch_table(tokens.agg(*counts).where(F.col("hits") >= needed))
     if frequent.isEmpty():
         return literal_rows(labelled.sparkSession, [], RULE_FIELDS)
 
-    baskets = checkpoint(_baskets(urls.where("blocked"), frequent, max_tokens))
+    baskets = scratch_table(_baskets(urls.where("blocked"), frequent, max_tokens))
     model = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets)
     items = model.freqItemsets.where(F.size("items") <= max_tokens).select(
         F.sort_array("items").alias("items"), F.explode("items").alias("token")
     )
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
-    candidates = lookup_join(items, frequent, ["token"], "inner").groupBy("items").agg(rarest)
-    measured = _matches(urls, candidates).groupBy("items", "anchor").agg(*counts)
-    rules = checkpoint(
+    candidates = join_stored(items, frequent, ["token"], "inner").groupBy("items").agg(rarest)
+    measured = _matches(urls, scratch_table(candidates)).groupBy("items", "anchor").agg(*counts)
+    rules = scratch_table(
         measured.where(F.col("hits") >= needed)
         .selectExpr("items", "anchor", f"hits / {total}L AS support", "hits / urls AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )
     containing = _matches(rules.select(F.col("items").alias("tokens")), rules)
     implied = containing.where(F.size("items") < F.size("tokens")).selectExpr("tokens AS items")
-    return rules.join(implied, "items", "left_anti")
+    return scratch_table(rules.join(implied, "items", "left_anti"))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], rules: DataFrame) -> DataFrame:
@@ -118,10 +118,10 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], rules: DataFram
     """
     urls = pages.select("url").dropna().distinct().withColumn("tokens", tokens_of(F.col("url")))
     strongest = F.max(F.struct("confidence", "support", "items")).alias("mined")
-    matched = _matches(urls, rules).groupBy("url").agg(strongest)
+    matched = scratch_table(_matches(urls, rules).groupBy("url").agg(strongest))
     listed = _with_site_rule(pages.select("page_id", "url"), site_rules)
     mined_verdict = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
-    return lookup_join(listed, matched, ["url"], "left").select(
+    return join_stored(listed, matched, ["url"], "left").select(
         "page_id",
         "host",
         "path",
@@ -148,7 +148,7 @@ def _with_site_rule(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFra
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose items are all among its `tokens`, found by the anchor."""
     probes = urls.withColumn("anchor", F.explode("tokens"))
-    candidates = lookup_join(probes, rules, ["anchor"], "inner")
+    candidates = join_stored(probes, rules, ["anchor"], "inner")
     return candidates.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
@@ -160,7 +160,7 @@ def _baskets(urls: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame
     many tokens is lost. Some are counted too often, which the exact count afterwards corrects.
     """
     tokens = urls.select("number", F.explode("tokens").alias("token"))
-    kept = lookup_join(tokens, frequent.select("token"), ["token"], "left_semi")
+    kept = join_stored(tokens, frequent.select("token"), ["token"], "left_semi")
     whole = kept.groupBy("number").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     baskets = whole.withColumns({"part": F.lit(-1), "items": F.array().cast("array<string>")})
     parts = F.greatest(F.ceil(F.size("tokens") / BASKET_PART).cast("int"), F.lit(max_tokens))
