@@ -3,6 +3,7 @@
 Both models learn from the same question asked 30 days earlier, whose answer is known by the cutoff.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,14 +16,14 @@ from shoptrail.functions.events import CART, is_order, is_type, money_sum, order
 from shoptrail.functions.times import event_date
 from shoptrail.sources.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 30
 
 # Old activity fades, so that its totals mean about the same in training and in scoring.
 HALF_LIFE_DAYS = 20
 ACTIVITY = ("active_days", "events", "carts", "orders", "spent")
 
-MIN_TRAINING_USERS = 50
-
 
 def user_days(events: DataFrame) -> DataFrame:
     """Each user's ACTIVITY per date."""
@@ -78,7 +79,8 @@ def _learned_score(
         )
     )
     size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if size < MIN_TRAINING_USERS or lowest == highest:
+    if lowest == highest:
+        logger.warning("no model of %s: it does not vary among %d earlier users", outcome, size)
         return None
     model = learner.fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
@@ -88,7 +90,7 @@ def _learned_score(
 def predict_churn(events: DataFrame, cutoff: date) -> DataFrame:
     """Each known user's chance of having no event in the horizon, by logistic regression.
 
-    With too little history to train on, the chance simply grows with the user's idle days.
+    Only if all earlier users did the same, or there were none, it simply grows with idle days.
     """
     days = checkpoint(user_days(events))
     features = [F.log1p(name) for name in ("idle_days", *ACTIVITY)]
@@ -104,7 +106,7 @@ def predict_spend(events: DataFrame, cutoff: date) -> DataFrame:
     """Each known user's expected spending in the horizon, by weighted linear regression.
 
     The spending of busy users varies more, so they weigh less, and one huge account cannot decide
-    the fit. With too little history to train on, users are expected to keep their pace.
+    the fit. Only if earlier spending does not vary at all, users are expected to keep their pace.
     """
     days = checkpoint(user_days(events))
     learner = LinearRegression(regParam=1.0, weightCol="quietness")

@@ -1,67 +1,94 @@
-"""The chance that a random walk over observed moves reaches a goal before it exits."""
+"""The chance that a random walk over observed moves reaches a goal before it exits.
+
+States are eliminated in blocks. A task works out where walks from its block first leave it, and
+moves into the block are then sent straight there. The cost follows the number of states, however
+long the walks are. Once none remain, the chances are filled in from the last block backwards.
+"""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import literal_rows
-from shoptrail.operators.skew import measure_skew, salted_join
+from shoptrail.operators.ordering import number_rows
 from shoptrail.sources.scratch import checkpoint
 
-MATRIX_STATES = 500
-TOLERANCE = 1e-12
+BLOCK_STATES = 2048
+MOVE_FIELDS = "state string, next_state string, moves double"
 
 
-def goal_chances(moves: DataFrame, goal: str, matrix_states: int = MATRIX_STATES) -> DataFrame:
+def goal_chances(moves: DataFrame, goal: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """(state, chance) for each state of `moves` (state, next_state, moves).
 
     A null next_state is an exit. The goal has no moves of its own, and from every state the goal
-    or an exit must be within reach. A chain of up to `matrix_states` states is one small linear
-    system; a larger one is iterated on the cluster.
+    or an exit must be within reach. A task solves `block_states` states at a time.
     """
-    if moves.select("state").distinct().count() <= matrix_states:
-        return _solved(moves, goal)
-    return _iterated(moves, goal)
-
-
-def _solved(moves: DataFrame, goal: str) -> DataFrame:
-    counts = moves.select("state", "next_state", "moves").collect()
-    states = sorted({state for state, _, _ in counts})
-    # States that cannot reach the goal stay out of the system, so that their chance is exactly 0.
-    hopeful = {goal}
-    while found := {s for s, after, _ in counts if after in hopeful and s not in hopeful}:
-        hopeful |= found
-    index = {state: n for n, state in enumerate(sorted(hopeful - {goal}))}
-    system, to_goal = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for state, after, count in counts:
-        if state in index:
-            system[index[state], index[state]] += count
-            if after == goal:
-                to_goal[index[state]] += count
-            elif after in index:
-                system[index[state], index[after]] -= count
-    chances = dict(zip(index, np.linalg.solve(system, to_goal).clip(0, 1).tolist()))
-    rows = [{"state": state, "chance": chances.get(state, 0.0)} for state in states]
-    return literal_rows(moves.sparkSession, rows, "state: string, chance: double")
-
-
-def _iterated(moves: DataFrame, goal: str) -> DataFrame:
-    """Lengthen the walks one step at a time until the share still under way is negligible."""
-    # Staying in a state changes how long a walk takes, but not where it ends.
-    leaving = moves.where(~F.col("state").eqNullSafe(F.col("next_state")))
-    by_next_state = measure_skew(leaving, ["next_state"])
-    states = leaving.select("state").distinct()
-    walks = states.withColumns({"chance": F.lit(0.0), "under_way": F.lit(1.0)})
-    reached = F.when(F.col("next_state") == goal, 1.0).otherwise(F.zeroifnull("chance"))
-    weight = F.col("moves")
-    while not walks.where(F.col("under_way") > TOLERANCE).isEmpty():
-        ahead = walks.withColumnRenamed("state", "next_state")
-        walks = checkpoint(
-            salted_join(leaving, ahead, by_next_state, "left")
-            .groupBy("state")
-            .agg(
-                (F.sum(weight * reached) / F.sum(weight)).alias("chance"),
-                (F.sum(weight * F.zeroifnull("under_way")) / F.sum(weight)).alias("under_way"),
+    remaining, eliminated = _merged(moves), []
+    while not remaining.isEmpty():
+        blocks = checkpoint(_independent_blocks(remaining, block_states))
+        eliminated.append(checkpoint(_ways_out(remaining.join(blocks, "state"))))
+        onward = eliminated[-1].toDF("next_state", "onward", "share")
+        others = remaining.join(blocks, "state", "left_anti").join(onward, "next_state", "left")
+        remaining = _merged(
+            others.selectExpr(
+                "state",
+                "if(share IS NULL, next_state, onward) AS next_state",
+                "moves * coalesce(share, 1) AS moves",
             )
         )
-    return walks.select("state", "chance")
+    reached = [{"state": goal, "chance": 1.0}]
+    chances = literal_rows(moves.sparkSession, reached, "state: string, chance: double")
+    for ways_out in reversed(eliminated):
+        ahead = ways_out.join(chances.toDF("next_state", "ahead"), "next_state", "left")
+        chance = F.least(F.sum(F.col("moves") * F.zeroifnull("ahead")), F.lit(1.0))
+        chances = checkpoint(chances.union(ahead.groupBy("state").agg(chance)))
+    return chances.where(F.col("state") != goal)
+
+
+def _merged(moves: DataFrame) -> DataFrame:
+    # Staying in a state changes how long a walk takes, but not where it ends.
+    leaving = moves.where(~F.col("state").eqNullSafe(F.col("next_state")))
+    total = F.sum("moves").cast("double").alias("moves")
+    return checkpoint(leaving.groupBy("state", "next_state").agg(total))
+
+
+def _independent_blocks(moves: DataFrame, block_states: int) -> DataFrame:
+    """(state, block) for blocks with no move between them, so that they can go at the same time.
+
+    States with few neighbours come first, since eliminating them adds few moves. A state with a
+    neighbour in an earlier block has to wait.
+    """
+    ends = moves.select(F.posexplode(F.array("state", "next_state")).alias("end", "state"))
+    degrees = ends.groupBy("state").agg(F.count("*").alias("degree"), F.min("end").alias("end"))
+    states = degrees.where("end = 0").withColumn("lot", F.xxhash64("state"))
+    ranked = number_rows(states, ["degree", "lot", "state"], "rank", start=0)
+    blocks = ranked.selectExpr("state", f"rank div {block_states} AS block")
+    waiting = (
+        moves.join(blocks, "state")
+        .join(blocks.toDF("next_state", "next_block"), "next_state")
+        .where("block != next_block")
+        .selectExpr("if(block > next_block, state, next_state) AS state")
+    )
+    return blocks.join(waiting.distinct(), "state", "left_anti")
+
+
+def _ways_out(moves: DataFrame) -> DataFrame:
+    """Replace the moves of each `block` by the chances of first leaving it for each other state."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        sources, states = pd.factorize(block["state"])
+        targets, counts = states.get_indexer(block["next_state"]), block["moves"].to_numpy()
+        inside = targets >= 0
+        system = np.diag(np.bincount(sources, counts))
+        system[sources[inside], targets[inside]] = -counts[inside]
+        # The transposed system needs no pivoting, so a state that is never visited gets exactly 0.
+        visits = np.linalg.inv(system.T)
+        leaving, ways = block[~inside].assign(source=sources[~inside]), []
+        for _, to_one in leaving.groupby("next_state", dropna=False):
+            shares = to_one["moves"].to_numpy() @ visits[to_one["source"]]
+            way = {"state": states, "next_state": to_one["next_state"].iloc[0], "moves": shares}
+            ways.append(pd.DataFrame(way)[shares > 0])
+        return pd.concat(ways)
+
+    return moves.groupBy("block").applyInPandas(solve, MOVE_FIELDS)

@@ -35,7 +35,7 @@ def pagerank(
     by_source = measure_skew(flows, ["_id"])
     scores = _summed(vertices.select(_with_pool("_id", even)))
     for iteration in range(1, iterations + 1):
-        passed = salted_join(flows, scores.hint("shuffle_hash"), by_source)
+        passed = salted_join(flows, scores, by_source)
         scores = _summed(passed.withColumn("share", F.col("share") * F.col("score")))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)

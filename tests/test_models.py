@@ -53,6 +53,16 @@ def test_events_from_the_cutoff_on_do_not_change_predictions(spark, data_dir, pr
     assert predictions(events) == pytest.approx(blind)
 
 
+def test_twenty_users_are_enough_to_learn_from(spark):
+    """Here the users seen most recently are the ones who leave, which no fixed rule would guess."""
+    rows = [event(f"leaves {n}", "login", "2025-01-29") for n in range(10)]
+    for day in ("2025-01-02", "2025-02-01"):
+        rows += [event(f"stays {n}", "login", day) for n in range(10)]
+    rows += [event("recent", "login", "2025-02-28"), event("long ago", "login", "2025-02-01")]
+    chances = {row[0]: row[-1] for row in rows_of(predict_churn(events_frame(spark, rows), CUTOFF))}
+    assert chances["recent"] > 0.9 and chances["long ago"] < 0.1
+
+
 def test_short_history_still_scores_everyone(spark):
     order = {"product_id": "p", "amount": "4"}
     events = events_frame(

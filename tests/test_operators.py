@@ -141,11 +141,21 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert rows_of(connected_components(frame(spark, links, "a int, b int"))) == expected
 
 
-@pytest.mark.parametrize("matrix_states", [100, 0], ids=["solved", "iterated"])
-def test_goal_chances_of_a_chain_with_loops_and_dead_ends(spark, matrix_states):
+@pytest.mark.parametrize("block_states", [100, 1])
+def test_goal_chances_of_a_chain_with_loops_and_dead_ends(spark, block_states):
     moves = [("a", "a", 10**6), ("a", "b", 1), ("a", None, 99), ("b", "a", 1), ("b", "goal", 49)]
     moves += [("b", "dead end", 50), ("dead end", None, 3)]
     counts = frame(spark, moves, "state string, next_state string, moves bigint")
-    chances = dict(rows_of(goal_chances(counts, "goal", matrix_states)))
+    chances = dict(rows_of(goal_chances(counts, "goal", block_states)))
     from_b = 0.49 / (1 - 0.01 * 0.01)
     assert chances == pytest.approx({"a": from_b / 100, "b": from_b, "dead end": 0}, abs=1e-11)
+
+
+@pytest.mark.parametrize(("states", "block_states"), [(2000, 2048), (30, 12)])
+def test_a_slow_walk_along_a_line_is_solved_exactly(spark, states, block_states):
+    """A fair walk from place n of 0 to N ends at N with chance n / N, after millions of steps."""
+    names = [None, *map(str, range(1, states + 1)), "goal"]
+    moves = [(names[n], names[n + step], 7) for n in range(1, states + 1) for step in (-1, 1)]
+    counts = frame(spark, moves, "state string, next_state string, moves bigint")
+    chances = dict(rows_of(goal_chances(counts, "goal", block_states)))
+    assert chances == pytest.approx({name: int(name) / (states + 1) for name in names[1:-1]})
