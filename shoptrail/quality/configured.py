@@ -1,35 +1,66 @@
 """Checks whose rules and limits are rows of a table, so that changing one needs no new code."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptrail.functions.ratios import percent
+from shoptrail.operators.frames import union_all
 from shoptrail.sources.schemas import LONG, RAW_FIELDS, TEXT, columns
+from shoptrail.sources.scratch import checkpoint, scratch_table
 
-MAX_RULES = 1000
+# More rules than this take further passes, which keeps the plan of each small.
+RULES_PER_PASS = 250
 RULE_RESULT = columns(rule_id=LONG, rule_name=TEXT, checked_rows=LONG, failed_rows=LONG)
 
 
 def rule_violations(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     """For each configured rule, the rows it applies to and the rows that fail it.
 
-    The rules become the columns of a single aggregation, so bronze is scanned once and never
-    joined. Both counts are null for a rule with an unknown field or kind of check.
+    The rules become the columns of an aggregation, so bronze is scanned and never joined. Both
+    counts are null for a rule with an unknown field or kind of check.
     """
-    configured = rules.take(MAX_RULES + 1)
-    if len(configured) > MAX_RULES:
-        raise ValueError(f"one check takes up to {MAX_RULES} rules; run the rest in another")
-    results = F.array(*map(_rule_result, configured)).cast(ArrayType(RULE_RESULT))
-    return bronze.agg(results.alias("results")).select(F.inline("results"))
+
+    def counted(some_rules: list[Row]) -> DataFrame:
+        results = F.array(*map(_rule_result, some_rules)).cast(ArrayType(RULE_RESULT))
+        return checkpoint(bronze.agg(results.alias("results"))).select(F.inline("results"))
+
+    return union_all(map(counted, _in_passes(rules)))
+
+
+def with_failed_rules(bronze: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `failed_rules`: the ids of the rules that a row fails, ascending, or null if none."""
+    rows = bronze.withColumn("failed_rules", F.lit(None).cast("string"))
+    for number, some_rules in enumerate(_in_passes(rules)):
+        ids = [
+            F.when(_applies(rule) & fails, str(rule.rule_id))
+            for rule in some_rules
+            if (fails := _fails(rule)) is not None
+        ]
+        listed = F.nullif(F.concat_ws(",", "failed_rules", *ids), F.lit(""))
+        rows = (scratch_table(rows) if number else rows).withColumn("failed_rules", listed)
+    return rows
+
+
+def _in_passes(rules: DataFrame) -> Iterator[list[Row]]:
+    """All rules by ascending id, in lists of bounded length. There is at least one list."""
+    remaining = rules.orderBy("rule_id").toLocalIterator()
+    yield list(islice(remaining, RULES_PER_PASS))
+    while some_rules := list(islice(remaining, RULES_PER_PASS)):
+        yield some_rules
+
+
+def _applies(rule: Row) -> Column:
+    return F.lit(True) if rule.event_types is None else _among("event_type", rule.event_types)
 
 
 def _rule_result(rule: Row) -> Column:
     checked = failed = F.lit(None)
     if (fails := _fails(rule)) is not None:
-        applies = F.lit(rule.event_types is None) | _among("event_type", rule.event_types)
+        applies = _applies(rule)
         checked, failed = F.count_if(applies), F.count_if(applies & fails)
     return F.struct(
         F.lit(rule.rule_id).alias("rule_id"),
