@@ -9,9 +9,14 @@ TIME_PATTERN = (
 )
 AMOUNT_PATTERN = r"^ *+[+-]?\d++(?:\.\d++)? *+\z"
 
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
+
 
 def parse_time(column: str) -> Column:
-    """The instant that ISO text names. No zone means UTC, whatever the session's time zone."""
+    """The instant that ISO text names. No zone means UTC, whatever the session's time zone.
+
+    A time that its offset pushes beyond the ends of the calendar has no date, and is unreadable.
+    """
     text = f"trim(`{column}`)"
     with_zone = f"""
         CASE WHEN length({text}) = length('yyyy-MM-dd') THEN {text} || 'T00:00:00Z'
@@ -21,7 +26,11 @@ def parse_time(column: str) -> Column:
     # Spark takes several times longer over text with a zone. A UTC session needs none, and there
     # the optimizer drops the other branch.
     spelled = F.expr(f"if(current_timezone() IN ('UTC', 'Etc/UTC'), `{column}`, {with_zone})")
-    return F.when(F.col(column).rlike(TIME_PATTERN), spelled.try_cast("timestamp"))
+    raw, instant = F.col(column), spelled.try_cast("timestamp")
+    ends = (f"TIMESTAMP'{FIRST_DAY}T00:00:00Z'", f"TIMESTAMP'{LAST_DAY}T23:59:59.999999Z'")
+    is_near_end = raw.contains(FIRST_DAY) | raw.contains(LAST_DAY)
+    has_date = ~is_near_end | instant.between(*map(F.expr, ends))
+    return F.when(raw.rlike(TIME_PATTERN) & has_date, instant)
 
 
 def parse_amount(column: str) -> Column:

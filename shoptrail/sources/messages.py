@@ -18,15 +18,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     `complete` is false if the payload is anything but one whole JSON object.
     """
     # from_json stops at the end of the first value. Inside a list, trailing text is an error too.
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # The list ends with the payload's own hash, so a payload cannot close it early.
+    seal = F.sha2("payload", 256)
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"UserID":"'), seal, F.lit('"}]'))
     values = F.from_json(listed, ArrayType(PAYLOAD), STRICT_JSON)
     decoded = messages.dropDuplicates(["message_id"]).withColumn("values", evaluated_once(values))
-    event, after_it = F.get("values", 0), F.get("values", 1)
+    event, is_sealed = F.get("values", 0), F.get("values", 1)["UserID"].eqNullSafe(seal)
     return decoded.select(
         "message_id",
         *[event[key].alias(field) for field, key in SOURCE_NAMES.items()],
         F.col("received_at").alias("ingestion_timestamp"),
         utc_date("received_at").alias("ingestion_date"),
         "payload",
-        (event.isNotNull() & after_it.isNull() & (F.array_size("values") == 2)).alias("complete"),
+        (event.isNotNull() & is_sealed).alias("complete"),
     )

@@ -147,6 +147,7 @@ def _messages(rows: Sequence[dict]) -> list[tuple]:
     whole = '{"UserID": "ann", "EventType": "login"}'
     payloads += [None, "", "{}", "null", "ping", f"[{whole}]", whole[:-1], f"{whole} x", whole * 2]
     payloads += [f" {whole} ", whole, whole, whole.lower(), whole.replace('"', "'"), f"{whole}]"]
+    payloads += [f"{whole},null] junk", f"{whole},{whole}] junk"]
     messages = [(n, START + timedelta(hours=2 * n), text) for n, text in enumerate(payloads)]
     return messages + messages[::4] + messages[:1] * 40
 

@@ -20,6 +20,9 @@ TIMES = {
     "2025-01-31 10:22:05.123456Z": datetime(2025, 1, 31, 10, 22, 5, 123456),
     "2025-01-01T03:00:00+05:30": datetime(2024, 12, 31, 21, 30),
     "2024-02-29T23:00:00-05:00 ": datetime(2024, 3, 1, 4),
+    "9999-12-31T12:00:00-05:00": datetime(9999, 12, 31, 17),
+    "9999-12-31T23:59:59-05:00": None,
+    "0001-01-01T00:00:00+01:00": None,
     "2025-02-29": None,
     "2025-01-31 24:00:00": None,
     "2025-01-31 10:22:05.1234567": None,
