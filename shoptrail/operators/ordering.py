@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import null_safe_join
-from shoptrail.operators.skew import Skew, task_count
+from shoptrail.operators.skew import Skew, measure_skew, task_count
 from shoptrail.sources.scratch import scratch_table
 
 SLICE = "_slice"
@@ -26,7 +26,7 @@ def _sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) ->
     """Range-partition rows and name their slice. By default Spark picks the number by size.
 
     The input partition breaks ties, so a run of identical rows can be cut as well. The cuts are
-    sampled anew by every job, so callers store the result before they read it twice.
+    sampled anew by every job, so callers pin or store the result before they read it twice.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     by = [*order, "_origin"]
@@ -34,15 +34,24 @@ def _sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) ->
     return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
+def _pinned(shuffled: DataFrame) -> DataFrame:
+    """The same rows over their own RDD, so that all jobs read one shuffle and none writes a copy.
+
+    The RDD keeps its cuts, also when it has to make lost shuffle files again.
+    """
+    spark, frame = shuffled.sparkSession, shuffled._jdf
+    rows, schema = frame.queryExecution().toRdd(), frame.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the column `name`, which counts all rows from `start` in ascending order, nulls first."""
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
-    in_order = _sliced(rows, order).sortWithinPartitions(*order)
-    stored = scratch_table(in_order.withColumn(name, position))
-    sizes = dict(stored.groupBy(SLICE).count().collect())
+    ranged = _pinned(_sliced(rows, order))
+    sizes = dict(ranged.groupBy(SLICE).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[F.col(SLICE)]
-    return stored.withColumn(name, first + F.col(name)).drop(SLICE)
+    return ranged.sortWithinPartitions(*order).withColumn(name, first + position).drop(SLICE)
 
 
 def number_few(rows: DataFrame, few: DataFrame, limit: int, name: str) -> DataFrame:
@@ -189,6 +198,11 @@ def scan(rows: DataFrame, skew: Skew, order: Sequence[str], **measures: Measure)
     return ordinary.unionByName(hot)
 
 
+def number_copies(rows: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `copy_no`, which counts the rows with equal `values` from 0 in ascending `order`."""
+    return scan(rows, measure_skew(rows, values), order, copy_no=Before(F.sum, F.lit(1)))
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

@@ -149,23 +149,55 @@ def session_differences(facts: DataFrame, sessions: DataFrame) -> DataFrame:
     return compared.select(*SESSION, problem.alias("problem"), *figures).dropna(subset="problem")
 
 
-def verify_star(tables: Mapping[str, DataFrame]) -> None:
-    """Raise StarIntegrityError unless fact ids run from 1 to n and every foreign key resolves."""
-    facts = tables["events"]
-    dimensions = {name: rows for name, rows in tables.items() if name != "events"}
-    rows = F.sum("rows")
-    sound = (
-        (F.min("first_id") == 1)
-        & (F.max("last_id") == rows)
-        & (F.sum(F.bit_count("present")) == rows)
+def _key_hash(name: str) -> str:
+    """SQL for a hash of a dimension's key. Hashing skips nulls, so their places are hashed too."""
+    parts = ", ".join(f"`{column}` IS NULL, `{column}`" for column in DIMENSION_KEYS[name])
+    is_absent = f"{OPTIONAL_KEYS[name]} IS NULL" if name in OPTIONAL_KEYS else "false"
+    return f"if({is_absent}, NULL, xxhash64({parts}))"
+
+
+def verify_star(tables: Mapping[str, DataFrame], gapless: bool = True) -> dict[str, int]:
+    """Raise StarIntegrityError unless fact ids run from 1 to n and every foreign key resolves.
+
+    Without `gapless`, ids need only be distinct. Returns the size of each table, with repeated_ids,
+    missing_ids and orphan_facts. Every table is scanned once, into one narrow shuffle: keys travel
+    as 64-bit hashes, and ids as one bit each in blocks of 64.
+    """
+    names = ["events", *(name for name in tables if name != "events")]
+    entries = ["0, shiftright(event_id, 6), shiftleft(1L, int(event_id & 63)), 1L"]
+    entries += [f"{n}, {_key_hash(name)}, 0L, 0L" for n, name in enumerate(names) if n]
+    used = tables["events"].selectExpr(
+        f"stack({len(names)}, {', '.join(entries)}) AS (n, key, ids, rows)"
     )
-    ids = _id_blocks(facts, F.count("*").alias("rows")).agg(sound.alias("sound"))
-    broken_ids = ids.where(~F.col("sound")).select(F.lit("fact ids do not run from 1 to n"))
-    broken_keys = (
-        missing_keys(facts, dimensions)
-        .groupBy("dimension")
-        .count()
-        .select(F.format_string("%s lacks %d keys", "dimension", "count"))
+    stored = [
+        tables[name].selectExpr(f"{n} AS n", f"{_key_hash(name)} AS key", "0L AS ids", "1L AS rows")
+        for n, name in enumerate(names)
+        if n
+    ]
+    id_at = "if(ids = 0, NULL, key * 64 + {})".format
+    totals = (
+        union_all([used, *stored])
+        .groupBy("n", "key")
+        .agg(F.bit_or("ids").alias("ids"), F.sum("rows").alias("rows"))
+        .groupBy("n")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr("count_if(rows = 0 AND key IS NOT NULL) AS lacking"),
+            F.expr("zeroifnull(sum(bit_count(ids))) AS ids"),
+            F.expr(f"min({id_at('instr(reverse(bin(ids)), 1) - 1')}) AS first"),
+            F.expr(f"max({id_at('length(bin(ids)) - 1')}) AS last"),
+        )
     )
-    if problems := sorted(problem for (problem,) in broken_ids.union(broken_keys).collect()):
-        raise StarIntegrityError("; ".join(problems))
+    found = {names[row.n]: row for row in totals.collect()}
+    rows, _, ids, first, last = found["events"][1:] if "events" in found else (0, 0, 0, 1, 0)
+    problems = [f"{name} lacks {row.lacking} keys" for name, row in found.items() if row.lacking]
+    if ids != rows or (gapless and (first, last) != (1, rows)):
+        problems.append("fact ids do not run from 1 to n")
+    if problems:
+        raise StarIntegrityError("; ".join(sorted(problems)))
+    return {
+        **{name: found[name].rows if name in found else 0 for name in tables},
+        "repeated_ids": rows - ids,
+        "missing_ids": last - first + 1 - ids,
+        "orphan_facts": sum(row.lacking for row in found.values()),
+    }
