@@ -43,7 +43,7 @@ def buyer_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def _exact_quintiles(buyers: DataFrame) -> dict[str, list]:
+def exact_quintiles(buyers: DataFrame) -> dict[str, list]:
     """For each score, the four values of its signed measure that cut the buyers into fifths."""
     measures = [F.expr(measure).alias(score) for score, measure in SCORED_MEASURES.items()]
     quintiles = [
@@ -55,12 +55,15 @@ def _exact_quintiles(buyers: DataFrame) -> dict[str, list]:
 
 
 def with_scores(buyers: DataFrame, cuts: Mapping[str, Sequence]) -> DataFrame:
-    """Add the three scores, each 1 plus the cuts that its measure exceeds, and rfm_segment."""
+    """Add the three scores, each 1 plus the cuts that its measure exceeds, and rfm_segment.
+
+    A score without cuts is null.
+    """
     scores = {
-        score: sum(((F.expr(measure) > cut).cast("int") for cut in cuts.get(score, ())), F.lit(1))
+        score: sum(((F.expr(measure) > cut).cast("int") for cut in cuts.get(score) or [None]), 1)
         for score, measure in SCORED_MEASURES.items()
     }
-    return buyers.withColumns(scores).withColumn("rfm_segment", F.concat_ws("", *scores))
+    return buyers.withColumns(scores).withColumn("rfm_segment", F.concat(*scores))
 
 
 def rfm_segments(events: DataFrame) -> DataFrame:
@@ -70,13 +73,13 @@ def rfm_segments(events: DataFrame) -> DataFrame:
     each exact quintile, so twelve values score every buyer, and nobody has to be ranked.
     """
     buyers = buyer_measures(events)
-    return with_scores(buyers, _exact_quintiles(buyers)).drop("idle_days")
+    return with_scores(buyers, exact_quintiles(buyers)).drop("idle_days")
 
 
 def at_risk_users(events: DataFrame) -> DataFrame:
     """Buyers in the top two fifths by spending and the bottom two fifths by recency."""
     buyers = buyer_measures(events)
-    at_risk = with_scores(buyers, _exact_quintiles(buyers)).where("m_score >= 4 AND r_score <= 2")
+    at_risk = with_scores(buyers, exact_quintiles(buyers)).where("m_score >= 4 AND r_score <= 2")
     return at_risk.select("user_id", "recency_days", "idle_days", "monetary")
 
 

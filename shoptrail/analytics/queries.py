@@ -3,7 +3,10 @@
 Those that keep a table store it in a new folder under spark.checkpoint.dir and read it back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import (
     customers,
@@ -16,11 +19,20 @@ from shoptrail.analytics import (
     traffic,
     visits,
 )
+from shoptrail.analytics.migration import RfmBaseline
+from shoptrail.functions.times import HOUR
 from shoptrail.plans import gold
 from shoptrail.plans.silver import read_events
-from shoptrail.sources.scratch import scratch_folder
+from shoptrail.sources.scratch import checkpoint, scratch_folder
 from shoptrail.sources.table import publish
 
+# Where no earlier run is given, the loads before this date stand for one.
+EARLIER_RUN = date(2025, 3, 1)
+
+
+def _earlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_events(spark, data_dir).where(F.col("ingestion_date") < EARLIER_RUN)
+
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products, with their cart additions and purchases."""
@@ -42,10 +54,11 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_users(read_events(spark, data_dir))
 
 
-def active_users_per_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users_per_timestamp(spark: SparkSession, data_dir: str, limit: int = 14) -> DataFrame:
     """The activity report in its earlier form, for the latest fourteen timestamps."""
-    events = read_events(spark, data_dir)
-    return reports.active_users_per_timestamp(events, gold.time(events))
+    recent = reports.latest_slots(read_events(spark, data_dir), limit, HOUR)
+    events = checkpoint(recent.select("user_id", "timestamp"))
+    return reports.active_users_per_timestamp(events, gold.time(events), limit)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,10 +204,25 @@ def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(cut_points, scratch_folder(spark, "cut-points"))
 
 
-def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's scores against the stored cut points."""
-    cut_points = approx_rfm_cut_points(spark, data_dir)
-    return sketches.rfm_from_cut_points(read_events(spark, data_dir), cut_points)
+def approx_rfm_segments(
+    spark: SparkSession, data_dir: str, cut_points_path: str | None = None
+) -> DataFrame:
+    """Every buyer's scores against the estimated cut points that an earlier run stored."""
+    if cut_points_path is None:
+        cut_points_path = scratch_folder(spark, "cut-points")
+        publish(sketches.rfm_cut_points(_earlier_events(spark, data_dir)), cut_points_path)
+    stored = spark.read.parquet(cut_points_path)
+    return sketches.rfm_from_cut_points(read_events(spark, data_dir), stored)
+
+
+def rfm_migration(
+    spark: SparkSession, data_dir: str, baseline_path: str | None = None
+) -> DataFrame:
+    """Every buyer's segment in an earlier run and now, both by that run's exact cut points."""
+    baseline = RfmBaseline(spark, baseline_path or scratch_folder(spark, "rfm-baseline"))
+    if baseline_path is None:
+        baseline.store(_earlier_events(spark, data_dir))
+    return baseline.migration(read_events(spark, data_dir))
 
 
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.funnels import users_by_stage
 from shoptrail.functions.events import CART, MONEY_TOTAL, PURCHASE, VIEW, is_order, is_type, timed
 from shoptrail.functions.ratios import rounded_percent, rounded_ratio
-from shoptrail.functions.times import day_type, utc_date
+from shoptrail.functions.times import DAY, day_type, time_slot, utc_date
 from shoptrail.operators.ordering import number_few
 from shoptrail.sources.schemas import FACT_ORDER
+from shoptrail.sources.scratch import checkpoint
 
 # Activity segments, each with the most events that a user in it may have.
 SEGMENTS = {
@@ -69,16 +70,32 @@ def _activity_columns(day_of_week: Column) -> list[Column | str]:
     return ["date", *calendar, "unique_users", "total_events", "avg_events_per_user"]
 
 
+def latest_slots(events: DataFrame, count: int, width: int) -> DataFrame:
+    """The events of the last `count` time slots that have any, each `width` microseconds long.
+
+    A small aggregate over the times finds the bound, which then prunes files before any shuffle.
+    """
+    slots = timed(events).select(time_slot("timestamp", width).alias("slot")).distinct()
+    first = min((slot for (slot,) in slots.orderBy(F.desc("slot")).take(count)), default=0)
+    return _since(events, first * width)
+
+
+def _since(events: DataFrame, micros: int) -> DataFrame:
+    return timed(events).where(F.col("timestamp") >= F.timestamp_micros(F.lit(micros)))
+
+
 def daily_active_users(events: DataFrame, limit: int = 14) -> DataFrame:
     """Users and events on each of the latest dates that have events."""
-    days = _activity(timed(events), utc_date("timestamp").alias("date"))
+    days = _activity(latest_slots(events, limit, DAY), utc_date("timestamp").alias("date"))
     return days.select(*_activity_columns(F.dayofweek("date"))).orderBy(F.desc("date")).limit(limit)
 
 
 def active_users_per_timestamp(events: DataFrame, time: DataFrame, limit: int = 14) -> DataFrame:
     """The earlier form of `daily_active_users`: by row of the time dimension, not by day."""
     latest = time.select("timestamp", "day_of_week").orderBy(F.desc("timestamp")).limit(limit)
-    matched = timed(events).join(F.broadcast(latest), "timestamp")
+    latest = checkpoint(latest)
+    first = latest.agg(F.min(F.unix_micros("timestamp"))).first()[0] or 0
+    matched = _since(events, first).join(F.broadcast(latest), "timestamp")
     times = _activity(matched, F.col("timestamp").alias("date"), "day_of_week")
     report = times.select(*_activity_columns(F.col("day_of_week")))
     return report.orderBy(F.desc("date")).limit(limit)

@@ -1,6 +1,7 @@
 """Estimates from summaries whose size does not grow with the data."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +70,15 @@ def rfm_cut_points(events: DataFrame) -> DataFrame:
 
 
 def rfm_from_cut_points(events: DataFrame, cut_points: DataFrame) -> DataFrame:
-    """Score buyers against stored `rfm_cut_points`, so that a score keeps its meaning over time."""
-    stored = cut_points.take(len(CUT_MEASURES) * len(PERCENTILES))
+    """Score buyers against stored `rfm_cut_points`, so that a score keeps its meaning over time.
+
+    The table needs one row per measure and percentile. If it is empty, the scores are null.
+    """
+    expected = set(product(CUT_MEASURES, PERCENTILES))
+    size = cut_points.count()
+    stored = cut_points.dropna().collect() if size == len(expected) else []
+    if size and {(row.measure, row.percentile) for row in stored} != expected:
+        raise ValueError("cut points need exactly one row for each measure and percentile")
     cuts = {
         "r_score": [-row.cut_point for row in stored if row.measure == "recency"],
         "f_score": [row.cut_point for row in stored if row.measure == "frequency"],

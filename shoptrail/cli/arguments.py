@@ -53,6 +53,7 @@ def _add_building(add: AddCommand, now: datetime) -> None:
     add("import-bronze", commands.import_bronze, "source", "bronze", "batch-id")
     silver = add("silver", commands.rebuild_silver, "silver")
     silver.add_argument("--bronze", nargs="+", required=True)
+    add("gate", commands.gate_silver, "bronze", "silver", "quarantine", "rules", "thresholds")
     add("gold", commands.rebuild_gold, "silver", "gold")
     add("reports", commands.reports, "gold", "reports")
     export = add("export", commands.export, "gold", "release")
@@ -67,6 +68,7 @@ def _add_updating(add: AddCommand, today: date) -> None:
         add("restate-totals", commands.restate_totals, "silver", "totals"),
     ):
         command.add_argument("--date", type=date.fromisoformat, required=True)
+    add("retract", commands.retract, "loads", "silver", "gold")
     stream = add("stream", commands.stream, "source", "folder")
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'")
@@ -78,6 +80,11 @@ def _add_asking(add: AddCommand, today: date) -> None:
     _with_output(add("sql", commands.sql, "gold")).add_argument("statement")
     analyse = _with_output(add("analyse", commands.analyse, "gold"))
     analyse.add_argument("name", choices=commands.ANALYSES)
+    add("rfm-baseline", commands.store_rfm_baseline, "gold", "baseline")
+    _with_output(add("rfm-migration", commands.rfm_migration, "gold", "baseline"))
+    _with_output(add("score-rfm", commands.score_rfm, "gold", "cut-points"))
+    _with_output(add("estimate-users", commands.estimate_users, "summaries"))
+    _with_output(add("trace", commands.trace, "silver", "gold"))
     predict = _with_output(add("predict", commands.predict, "gold"))
     predict.add_argument("name", choices=commands.PREDICTIONS)
     predict.add_argument("--cutoff", type=date.fromisoformat, default=today)

@@ -15,6 +15,7 @@ from shoptrail.analytics import (
     traffic,
     visits,
 )
+from shoptrail.analytics.migration import RfmBaseline
 from shoptrail.catalog import all_queries
 from shoptrail.models.clustering import cluster_users
 from shoptrail.models.forecasts import predict_churn, predict_spend
@@ -22,10 +23,13 @@ from shoptrail.models.recommendations import recommend
 from shoptrail.plans import bronze, gold, incremental, silver
 from shoptrail.plans.audit import audit_layers
 from shoptrail.plans.costs import cost_report
+from shoptrail.plans.gate import QualityGate
 from shoptrail.plans.lake import Lake
 from shoptrail.plans.reporting import deliver_reports
 from shoptrail.plans.restatement import DailyTotals
+from shoptrail.plans.retraction import retract_loads
 from shoptrail.plans.warehouse import export_release
+from shoptrail.quality.lineage import fact_origins
 from shoptrail.quality.loads import malformed_lines
 from shoptrail.quality.validation import rejected_rows
 from shoptrail.sources.inputs import read_as, stream_as
@@ -97,6 +101,10 @@ def _events_of_date(spark: SparkSession, args: Namespace) -> DataFrame:
     return silver.typed_events(stored.read_dates([args.date]))
 
 
+def _facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    return gold.Star(spark, args.gold).tables["events"].read()
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Take new CSV files through every layer. Repeat a run id to resume that run."""
     log = Lake(spark, args.lake).run(args.landing, args.run_id, args.run_time, args.lookback_days)
@@ -150,6 +158,14 @@ def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     silver.rebuild_silver(spark, args.bronze, args.silver)
 
 
+def gate_silver(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver by configured rules and thresholds, and quarantine the rest."""
+    gate = QualityGate(spark, args.silver, args.quarantine)
+    rules = read_as(spark, args.rules, "validation_rules")
+    gate.run(args.bronze, rules, read_as(spark, args.thresholds, "quality_thresholds"))
+    _show(gate.read().groupBy("status").count())
+
+
 def update_silver(spark: SparkSession, args: Namespace) -> None:
     """Append the finished bronze dates that silver lacks."""
     silver.update_silver(spark, args.bronze, args.silver, args.before)
@@ -162,16 +178,28 @@ def extract_silver(spark: SparkSession, args: Namespace) -> None:
 
 def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and verify the star schema from silver."""
-    _show(gold.rebuild_gold(spark, args.silver, args.gold).sizes())
+    gold.rebuild_gold(spark, args.silver, args.gold)
+    _show(gold.Star(spark, args.gold).sizes())
 
 
 def update_gold(spark: SparkSession, args: Namespace) -> None:
-    """Merge into gold one ingestion date of silver that came after gold's last rebuild."""
+    """Merge one ingestion date of silver into gold, unless gold already covers it."""
     star = gold.Star(spark, args.gold)
     incremental.update_star(star, _events_of_date(spark, args), args.date.isoformat())
     _show(star.sizes())
 
 
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw from silver and gold the loads that a Parquet table lists."""
+    _show(retract_loads(spark.read.parquet(args.loads), args.silver, args.gold))
+
+
+def trace(spark: SparkSession, args: Namespace) -> None:
+    """Find the load and the raw text behind each stored fact."""
+    stored = bronze.event_layer(spark, args.silver).read()
+    _show(fact_origins(_facts(spark, args), stored), args.output)
+
+
 def restate_totals(spark: SparkSession, args: Namespace) -> None:
     """Add one ingestion date of silver to the daily totals, and show the days that change."""
     totals = DailyTotals(spark, args.totals)
@@ -191,14 +219,33 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run one of the deeper analyses on the stored facts."""
-    facts = gold.Star(spark, args.gold).tables["events"].read()
-    _show(ANALYSES[args.name](facts), args.output)
+    _show(ANALYSES[args.name](_facts(spark, args)), args.output)
+
+
+def store_rfm_baseline(spark: SparkSession, args: Namespace) -> None:
+    """Store today's exact RFM cut points and segments, for later runs to compare with."""
+    RfmBaseline(spark, args.baseline).store(_facts(spark, args))
+
+
+def rfm_migration(spark: SparkSession, args: Namespace) -> None:
+    """Show each buyer's RFM segment in a stored baseline and now."""
+    _show(RfmBaseline(spark, args.baseline).migration(_facts(spark, args)), args.output)
+
+
+def score_rfm(spark: SparkSession, args: Namespace) -> None:
+    """Score buyers against the output of an earlier 'analyse rfm-cut-points'."""
+    stored = spark.read.parquet(args.cut_points)
+    _show(sketches.rfm_from_cut_points(_facts(spark, args), stored), args.output)
+
+
+def estimate_users(spark: SparkSession, args: Namespace) -> None:
+    """Estimate users per period from the output of 'analyse daily-summaries' alone."""
+    _show(sketches.active_users_by_period(spark.read.parquet(args.summaries)), args.output)
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the stored facts before a cutoff date, and score every user."""
-    facts = gold.Star(spark, args.gold).tables["events"].read()
-    _show(PREDICTIONS[args.name](facts, args.cutoff), args.output)
+    _show(PREDICTIONS[args.name](_facts(spark, args), args.cutoff), args.output)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:

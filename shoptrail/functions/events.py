@@ -15,8 +15,8 @@ SESSION = ("session_id", "user_id")
 
 MONEY_TOTAL = "decimal(28,2)"
 
-# The ends of the calendar. An offset can push a time beyond them, where it has no date.
-FIRST_TIME, LAST_TIME = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"
+# The metadata of a `timestamp` column that is parsed from text on the way, not stored.
+PARSED = {"parsed": True}
 
 
 def is_type(*event_types: str) -> Column:
@@ -58,9 +58,10 @@ def evaluated_once(value: Column) -> Column:
 
 
 def timed(events: DataFrame) -> DataFrame:
-    """The events that have a readable time."""
-    parsed = events.withColumn("timestamp", evaluated_once(F.col("timestamp")))
-    return parsed.where(f"`timestamp` BETWEEN TIMESTAMP'{FIRST_TIME}' AND TIMESTAMP'{LAST_TIME}'")
+    """The events that have a readable time. Filters on a stored time still reach its files."""
+    if events.schema["timestamp"].metadata == PARSED:
+        events = events.withColumn("timestamp", evaluated_once(F.col("timestamp")))
+    return events.where(F.col("timestamp").isNotNull())
 
 
 def in_sessions(events: DataFrame) -> DataFrame:

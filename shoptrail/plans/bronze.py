@@ -4,7 +4,7 @@ import logging
 from datetime import date, datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import lookup_join
@@ -60,8 +60,8 @@ def ingest_files(
         is_new = F.col("loaded").isNull()
     seen = Observation()
     rows = rows.observe(seen, F.count("*").alias("read"), F.count_if(is_new).alias("written"))
-    stamps = {"ingestion_timestamp": F.lit(run_time), "ingestion_date": F.lit(run_time.date())}
-    bronze.append(rows.where(is_new).withColumns(stamps).select(*BRONZE.names))
+    stamped = rows.where(is_new).withColumn("ingestion_timestamp", F.lit(run_time))
+    bronze.append_date(stamped, run_time.date())
     counts = RowCounts(**seen.get)
     logger.info("bronze: read %d rows and added %d", *counts)
     return counts
@@ -86,6 +86,12 @@ def import_rows(rows: DataFrame, bronze_path: str, batch_id: str = "import") ->
     return bronze
 
 
+def loads_of(bronze: DataFrame) -> DataFrame:
+    """Each load, and whether it is `superseded` by a later one of its file on the same day."""
+    last = F.max("ingestion_timestamp").over(Window.partitionBy("source_file", "ingestion_date"))
+    return bronze.select(*LOAD).distinct().withColumn("superseded", F.col(LOAD[-1]) < last)
+
+
 def keep_latest_loads(spark: SparkSession, bronze_path: str) -> list[date]:
     """Where a file was loaded more than once on one day, keep only its last load.
 

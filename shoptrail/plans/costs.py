@@ -16,9 +16,10 @@ from shoptrail.sources.table import SMALL_FILE_BYTES, Table
 def cost_report(lake: Lake, run_id: str) -> DataFrame:
     """Rows, files, bytes and build time per layer, table and ingestion date (null in gold).
 
-    Only file listings and Parquet footers are read. The time that each layer's stage took in the
-    given run is shared out by rows. replaced_bytes, on a row without a date, is the size of the
-    earlier versions that a table still keeps. `advice` names the saving that applies, if any.
+    Only file listings and Parquet footers are read. estimated_seconds is not measured per date: it
+    is the time of the layer's stage in the given run, shared out by rows. replaced_bytes, on a row
+    without a date, is the size of the earlier versions that a table still keeps. `advice` names the
+    saving that applies, if any.
     """
     spark = lake.spark
     tables = [
@@ -42,7 +43,7 @@ def cost_report(lake: Lake, run_id: str) -> DataFrame:
     return sizes.join(layers, "layer").select(
         *sizes.columns,
         ratio("stored_bytes", "row_count").alias("bytes_per_row"),
-        (F.col("seconds") * ratio("row_count", "layer_rows")).alias("processing_seconds"),
+        (F.col("seconds") * ratio("row_count", "layer_rows")).alias("estimated_seconds"),
         _advice().alias("advice"),
     )
 

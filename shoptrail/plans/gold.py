@@ -1,8 +1,10 @@
 """The gold layer: a star schema of five dimensions around the numbered fact table `events`."""
 
 import logging
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION
@@ -11,9 +13,8 @@ from shoptrail.operators.frames import side_by_side, union_all
 from shoptrail.operators.ordering import number_rows
 from shoptrail.plans.bronze import event_layer
 from shoptrail.plans.silver import typed_events
-from shoptrail.quality.star import verify_star
+from shoptrail.quality.star import DIMENSION_KEYS, verify_star
 from shoptrail.sources.schemas import FACT_ORDER, GOLD
-from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -28,12 +29,13 @@ def users(events: DataFrame) -> DataFrame:
     )
 
 
-def sessions(events: DataFrame) -> DataFrame:
+def sessions(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Each session's start, end and size. A user's events without a session id form one row."""
     return events.groupBy(*SESSION).agg(
         F.min("timestamp").alias("session_start_time"),
         F.max("timestamp").alias("session_end_time"),
         F.count("*").alias("session_event_count"),
+        *more_aggregates,
     )
 
 
@@ -86,14 +88,23 @@ class Star:
         self.spark = spark
         self.tables = {name: Table(spark, f"{path}/{name}", GOLD[name]) for name in GOLD}
 
-    def write(self, events: DataFrame) -> None:
-        """Replace all six tables. Dimensions come from the stored facts, which are typed."""
-        with scratch_scope():
-            self.tables["events"].replace(facts(events))
+    def write(self, events: DataFrame, batch_ids: Iterable[str] = ()) -> None:
+        """Replace all six tables. Dimensions come from the stored facts, which are typed.
+
+        `batch_ids` names the batches that `events` include, so that no update adds them again.
+        """
+        note = {"build": uuid.uuid4().hex, "batch_ids": list(batch_ids)}
+        self.tables["events"].replace(facts(events), **note)
         stored = self.tables["events"].read()
-        side_by_side(
-            self.spark, lambda name: self.tables[name].replace(DIMENSIONS[name](stored)), DIMENSIONS
-        )
+        built = {name: build(stored) for name, build in DIMENSIONS.items()}
+        side_by_side(self.spark, lambda name: self.write_dimension(name, built[name]), built)
+
+    def write_dimension(self, name: str, rows: DataFrame) -> None:
+        """Replace a dimension. Each file is sorted by key, so that lookups skip row groups."""
+        self.tables[name].replace(rows.sortWithinPartitions(*DIMENSION_KEYS[name]))
+
+    def was_built_with(self, batch_id: str) -> bool:
+        return batch_id in self.tables["events"].note().get("batch_ids", ())
 
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.tables.items()}
@@ -113,17 +124,18 @@ class Star:
         )
 
 
-def build_star(events: DataFrame, gold_path: str) -> Star:
-    """Write the star of these events, then verify its fact ids and foreign keys."""
+def build_star(events: DataFrame, gold_path: str, batch_ids: Iterable[str] = ()) -> dict[str, int]:
+    """Write the star of these events, and return what `verify_star` measures on the tables."""
     star = Star(events.sparkSession, gold_path)
-    star.write(events)
-    verify_star(star.read())
+    star.write(events, batch_ids)
+    measures = verify_star(star.read())
     logger.info("gold: wrote and verified %s", gold_path)
-    return star
+    return measures
 
 
-def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str) -> Star:
-    """Replace gold with the star of all stored silver."""
+def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
+    """Replace gold with the star of all stored silver, and record the dates that it covers."""
     silver = event_layer(spark, silver_path)
     silver.require_columns()
-    return build_star(typed_events(silver.read()), gold_path)
+    dates = [day.isoformat() for day in silver.dates()]
+    return build_star(typed_events(silver.read()), gold_path, dates)

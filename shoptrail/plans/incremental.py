@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import SESSION
 from shoptrail.operators.frames import null_safe_join, side_by_side, union_all
 from shoptrail.plans import gold
-from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.table import Table
 
 
@@ -43,7 +42,8 @@ class ActivityDimension:
     def merge_into(self, table: Table, events: DataFrame, batch_id: str) -> None:
         """Update known keys and insert new ones. The files keep the last merge_action."""
         if table.needs(batch_id):
-            table.replace(self.merged(table.read(), self.build(events)), batch_id)
+            merged = self.merged(table.read(), self.build(events))
+            table.replace(merged.sortWithinPartitions(*self.key), batch_id)
 
 
 USERS = ActivityDimension(
@@ -68,12 +68,13 @@ def last_event_id(facts: DataFrame) -> int:
 def append_facts(table: Table, events: DataFrame, batch_id: str) -> None:
     """Append events with ids that continue after the greatest stored one. Gaps are not refilled."""
     if table.needs(batch_id):
-        with scratch_scope():
-            table.append(gold.facts(events, last_event_id(table.read()) + 1), batch_id)
+        table.append(gold.facts(events, last_event_id(table.read()) + 1), batch_id)
 
 
 def update_star(star: gold.Star, events: DataFrame, batch_id: str) -> None:
-    """Apply a batch of new events to all six tables."""
+    """Apply a batch of new events to all six tables, unless the last rebuild included it."""
+    if star.was_built_with(batch_id):
+        return
 
     def update(name: str) -> None:
         table = star.tables[name]

@@ -2,17 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.plans.bronze import event_layer, ingest_files
+from shoptrail.plans.bronze import event_layer, import_rows, ingest_files
 from shoptrail.plans.gold import rebuild_gold
 from shoptrail.plans.reporting import control_totals, deliver_reports
-from shoptrail.plans.run_log import RunLog
+from shoptrail.plans.run_log import RunLog, StageResult, quality_history
 from shoptrail.plans.silver import rebuild_silver
+from shoptrail.sources.schemas import GOLD, RAW_FIELDS
 
 
 class Lake:
-    """The standard layout of folders. Each stage returns the sizes of the tables it wrote."""
+    """The standard layout of folders. Each stage returns its table sizes and quality metrics."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -25,6 +27,9 @@ class Lake:
     def run_log(self, run_id: str) -> RunLog:
         return RunLog(self.spark, f"{self.path}/runs/{run_id}")
 
+    def quality_history(self) -> DataFrame:
+        return quality_history(self.spark, f"{self.path}/runs")
+
     def run(
         self,
         landing_path: str,
@@ -47,16 +52,30 @@ class Lake:
 
     def bronze_stage(
         self, landing_path: str, run_time: datetime, lookback_days: int
-    ) -> dict[str, int]:
+    ) -> StageResult:
         ingest_files(self.spark, landing_path, self.bronze, run_time, lookback_days)
-        return {"bronze": event_layer(self.spark, self.bronze).read().count()}
+        return self.measure_bronze()
+
+    def import_stage(self, rows: DataFrame, batch_id: str) -> StageResult:
+        """The bronze stage for rows that were ingested elsewhere."""
+        import_rows(rows, self.bronze, batch_id)
+        return self.measure_bronze()
+
+    def measure_bronze(self) -> StageResult:
+        nulls = [F.count_if(F.isnull(field)).alias(f"null_{field}") for field in RAW_FIELDS]
+        stored = event_layer(self.spark, self.bronze).read()
+        metrics = stored.agg(F.count("*").alias("row_count"), *nulls).first().asDict()
+        return StageResult({"bronze": metrics["row_count"]}, metrics)
 
-    def silver_stage(self) -> dict[str, int]:
-        return {"silver": rebuild_silver(self.spark, [self.bronze], self.silver).written}
+    def silver_stage(self) -> StageResult:
+        quality = Observation()
+        counts = rebuild_silver(self.spark, [self.bronze], self.silver, quality)
+        return StageResult({"silver": counts.written}, quality.get)
 
-    def gold_stage(self) -> dict[str, int]:
-        return dict(rebuild_gold(self.spark, self.silver, self.gold).sizes().collect())
+    def gold_stage(self) -> StageResult:
+        metrics = rebuild_gold(self.spark, self.silver, self.gold)
+        return StageResult({name: metrics[name] for name in GOLD}, metrics)
 
-    def reports_stage(self) -> dict[str, int]:
+    def reports_stage(self) -> StageResult:
         totals = control_totals(deliver_reports(self.spark, self.gold, self.reports))
-        return dict(totals.select("report", "row_count").collect())
+        return StageResult(dict(totals.select("report", "row_count").collect()))

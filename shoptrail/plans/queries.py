@@ -5,17 +5,20 @@ The data folder itself is only read.
 """
 
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.customers import activity_by_source
-from shoptrail.operators.frames import side_by_side
+from shoptrail.operators.frames import literal_rows, side_by_side
 from shoptrail.plans import bronze, gold, incremental, silver
 from shoptrail.plans.costs import cost_report
+from shoptrail.plans.gate import QualityGate
 from shoptrail.plans.lake import Lake
 from shoptrail.plans.reporting import control_totals, deliver_reports
 from shoptrail.plans.restatement import DailyTotals
+from shoptrail.plans.retraction import retract_loads
 from shoptrail.plans.silver import read_events
 from shoptrail.plans.warehouse import export_release
 from shoptrail.sources.inputs import (
@@ -25,9 +28,9 @@ from shoptrail.sources.inputs import (
     read_prior_dimensions,
     read_prior_facts,
 )
-from shoptrail.sources.schemas import TEXT, columns
+from shoptrail.sources.schemas import GOLD, TEXT, columns
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.table import DatedTable, Table
+from shoptrail.sources.table import DatedTable, Table, distinct_dates, publish
 
 RUN_TIME = datetime(2025, 4, 3, 2, tzinfo=timezone.utc)
 
@@ -113,6 +116,16 @@ def silver_by_ingestion_date(
     return silver.extract_dates(spark, _lake_with_silver(spark, data_dir).silver, first, last)
 
 
+def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row as published, rejected or held by the configured rules and thresholds."""
+    lake = _new_lake(spark)
+    gate = QualityGate(spark, lake.silver, f"{lake.path}/quarantine")
+    rules = read_input(spark, data_dir, "validation_rules")
+    thresholds = read_input(spark, data_dir, "quality_thresholds")
+    gate.run(input_path(data_dir, "bronze_events"), rules, thresholds)
+    return gate.read()
+
+
 def silver_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stricter silver, in which padding is removed and blank values are missing."""
     return silver.trimmed_rows(read_input(spark, data_dir, "bronze_events"))
@@ -155,8 +168,23 @@ def gold_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and verify the star from stored silver, and return the size of each table."""
+    lake = _new_lake(spark)
+    # A rebuild reads all of silver, so this copy needs no date folders.
+    publish(silver.valid_rows(read_input(spark, data_dir, "bronze_events")), lake.silver)
+    measured = gold.rebuild_gold(spark, lake.silver, lake.gold)
+    sizes = [{"table_name": name, "row_count": measured[name]} for name in GOLD]
+    return literal_rows(spark, sizes, "table_name string, row_count long")
+
+
+def gold_load_retraction(
+    spark: SparkSession, data_dir: str, faulty_date: date = date(2025, 1, 30)
+) -> DataFrame:
+    """Withdraw the doubled loads and those of one date from silver and gold; count the changes."""
     lake = _lake_with_silver(spark, data_dir)
-    return gold.rebuild_gold(spark, lake.silver, lake.gold).sizes()
+    gold.rebuild_gold(spark, lake.silver, lake.gold)
+    loads = bronze.loads_of(read_input(spark, data_dir, "bronze_events"))
+    withdrawn = loads.where(F.col("superseded") | (F.col("ingestion_date") == faulty_date))
+    return retract_loads(withdrawn, lake.silver, lake.gold)
 
 
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +202,23 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.tables().where(F.col("stage") != "reports").drop("stage")
 
 
+def run_quality_log(spark: SparkSession, data_dir: str, held_back: int = 7) -> DataFrame:
+    """The logged quality metrics of two runs, one without the newest dates and one with them."""
+    lake, rows = _new_lake(spark), read_input(spark, data_dir, "bronze_events")
+    newest = distinct_dates(rows, "ingestion_date")[-held_back:]
+    is_new = F.col("ingestion_date") >= min(newest, default=date.max)
+    for run_id, arrived in (("first", rows.where(~is_new)), ("second", rows.where(is_new))):
+        _build_layers(lake, arrived, run_id)
+    return lake.quality_history()
+
+
+def _build_layers(lake: Lake, arrived: DataFrame, run_id: str) -> None:
+    log = lake.run_log(run_id)
+    log.run("bronze", partial(lake.import_stage, arrived, run_id))
+    log.run("silver", lake.silver_stage)
+    log.run("gold", lake.gold_stage)
+
+
 def _merged(
     dimension: incremental.ActivityDimension, stored: DataFrame, events: DataFrame
 ) -> DataFrame:
@@ -234,10 +279,7 @@ def daily_totals_restatement(spark: SparkSession, data_dir: str, new_days: int =
 def layer_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three layers, then report their bytes, files and time per ingestion date."""
     lake = _new_lake(spark)
-    log = lake.run_log("first")
-    log.run("bronze", lambda: {"bronze": _import_bronze(lake, data_dir).read().count()})
-    log.run("silver", lake.silver_stage)
-    log.run("gold", lake.gold_stage)
+    _build_layers(lake, read_input(spark, data_dir, "bronze_events"), "first")
     return cost_report(lake, "first")
 
 

@@ -4,8 +4,9 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.sources.locations import Location
@@ -13,17 +14,26 @@ from shoptrail.sources.locations import Location
 logger = logging.getLogger(__name__)
 
 ENTRY_SCHEMA = (
-    "stage string, started_at timestamp, ended_at timestamp, rows map<string, bigint>, error string"
+    "stage string, started_at timestamp, ended_at timestamp, "
+    "rows map<string, bigint>, metrics map<string, bigint>, error string"
 )
+TIMES = ("started_at", "ended_at")
 RUN_TIME_FILE = "_run_time"
 
 
+class StageResult(NamedTuple):
+    """What a stage reports: the size of each table that it wrote, and its quality metrics."""
+
+    rows: Mapping[str, int]
+    metrics: Mapping[str, int] | None = None
+
+
 def _now() -> str:
     return datetime.now(timezone.utc).isoformat(timespec="milliseconds")
 
 
 class RunLog:
-    """One JSON file per attempt at a stage: its start, its end, and its row counts or error."""
+    """One JSON file per attempt at a stage: its start, its end, and its result or error."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,15 +45,15 @@ class RunLog:
             self.folder.add_file(RUN_TIME_FILE, proposed.isoformat() if proposed else _now())
         return datetime.fromisoformat((self.folder / RUN_TIME_FILE).read_text())
 
-    def run(self, stage: str, job: Callable[[], Mapping[str, int]]) -> None:
-        """Run and log a stage, unless it is done. The job returns row counts by table name."""
+    def run(self, stage: str, job: Callable[[], StageResult]) -> None:
+        """Run and log a stage, unless it is done."""
         names = self.folder.names()
         if f"{stage}.json" in names:
             logger.info("stage %s is already done", stage)
             return
         entry = {"stage": stage, "started_at": _now()}
         try:
-            entry["rows"] = dict(job())
+            entry.update(job()._asdict())
         except Exception as error:
             entry.update(ended_at=_now(), error=f"{type(error).__name__}: {error}")
             self.folder.add_file(f"{stage}-failed-{len(names)}.json", json.dumps(entry))
@@ -60,3 +70,21 @@ class RunLog:
         """One row per table that a finished stage wrote."""
         written = F.explode("rows").alias("table_name", "row_count")
         return self.entries().select("stage", written, "started_at", "ended_at")
+
+
+def quality_history(spark: SparkSession, runs_path: str) -> DataFrame:
+    """Every metric logged under `runs_path`, with its change since the run before.
+
+    Runs are numbered in the order in which they began. The windows see one row per logged stage.
+    """
+    logs = spark.read.schema(ENTRY_SCHEMA).option("recursiveFileLookup", True).json(runs_path)
+    run = F.regexp_extract("_metadata.file_path", "(.*)/", 1).alias("run")
+    before = F.lag("metric_value").over(Window.partitionBy("layer", "metric").orderBy("run_no"))
+    return (
+        logs.select("*", run)
+        .withColumn("began", F.min("started_at").over(Window.partitionBy("run")))
+        .withColumn("run_no", F.dense_rank().over(Window.orderBy("began", "run")))
+        .selectExpr("*", "stage AS layer", "explode(metrics) AS (metric, metric_value)")
+        .withColumn("value_change", F.col("metric_value") - before)
+        .select("run_no", "layer", "metric", "metric_value", "value_change", *TIMES)
+    )

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import PARSED
 from shoptrail.functions.parsing import parse_amount, parse_time
 from shoptrail.functions.rules import is_valid
 from shoptrail.operators.frames import union_all
 from shoptrail.plans.bronze import RowCounts, event_layer
+from shoptrail.quality.validation import rule_counts
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.schemas import BRONZE, INT, LINEAGE, RAW_FIELDS, columns
 from shoptrail.sources.table import DatedTable
@@ -32,7 +34,7 @@ def typed_events(silver: DataFrame) -> DataFrame:
         "event_type",
         parse_amount("amount").alias("amount"),
         "outcome",
-        parse_time("event_time").alias("timestamp"),
+        parse_time("event_time").alias("timestamp", metadata=PARSED),
         *LINEAGE.names,
     )
 
@@ -56,12 +58,22 @@ def distinct_events(silver: DataFrame) -> DataFrame:
     return events.select(*RAW_FIELDS, "arrival.*", "copies")
 
 
-def rebuild_silver(spark: SparkSession, bronze_paths: Sequence[str], silver_path: str) -> RowCounts:
-    """Replace silver with the valid rows of one or more bronze folders, in a single pass."""
+def rebuild_silver(
+    spark: SparkSession,
+    bronze_paths: Sequence[str],
+    silver_path: str,
+    quality: Observation | None = None,
+) -> RowCounts:
+    """Replace silver with the valid rows of one or more bronze folders, in a single pass.
+
+    The same pass gives `quality` the rejects by rule and the flaws of the kept rows.
+    """
     sources = [event_layer(spark, path) for path in bronze_paths]
     for source in sources:
         source.require_columns()
     rows = union_all(source.read_clustered() for source in sources)
+    if quality is not None:
+        rows = rows.observe(quality, *rule_counts())
     seen = Observation()
     rows = rows.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("written"))
     event_layer(spark, silver_path).replace(valid_rows(rows))
@@ -81,18 +93,19 @@ def update_silver(
     """Validate and append the bronze dates that silver lacks, and return those dates.
 
     A date is processed once, so `before` should exclude any date that still receives loads. Silver
-    itself is the record of what is done: a date has a folder there, if only an empty one.
+    itself is the record of what is done: a date has a folder there, if only an empty one. Every
+    run takes the next `run_no`, also one that finds nothing new.
     """
     bronze, silver = event_layer(spark, bronze_path), silver_with_runs(spark, silver_path)
     bronze.require_columns()
     silver.recover()
     done = set(silver.folder_dates())
     new = [day for day in bronze.dates() if day not in done and day < (before or date.max)]
-    if new:
-        run_no = F.lit(silver.change_count() + 1)
-        silver.append(valid_rows(bronze.read_clustered(new)).withColumn("run_no", run_no))
-        for day in set(new).difference(silver.folder_dates()):
-            silver.folder(day).make_folder()
+    run_no = 1 + sum(batch.startswith("run-") for batch in silver.applied_batches())
+    rows = valid_rows(bronze.read_clustered(new))
+    silver.append(rows.withColumn("run_no", F.lit(run_no)), f"run-{run_no}")
+    for day in set(new).difference(silver.folder_dates()):
+        silver.folder(day).make_folder()
     logger.info("silver: processed %d new dates", len(new))
     return new
 

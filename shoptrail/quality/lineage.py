@@ -9,7 +9,7 @@ from shoptrail.functions.ratios import percent
 from shoptrail.functions.rules import is_valid
 from shoptrail.functions.times import event_date
 from shoptrail.operators.frames import null_safe_join
-from shoptrail.operators.ordering import number_rows
+from shoptrail.operators.ordering import number_copies
 from shoptrail.sources.schemas import FACT_ORDER, LINEAGE
 from shoptrail.sources.scratch import checkpoint
 
@@ -40,13 +40,16 @@ def revenue_by_load(events: DataFrame) -> DataFrame:
     return traced.withColumn("pct_of_day", percent("revenue", "day_revenue"))
 
 
-def fact_origins(silver: DataFrame) -> DataFrame:
-    """For each event_id of the star rebuilt from this silver: its load, raw time and raw amount.
+def fact_origins(facts: DataFrame, silver: DataFrame) -> DataFrame:
+    """For each stored fact's event_id: its load, raw time and raw amount, null if silver lacks it.
 
-    Facts with equal values cannot be told apart, so they are matched to loads in arrival order.
+    Facts are found by their values, so it does not matter how their ids were assigned. Those with
+    equal values cannot be told apart; in the order of their ids, they get the loads as they came.
     """
     raw = silver.withColumnsRenamed({"event_time": "raw_time", "amount": "raw_amount"})
     typed = {"timestamp": parse_time("raw_time"), "amount": parse_amount("raw_amount")}
     origin = (*LINEAGE.names, "raw_time", "raw_amount")
-    numbered = number_rows(raw.withColumns(typed), (*FACT_ORDER, *origin), "event_id")
-    return numbered.select("event_id", *origin)
+    arrivals = number_copies(raw.withColumns(typed), FACT_ORDER, origin)
+    stored = number_copies(facts, FACT_ORDER, ["event_id"])
+    traced = null_safe_join(stored, arrivals, [*FACT_ORDER, "copy_no"], "left")
+    return traced.select("event_id", *origin)

@@ -5,6 +5,7 @@ Quarantined rows and alerts are stored in a new folder under spark.checkpoint.di
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.plans import gold
 from shoptrail.plans.silver import read_events, valid_rows
 from shoptrail.quality import arrival, configured, lineage, loads, star, validation
 from shoptrail.sources.inputs import read_input, read_prior_dimensions, read_prior_facts
@@ -97,7 +98,8 @@ def revenue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load and the raw text behind each row of the fact table."""
-    return lineage.fact_origins(valid_rows(_bronze(spark, data_dir)))
+    facts = publish(gold.facts(read_events(spark, data_dir)), scratch_folder(spark, "facts"))
+    return lineage.fact_origins(facts, valid_rows(_bronze(spark, data_dir)))
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:

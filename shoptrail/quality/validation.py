@@ -1,6 +1,6 @@
 """What the silver rules remove, and which flaws they let through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.parsing import parse_amount, parse_time
@@ -12,22 +12,24 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~is_valid()).withColumn("reasons", broken_rules())
 
 
-def rule_metrics(bronze: DataFrame) -> DataFrame:
-    """Per ingestion date: rows removed by their first broken rule, and flaws in the kept rows."""
-    judged = bronze.select(
-        "ingestion_date",
-        first_broken_rule().alias("rule"),
-        F.col("session_id").isNull().alias("null_sessions"),
-        parse_time("event_time").isNull().alias("bad_times"),
-        (F.col("amount").isNotNull() & parse_amount("amount").isNull()).alias("bad_amounts"),
-    )
-    rule, kept = F.col("rule"), F.col("rule").isNull()
-    flaws = ("null_sessions", "bad_times", "bad_amounts")
-    return judged.groupBy("ingestion_date").agg(
+def rule_counts() -> list[Column]:
+    """Aggregates of bronze: rows removed by their first broken rule, and flaws in the kept rows."""
+    rule, kept = first_broken_rule(), is_valid()
+    flaws = {
+        "null_sessions": F.col("session_id").isNull(),
+        "bad_times": parse_time("event_time").isNull(),
+        "bad_amounts": F.col("amount").isNotNull() & parse_amount("amount").isNull(),
+    }
+    return [
         F.count("*").alias("bronze_rows"),
         F.count_if(rule.isin("missing_user", "missing_type")).alias("missing_user_or_type"),
         F.count_if(rule == "missing_product").alias("missing_product"),
         F.count_if(rule == "missing_amount").alias("missing_amount"),
         F.count_if(kept).alias("silver_rows"),
-        *[F.count_if(kept & F.col(flaw)).alias(flaw) for flaw in flaws],
-    )
+        *[F.count_if(kept & flaw).alias(name) for name, flaw in flaws.items()],
+    ]
+
+
+def rule_metrics(bronze: DataFrame) -> DataFrame:
+    """The `rule_counts` of each ingestion date."""
+    return bronze.groupBy("ingestion_date").agg(*rule_counts())

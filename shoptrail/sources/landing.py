@@ -24,8 +24,9 @@ def _is_line_table(path: str) -> bool:
 
 def _file_name() -> Column:
     """The name of the file that a row came from. Spark reports it percent-encoded."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("source_file")
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("source_file")
 
 
 def event_lines(lines: DataFrame) -> DataFrame:

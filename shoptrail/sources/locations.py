@@ -39,6 +39,12 @@ class Location:
         """The absolute address, with its file system's scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def beside(self, pattern: str) -> "Location":
+        """A place in the same parent folder, named by filling this one's name into `pattern`."""
+        absolute, sibling = self._files.makeQualified(self._path), copy.copy(self)
+        sibling._text = absolute.getParent().toString().rstrip("/")
+        return sibling / pattern.format(absolute.getName())
+
     def is_same(self, other: "Location") -> bool:
         return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
 
@@ -90,7 +96,7 @@ class Location:
                 move(name)
 
     def remove(self) -> None:
-        """Only for a scratch table that the caller has just written."""
+        """Only for what the caller itself has written in this run."""
         self._files.delete(self._path, True)
 
     def read_text(self) -> str:

@@ -3,30 +3,26 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import is_one_of_dates, week_start
-from shoptrail.operators.frames import null_safe_join
-from shoptrail.operators.skew import fits_broadcast
+from shoptrail.functions.times import HOUR, is_one_of_dates, time_slot, week_start
+from shoptrail.operators.frames import cached, null_safe_join
 from shoptrail.sources.locations import Location
-from shoptrail.sources.schemas import DATE, INT, columns
+from shoptrail.sources.schemas import DATE, columns
 from shoptrail.sources.table import DatedTable, Table
 
-UPDATES = "_updates"
-UPDATE_NO = "update_no"
-
-# How many upserts a large table takes before they are folded into its main files.
-LARGE_TABLE_FOLD = 32
+PART = "_part"
+PARTS_PER_HOUR = 16
 
 
 class KeyedTable(Table):
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts and always current for any Parquet reader.
 
-    By default each upsert rewrites the table, which suits small ones. With `fold_every` above 1,
-    an upsert writes only its own rows, under `_updates`, and the table is rewritten once in so
-    many upserts. `read` is always current; a plain Parquet reader sees the last rewrite.
+    Each file belongs to one part, which its name tells. An upsert reads and rewrites only the parts
+    of its own rows. `part` is computed from those rows and must never change for a key; by default
+    the table is a single part, which suits small ones.
     """
 
     def __init__(
@@ -35,57 +31,58 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        fold_every: int = 1,
+        part: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.fold_every = fold_every
-
-    def read(self) -> DataFrame:
-        return self._newest(self._versions()) if self._updates() else super().read()
+        self.part = (F.lit(0) if part is None else part).cast("long").alias(PART)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`, which has one row per key."""
-        if not self._data_names(self.root):
-            return super().read()
-        keys = wanted.select(*self.key)
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        return self._newest(null_safe_join(self._versions(), keys, self.key, "left_semi"))
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that an upsert of `rows` would replace."""
+        stored = self.read_files(self._files_of(rows.select(self.part))).drop("file_name")
+        return null_safe_join(stored, rows.select(*self.key), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Insert `rows`, one per key, in the place of any stored row of the same key."""
         if not self.needs(batch_id):
             return
-        rows = rows.select(*self.schema.names)
-        stored, update_no = self._data_names(self.root), len(self._updates()) + 1
-        if not stored:
-            self._change(rows, batch_id, replaced=[])
-        elif update_no < self.fold_every:
-            self._change(rows, batch_id, replaced=[], within=f"{UPDATES}/{UPDATE_NO}={update_no}")
-        else:
-            versions = self._versions().unionByName(rows.withColumn(UPDATE_NO, F.lit(update_no)))
-            self._change(self._newest(versions), batch_id, replaced=stored)
-
-    def _holds_data(self, name: str) -> bool:
-        return name == UPDATES or super()._holds_data(name)
-
-    def _updates(self) -> list[str]:
-        folder = self.root / UPDATES
-        return [f"{folder}/{name}" for name in folder.names()]
-
-    def _versions(self) -> DataFrame:
-        folded, updates = super().read().withColumn(UPDATE_NO, F.lit(0)), self._updates()
-        if not updates:
-            return folded
-        reader = self.spark.read.schema(columns(self.schema, **{UPDATE_NO: INT}))
-        later = reader.option("basePath", f"{self.root}/{UPDATES}").parquet(*updates)
-        return folded.unionByName(later)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in self.schema.names if name not in self.key])
-        newest = versions.groupBy(*self.key).agg(F.max_by(values, UPDATE_NO).alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*self.schema.names)
+        with cached(rows.select(*self.schema.names, self.part)) as new:
+            files = self._files_of(new)
+            own_part = F.split("file_name", "_")[1].cast("long").alias(PART)
+            stored = self.read_files(files).select(*self.schema.names, own_part)
+            others = null_safe_join(stored, new.select(*self.key), self.key, "left_anti")
+            self.replace_files(others.union(new) if files else new, files, batch_id)
+
+    def _files_of(self, rows: DataFrame) -> list[str]:
+        if not (stored := self._data_names(self.root)):
+            return []
+        parts = {str(part) for (part,) in rows.select(PART).distinct().collect()}
+        return [name for name in stored if name.split("_")[1] in parts]
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        # Folders named after the part would show up in other readers as one more column.
+        by_part = folder / "_by_part"
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(str(by_part))
+        for part in by_part.names():
+            for name in self._data_names(by_part / part):
+                number = part.removeprefix(f"{PART}=")
+                (by_part / part / name).move_to(folder / f"keys_{number}_{name}")
+        by_part.remove()
+
+
+def with_hour(stream: DataFrame) -> DataFrame:
+    """Add the `hour`, by the cluster's clock, in which each row's batch began."""
+    return stream.withColumn("hour", time_slot(F.current_timestamp(), HOUR))
+
+
+def first_hour() -> Column:
+    """Aggregate over `with_hour`: when the stream first met a key. Later batches leave it alone."""
+    return F.min("hour").alias("first_hour")
+
+
+def part_by_arrival(key: Sequence[str]) -> Column:
+    """A part for rows with a `first_hour`. Keys are mostly touched while new, so old parts rest."""
+    return F.col("first_hour") * PARTS_PER_HOUR + F.pmod(F.xxhash64(*key), F.lit(PARTS_PER_HOUR))
 
 
 class History(DatedTable):

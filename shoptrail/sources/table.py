@@ -5,6 +5,9 @@ that it is ready, and renames put it in place; a restart finishes the renames. E
 leaves a mark under `_applied`, so that a batch is taken only once. Nothing is deleted: replaced
 files are kept under `_replaced`. Parquet readers ignore all three folders.
 
+While files are replaced, the table's folder is renamed away. Any reader therefore finds the old
+table, the new one or no folder, but never a part. A whole table is swapped in a few renames.
+
 A table has one writer at a time, and its file system must rename atomically.
 """
 
@@ -12,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +27,11 @@ from shoptrail.sources.locations import Location
 SET_ASIDE_NEXT = "_set_aside_next.json"
 MOVE_IN_NEXT = "_move_in_next.json"
 
+NOTE = "_note.json"
+
+# With "false", a table removes replaced files that it wrote itself, as a running stream does.
+KEEP_REPLACED_SETTING = "spark.shoptrail.keepReplaced"
+
 SMALL_FILE_BYTES = 8 << 20
 
 
@@ -38,6 +46,9 @@ class Table:
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
+        self._outgoing = self.root.beside("_{}.outgoing")
+        self._incoming = self.root.beside("_{}.incoming")
+        self._own_files: set[str] = set()
 
     def read(self) -> DataFrame:
         return self._scan([self.root])
@@ -47,23 +58,42 @@ class Table:
         if self.needs(batch_id):
             self._change(rows, batch_id, replaced=[])
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Make `rows` the whole table. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, batch_id: str | None = None, **note) -> None:
+        """Make `rows` the whole table. They may be computed from the table itself.
+
+        The `note` takes effect together with the rows and lasts until they are replaced.
+        """
         if self.needs(batch_id):
             stored = self._data_names(self.root)
             if any(name.endswith(".parquet") and not name.startswith("part-") for name in stored):
                 raise ValueError(f"{self.root} holds Parquet data that Spark did not write there")
-            self._change(rows, batch_id, replaced=stored)
+            self._change(rows, batch_id, replaced=stored, note=note)
+
+    def note(self) -> dict:
+        self.recover()
+        return json.loads((self.root / NOTE).read_text()) if (self.root / NOTE).exists() else {}
+
+    def read_files(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of these files, or of all, each with its `file_name`."""
+        files = [self.root] if names is None else [self.root / name for name in names]
+        return self._scan(files, "_metadata.file_name")
+
+    def replace_files(self, rows: DataFrame, names: list[str], batch_id: str | None = None) -> None:
+        """Put `rows` in the place of these files and leave the others untouched."""
+        if self.needs(batch_id):
+            self._change(rows, batch_id, replaced=names)
 
     def needs(self, batch_id: str | None) -> bool:
         """Recover, then tell whether this batch is still to be applied."""
         self.recover()
-        return batch_id is None or not self._mark(batch_id).exists()
+        return batch_id is None or not (self.root / _mark(batch_id)).exists()
 
     def recover(self) -> None:
         """Create the table if it is new, and finish a change that a stopped writer left ready."""
+        if self._is_swapping():
+            self._finish_swap()
         self.root.make_folder()
-        for staged in self._ready_changes():
+        for staged in _ready_changes(self.root):
             self._put_in_place(staged)
 
     def require_columns(self) -> None:
@@ -77,13 +107,16 @@ class Table:
     def change_count(self) -> int:
         return (self.root / "_applied").entry_count()
 
+    def applied_batches(self) -> list[str]:
+        return [unquote(name.removeprefix("batch-")) for name in (self.root / "_applied").names()]
+
     def replaced_folders(self) -> list[Location]:
         """Where the files that changes have set aside are kept, oldest first."""
         kept = self.root / "_replaced"
         return [kept / name for name in kept.names()]
 
     def _holds_data(self, name: str) -> bool:
-        return name.endswith(".parquet")
+        return name.endswith(".parquet") or name == NOTE
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.parquet(str(folder))
@@ -94,48 +127,96 @@ class Table:
     def _any_file(self, place: Location) -> Location | None:
         if not place.is_folder():
             return place
-        found = (self._any_file(place / name) for name in self._data_names(place))
+        found = (self._any_file(place / name) for name in self._data_names(place) if name != NOTE)
         return next(filter(None, found), None)
 
-    def _mark(self, batch_id: str) -> Location:
-        return self.root / f"_applied/batch-{quote(batch_id, safe='')}"
-
-    def _scan(self, folders: Sequence[Location], **options: str) -> DataFrame:
-        if self._ready_changes():
+    def _scan(self, places: Sequence[Location], *more_columns: str, **options: str) -> DataFrame:
+        if self._is_swapping() or _ready_changes(self.root):
             raise UnfinishedChangeError(f"{self.root} is being changed; retry or rerun its job")
         reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*map(str, folders)).select(*self.schema.names)
-
-    def _ready_changes(self) -> list[Location]:
-        staging = self.root / "_staged"
-        changes = [staging / name for name in staging.names()]
-        return [
-            staged
-            for staged in changes
-            if (staged / SET_ASIDE_NEXT).exists() or (staged / MOVE_IN_NEXT).exists()
-        ]
+        return reader.parquet(*map(str, places)).select(*self.schema.names, *more_columns)
 
     def _change(
-        self, rows: DataFrame, batch_id: str | None, replaced: list[str], within: str | None = None
+        self,
+        rows: DataFrame,
+        batch_id: str | None,
+        replaced: list[str],
+        within: str | None = None,
+        note: dict | None = None,
+        folders: Iterable[str] = (),
     ) -> None:
         attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         staged = self.root / f"_staged/{attempt}"
-        self._write(rows, staged / within if within else staged)
-        intent = {"batch_id": batch_id or attempt, "replaced": replaced}
+        if within:
+            rows.write.parquet(str(staged / within))
+        else:
+            self._write(rows, staged)
+        for name in folders:
+            (staged / name).make_folder()
+        if note:
+            staged.add_file(NOTE, json.dumps(note))
+        if self.spark.conf.get(KEEP_REPLACED_SETTING, "true") == "false":
+            self._own_files.update(name for name in staged.names() if name.endswith(".parquet"))
+        intent = {"attempt": attempt, "batch_id": batch_id or attempt, "replaced": replaced}
         staged.add_file(SET_ASIDE_NEXT, json.dumps(intent))
         self._put_in_place(staged)
+        for name in self._own_files.intersection(replaced):
+            (self.root / f"_replaced/{attempt}/{name}").remove()
+            self._own_files.remove(name)
 
     def _put_in_place(self, staged: Location) -> None:
-        set_aside, move_in = staged / SET_ASIDE_NEXT, staged / MOVE_IN_NEXT
-        if set_aside.exists():
-            replaced = set(json.loads(set_aside.read_text())["replaced"])
-            if replaced and (remaining := sorted(replaced.intersection(self.root.names()))):
-                kept = (self.root / f"_replaced/{staged.name}").make_folder()
-                self.root.move_entries(remaining, kept)
-            set_aside.move_to(move_in)
-        staged.move_entries(self._data_names(staged), self.root)
-        (self.root / "_applied").make_folder()
-        staged.move_to(self._mark(json.loads(move_in.read_text())["batch_id"]))
+        if _intent(staged)["replaced"]:
+            self.root.move_to(self._outgoing)
+            self._finish_swap()
+        else:
+            self._exchange_entries(staged, self.root)
+
+    def _is_swapping(self) -> bool:
+        return self._outgoing.exists() or self._incoming.exists()
+
+    def _finish_swap(self) -> None:
+        """Complete the change of a table that is renamed away, and bring it back."""
+        old, new = self._outgoing, self._incoming
+        for staged in _ready_changes(old):
+            is_whole = set(_intent(staged)["replaced"]).issuperset(self._data_names(old))
+            if is_whole and (staged / SET_ASIDE_NEXT).exists():
+                staged.move_to(new)
+            else:
+                self._exchange_entries(staged, old)
+        if intent := _intent(new):
+            if old.exists():
+                kept = set(old.names()) - {*intent["replaced"], "_SUCCESS"}
+                old.move_entries(sorted(kept), new)
+                old.move_to((new / "_replaced").make_folder() / intent["attempt"])
+            (new / "_applied").make_folder()
+            (new / SET_ASIDE_NEXT).move_to(new / _mark(intent["batch_id"]))
+        (new if new.exists() else old).move_to(self.root)
+
+    def _exchange_entries(self, staged: Location, table: Location) -> None:
+        intent = _intent(staged)
+        if (staged / SET_ASIDE_NEXT).exists():
+            replaced = set(intent["replaced"])
+            if replaced and (remaining := sorted(replaced.intersection(table.names()))):
+                table.move_entries(remaining, (table / f"_replaced/{staged.name}").make_folder())
+            (staged / SET_ASIDE_NEXT).move_to(staged / MOVE_IN_NEXT)
+        staged.move_entries(self._data_names(staged), table)
+        (table / "_applied").make_folder()
+        staged.move_to(table / _mark(intent["batch_id"]))
+
+
+def _mark(batch_id: str) -> str:
+    return f"_applied/batch-{quote(batch_id, safe='')}"
+
+
+def _intent(staged: Location) -> dict | None:
+    """What a staged change is to do, or None if it is not ready."""
+    files = (staged / step for step in (SET_ASIDE_NEXT, MOVE_IN_NEXT))
+    return next((json.loads(file.read_text()) for file in files if file.exists()), None)
+
+
+def _ready_changes(table: Location) -> list[Location]:
+    staging = table / "_staged"
+    return [staging / name for name in staging.names() if _intent(staging / name)]
 
 
 class DatedTable(Table):
@@ -180,12 +261,26 @@ class DatedTable(Table):
         rows = self.read() if dates is None else self.read_dates(dates)
         return rows if self.folder_dates() else self.clustered(rows)
 
+    def append_date(self, rows: DataFrame, day: date, batch_id: str | None = None) -> None:
+        """Add rows of a single date. They skip the writer that sorts rows into folders."""
+        if self.needs(batch_id):
+            stored = rows.select(*[name for name in self.schema.names if name != self.column])
+            self._change(stored, batch_id, replaced=[], within=self.folder(day).name)
+
     def replace_dates(
-        self, rows: DataFrame, dates: Iterable[date], batch_id: str | None = None
+        self,
+        rows: DataFrame,
+        dates: Iterable[date],
+        batch_id: str | None = None,
+        keep_folders: bool = False,
     ) -> None:
-        """Put `rows` in the place of these dates' folders and leave the others untouched."""
+        """Put `rows` in the place of these dates' folders and leave the others untouched.
+
+        With `keep_folders`, a date without rows keeps an empty folder and still counts as stored.
+        """
         if self.needs(batch_id):
-            self._change(rows, batch_id, replaced=[self.folder(day).name for day in dates])
+            names = [self.folder(day).name for day in dates]
+            self._change(rows, batch_id, replaced=names, folders=names if keep_folders else ())
 
     def compact(self, min_files: int = 2) -> list[date]:
         """Rewrite the dates that are spread over so many small files, and return them."""
@@ -206,14 +301,12 @@ class DatedTable(Table):
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.partitionBy(self.column).parquet(str(folder))
 
-    def _change(
-        self, rows: DataFrame, batch_id: str | None, replaced: list[str], within: str | None = None
-    ) -> None:
+    def _change(self, rows: DataFrame, batch_id: str | None, replaced: list[str], **more) -> None:
         # Spark would silently skip loose files once date folders stand beside them.
         loose = {name for name in self.root.names() if name.endswith(".parquet")}
         if loose.difference(replaced):
             raise ValueError(f"{self.root} is not stored by {self.column}; copy it to a new table")
-        super()._change(rows, batch_id, replaced, within)
+        super()._change(rows, batch_id, replaced, **more)
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.funnels import STAGE_COLUMNS
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, time_of, timed
 from shoptrail.functions.ratios import rounded_percent
-from shoptrail.functions.times import HOUR, days_after, event_date, is_one_of_dates, micros_between
+from shoptrail.functions.times import (
+    DAY,
+    HOUR,
+    days_after,
+    event_date,
+    is_one_of_dates,
+    micros_between,
+    time_slot,
+)
 from shoptrail.operators.frames import cached, union_all
 from shoptrail.operators.ordering import Before, scan
 from shoptrail.operators.skew import measure_skew, salted_join
 from shoptrail.plans.silver import typed_events, valid_rows
 from shoptrail.quality.arrival import is_late
 from shoptrail.sources.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, columns
-from shoptrail.sources.state import LARGE_TABLE_FOLD, History, KeyedTable
+from shoptrail.sources.state import History, KeyedTable, first_hour, part_by_arrival, with_hour
 from shoptrail.sources.table import Table, distinct_dates
 from shoptrail.streaming.job import StreamJob
 
@@ -37,31 +45,34 @@ BUY_WITHIN = HOUR
 class LiveFunnel(StreamJob):
     """Keep the `funnel` as it stood after each ingestion date.
 
-    `users` remembers when each user first reached each stage. A batch corrects the funnel by the
-    difference between its users' new and old dates, so nobody else is counted again.
+    Spark's state store knows when each user first reached each stage, and `users` what the funnel
+    has counted of that. A batch corrects the funnel by the difference for its own users.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.users = KeyedTable(spark, f"{path}/users", USER_STAGES, ["user_id"], LARGE_TABLE_FOLD)
+        key = ["user_id"]
+        self.users = KeyedTable(spark, f"{path}/users", USER_STAGES, key, part_by_arrival(key))
         self.funnel = Table(spark, f"{path}/funnel", FUNNEL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.col("ingestion_date")
-        stages = [F.when(is_type(kind), day).alias(name) for kind, name in REACHED_ON.items()]
-        return valid_rows(stream).select("ingestion_date", "user_id", *stages)
+        stages = [F.min(F.when(is_type(kind), day)).alias(to) for kind, to in REACHED_ON.items()]
+        # A date on which nobody advances needs its row too, so each date is also a group.
+        groups = F.expr("stack(2, user_id, NULL, NULL, ingestion_date)")
+        keyed = valid_rows(stream).select(groups.alias("user_id", "day"), "event_type", day)
+        return with_hour(keyed).groupBy("user_id", "day").agg(*stages, first_hour())
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        earliest = [F.min(name).alias(name) for name in REACHED_ON.values()]
-        with (
-            cached(batch.groupBy("ingestion_date", "user_id").agg(*earliest)) as seen,
-            cached(self.users.lookup(seen.select("user_id").distinct())) as before,
-        ):
-            after = union_all([before, seen]).groupBy("user_id").agg(*earliest)
-            changes = [_arrivals(after, 1), _arrivals(before, -1), seen.select("ingestion_date")]
+        with cached(batch):
+            after = batch.dropna(subset="user_id")
+            days = batch.select(F.col("day").alias("ingestion_date")).dropna()
+            changes = [_arrivals(after, 1), _arrivals(self.users.lookup(after), -1), days]
             # The funnel goes first: if the batch is repeated, it needs the users as they were.
             self.funnel.replace(self._corrected(changes), batch_id)
-            self.users.upsert(after, batch_id)
+            self.users.upsert(after)
 
     def result(self) -> DataFrame:
         return self.funnel.read()
@@ -101,7 +112,7 @@ class CartConversion(StreamJob):
         super().__init__(spark, path)
         self.actions = History(spark, f"{path}/actions", ACTIONS)
         key = [*SHOPPER, "cart_time"]
-        self.carts = KeyedTable(spark, f"{path}/carts", CARTS, key, LARGE_TABLE_FOLD)
+        self.carts = KeyedTable(spark, f"{path}/carts", CARTS, key, time_slot("cart_time", DAY))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         actions = timed(typed_events(valid_rows(stream)).where(is_type(CART, PURCHASE)))

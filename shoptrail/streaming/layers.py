@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import SESSION
 from shoptrail.operators.frames import cached
 from shoptrail.plans.bronze import event_layer
-from shoptrail.plans.incremental import SESSIONS
+from shoptrail.plans.gold import sessions
 from shoptrail.plans.silver import typed_events, valid_rows
 from shoptrail.sources.messages import decode_messages
 from shoptrail.sources.schemas import DATE, GOLD, LONG, RAW, TEXT, TIME, columns
-from shoptrail.sources.state import LARGE_TABLE_FOLD, KeyedTable
+from shoptrail.sources.state import KeyedTable, first_hour, part_by_arrival, with_hour
 from shoptrail.sources.table import DatedTable, distinct_dates
 from shoptrail.streaming.job import StreamJob
 
@@ -62,23 +63,26 @@ class SilverFeed(StreamJob):
 
 
 class SessionUpserts(StreamJob):
-    """Keep the `sessions` dimension current. A batch writes only the sessions that it touches.
+    """Keep the `sessions` dimension current. A batch rewrites only the parts that it touches.
 
-    Sessions never close: an event of any lateness still joins its session.
+    Sessions never close: Spark's state store holds each one's totals, so an event of any lateness
+    still joins its session.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.sessions = KeyedTable(
-            spark, f"{path}/sessions", GOLD["sessions"], SESSIONS.key, LARGE_TABLE_FOLD
+            spark, f"{path}/sessions", GOLD["sessions"], SESSION, part_by_arrival(SESSION)
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_events(valid_rows(stream)).select(*SESSIONS.key, "timestamp")
+        return sessions(with_hour(typed_events(valid_rows(stream))), first_hour())
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        with cached(SESSIONS.build(batch)) as touched:
-            self.sessions.upsert(SESSIONS.merged(self.sessions.lookup(touched), touched), batch_id)
+        # A repeated batch is written again: its rows are totals, and reading it saves the state.
+        self.sessions.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -98,7 +98,7 @@ def ages(table) -> list[int]:
     return sorted(int(row.user_id) for row in table.read().collect())
 
 
-@pytest.mark.parametrize("stop_in", ["archive/ingestion", "bronze/_staged", "bronze/_replaced"])
+@pytest.mark.parametrize("stop_in", ["archive/ingestion", "bronze/_staged", "outgoing/_replaced"])
 def test_archiving_resumes_after_a_stop(spark, stored, archive, stop_in):
     paths = str(stored.root), str(archive.root)
     with pytest.raises(Stopped), stop_before_rename(lambda path: stop_in in path):

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import queries as analytics
 from shoptrail.analytics.reports import user_segments
 from shoptrail.cli.commands import ANALYSES
+from shoptrail.functions.parsing import parse_amount, parse_time
 from shoptrail.plans import gold, queries
+from shoptrail.plans.bronze import import_rows
 from shoptrail.plans.incremental import update_star
 from shoptrail.plans.reporting import REPORTS, Report, ReportsFailedError, deliver_reports
 from shoptrail.plans.restatement import DailyTotals
-from shoptrail.plans.silver import read_events
+from shoptrail.plans.retraction import retract_loads
+from shoptrail.plans.silver import read_events, valid_rows
 from shoptrail.plans.warehouse import WAREHOUSE_NAMES, export_release
+from shoptrail.quality.lineage import fact_origins
 from shoptrail.quality.star import StarIntegrityError, verify_star
+from shoptrail.sources.inputs import read_input
 from tests.compare import assert_matches_sql, assert_same, data_files, rows_of
 from tests.samples import event, events_frame, frame
 from tests.stops import Stopped, stop_before_rename
@@ -83,7 +88,7 @@ def test_batches_with_a_stop_and_a_repeat_add_up_to_a_rebuild(spark, star, awkwa
     growing = gold.Star(spark, str(tmp_path))
     update_star(growing, events.where(is_old), "old")
     first_facts = data_files(tmp_path / "events")
-    with pytest.raises(Stopped), stop_before_rename(lambda path: "users/part-" in path):
+    with pytest.raises(Stopped), stop_before_rename(lambda path: path.endswith("/users")):
         update_star(growing, events.where(~is_old), "new")
     update_star(growing, events.where(~is_old), "new")
     update_star(growing, events.where(is_old), "old")
@@ -92,8 +97,39 @@ def test_batches_with_a_stop_and_a_repeat_add_up_to_a_rebuild(spark, star, awkwa
         assert_same(rows.drop("event_id"), star.tables[name].read().drop("event_id"))
     assert first_facts <= data_files(tmp_path / "events")
 
-
-@pytest.mark.parametrize("stop_in", ["restatements/_staged", "totals/event_date"])
+    facts = growing.tables["events"].read()
+    origins = fact_origins(facts, valid_rows(read_input(spark, awkward_dir, "bronze_events")))
+    parsed = [parse_amount("raw_amount").alias("amount"), parse_time("raw_time").alias("timestamp")]
+    reparsed = origins.select("event_id", *parsed)
+    assert_same(reparsed, facts.select(*reparsed.columns))
+    assert_same(facts.join(origins, "event_id").select(*events.columns), events)
+
+
+def test_a_retraction_survives_stops_and_a_repeat(spark, tmp_path):
+    bought = {"event_type": "purchase", "product_id": "p", "amount": "1"}
+    rows = [event("ann"), event("ann"), event("cy", loaded="2025-01-09 00:00:00")]
+    doubled = [event("ann", source_file="again.csv")]
+    faulty = [event("bob", event_time="2025-01-11", loaded="2025-01-11 12:00:00", **bought)]
+    silver = import_rows(frame(spark, rows + doubled + faulty), str(tmp_path / "silver"))
+    paths, star = (str(silver.root), str(tmp_path)), gold.Star(spark, str(tmp_path))
+    gold.rebuild_gold(spark, *paths)
+    facts_before = rows_of(star.read()["events"])
+    untouched = data_files(silver.folder(date(2025, 1, 9)))
+    loads = frame(spark, doubled + faulty)
+    for stop in ("/events", "_silver.outgoing"):
+        with pytest.raises(Stopped), stop_before_rename(lambda path, end=stop: path.endswith(end)):
+            retract_loads(loads, *paths)
+    retract_loads(loads, *paths)
+    assert {row[2:5] for row in rows_of(retract_loads(loads, *paths))} == {(0, 0, 0)}
+    assert_same(silver.read(), frame(spark, rows))
+    assert untouched <= data_files(silver.root) and date(2025, 1, 11) in silver.dates()
+    facts = rows_of(star.read()["events"])
+    assert len(facts) == 3 and set(facts) < set(facts_before)
+    for name, build in gold.DIMENSIONS.items():
+        assert_same(star.tables[name].read(), build(events_frame(spark, rows)))
+
+
+@pytest.mark.parametrize("stop_in", ["restatements/_staged", "totals.outgoing/event_date"])
 def test_restating_replaces_only_touched_days(spark, tmp_path, stop_in):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
     bought = event("ann", "purchase", str(first), product_id="p", amount="2.50")

@@ -60,6 +60,26 @@ def test_a_run_logs_the_size_and_time_of_each_table(spark, tmp_path):
     assert all(started <= ended for _, _, started, ended in log)
 
 
+def test_the_log_shows_how_quality_moved_between_runs(spark, tmp_path):
+    new = [event(None), event("cy", "purchase", product_id="p"), event("dee", event_time="n/a")]
+    data_dir = write_data_dir(tmp_path, bronze_events=[EARLIER_ROW, *new])
+    log = rows_of(queries.run_quality_log(spark, data_dir, held_back=1))
+    assert [row[0] for row in log] == [1] * 25 + [2] * 25
+    assert all(row[4] is None for row in log[:25]) and all(row[5] <= row[6] for row in log)
+    assert {row[2]: row[3:5] for row in log if row[4]} == {
+        **dict.fromkeys(["row_count", "bronze_rows"], (4, 3)),
+        **dict.fromkeys(["null_amount", "null_outcome"], (4, 3)),
+        "null_product_id": (3, 2),
+        **dict.fromkeys(["null_user_id", "missing_user_or_type"], (1, 1)),
+        **dict.fromkeys(["missing_amount", "bad_times"], (1, 1)),
+        **dict.fromkeys(["silver_rows", "events", "users", "sessions", "time"], (2, 1)),
+    }
+
+
+def test_empty_runs_log_every_metric(spark, empty_dir):
+    assert [row[3] for row in rows_of(queries.run_quality_log(spark, empty_dir))] == [0] * 50
+
+
 def test_a_run_stopped_inside_every_stage_resumes_to_the_same_counts(spark, lake, landing):
     stops = ["bronze/_applied", "runs/r1/bronze.json", "silver/ingestion_date=2025", "gold/time/"]
     for day, stop in enumerate(stops, start=3):
@@ -78,13 +98,13 @@ def test_costs_add_up_to_the_files_and_the_logged_times(lake, landing):
     lake.silver_stage()
     log = lake.run(landing, "r1", utc("2025-04-03 02:00:00"))
     report = cost_report(lake, "r1").collect()
-    for stage, started, ended, rows, _ in log.entries().where("stage <> 'reports'").collect():
+    for stage, started, ended, rows, *_ in log.entries().where("stage <> 'reports'").collect():
         costs = [row for row in report if row.layer == stage]
         files = data_files(f"{lake.path}/{stage}")
         assert sum(row.row_count for row in costs) == sum(rows.values())
         assert sum(row.file_count for row in costs) == len(files)
         assert sum(row.stored_bytes for row in costs) == sum(path.stat().st_size for path in files)
-        seconds = sum(row.processing_seconds for row in costs)
+        seconds = sum(row.estimated_seconds for row in costs)
         assert seconds == pytest.approx((ended - started).total_seconds())
     advice = {(row.layer, row.ingestion_date): row.advice for row in report}
     assert advice["bronze", date(2024, 12, 1)] == "archive"
@@ -106,7 +126,7 @@ def shell(spark, tmp_path, landing):
     return lambda line, *last: main([*line.replace("~", str(tmp_path)).split(), *last])
 
 
-def test_each_job_runs_alone(spark, shell, tmp_path, capsys, awkward_dir):
+def test_each_job_runs_alone(spark, shell, tmp_path, capsys, awkward_dir, empty_dir):
     shell("ingest --landing ~/landing --bronze ~/bronze --run-time 2025-04-03T02:00:00")
     shell("dedup-bronze --bronze ~/bronze")
     shell("archive-bronze --bronze ~/bronze --archive ~/archive")
@@ -123,7 +143,19 @@ def test_each_job_runs_alone(spark, shell, tmp_path, capsys, awkward_dir):
     shell("predict spend --gold ~/gold --cutoff 2025-04-03 --output ~/spend")
     rules = input_path(awkward_dir, "validation_rules")
     shell(f"audit --bronze ~/bronze --gold ~/gold --audits ~/audits --rules {rules}")
+    limits = input_path(empty_dir, "quality_thresholds")
+    configuration = f"--rules {input_path(empty_dir, 'validation_rules')} --thresholds {limits}"
+    shell(f"gate --bronze ~/bronze --silver ~/gated --quarantine ~/held {configuration}")
+    shell("analyse rfm-cut-points --gold ~/gold --output ~/cuts")
+    shell("score-rfm --gold ~/gold --cut-points ~/cuts --output ~/scores")
+    shell("analyse daily-summaries --gold ~/gold --output ~/days")
+    shell("estimate-users --summaries ~/days --output ~/periods")
+    shell("rfm-baseline --gold ~/gold --baseline ~/baseline")
+    shell("rfm-migration --gold ~/gold --baseline ~/baseline --output ~/moves")
+    shell("trace --silver ~/silver --gold ~/gold --output ~/origins")
+    shell("retract --silver ~/silver --gold ~/gold --loads", input_path(empty_dir, "bronze_events"))
     sizes = {"lines": 0, "rejects": 1, "april": 3, "reports/top_products": 1, "answer": 1}
+    sizes |= {"gated": 4, "scores": 1, "periods": 4, "moves": 1, "origins": 3}
     sizes |= {"visits": 1, "spend": 1, "audits/missing_keys": 0, "audits/rule_violations": 9}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
     assert "weekday_vs_weekend" in capsys.readouterr().out
@@ -135,6 +167,9 @@ def test_daily_updates_give_the_star_of_a_whole_run(spark, shell, tmp_path):
     shell("update-silver --bronze ~/lake/bronze --silver ~/silver")
     shell("update-gold --silver ~/silver --gold ~/gold --date 2025-04-03")
     shell("restate-totals --silver ~/silver --totals ~/totals --date 2025-04-03")
+    covered = data_files(tmp_path / "lake/gold")
+    shell("update-gold --silver ~/silver --gold ~/lake/gold --date 2025-04-03")
+    assert data_files(tmp_path / "lake/gold") == covered
     rebuilt = Star(spark, str(tmp_path / "lake/gold")).read()
     for name, rows in Star(spark, str(tmp_path / "gold")).read().items():
         assert_same(rows, rebuilt[name])

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from shoptrail.analytics import queries as analytics
+from shoptrail.analytics.reports import active_users_per_timestamp, daily_active_users
 from shoptrail.operators.skew import BROADCAST_SETTING, lookup_join
 from shoptrail.plans import queries as plans
 from shoptrail.plans.bronze import import_rows
+from shoptrail.plans.gold import Star
 from shoptrail.quality import queries as quality
-from tests.samples import event, frame
+from tests.samples import event, events_frame, frame
 
 
 @pytest.fixture
@@ -48,6 +50,16 @@ def test_large_results_pass_through_no_single_task_or_cross_join(spark, awkward_
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(query(spark, awkward_dir)))
 
 
+def test_the_latest_days_are_cut_out_of_stored_facts_by_the_scan(spark, tmp_path, plan):
+    days = [*(f"2025-01-{day:02}" for day in range(1, 31, 2)), "2031-01-01"]
+    star = Star(spark, str(tmp_path))
+    star.write(events_frame(spark, [event(event_time=day) for day in days]))
+    facts, time = star.tables["events"].read(), star.tables["time"].read()
+    for report in (daily_active_users(facts), active_users_per_timestamp(facts, time)):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,2025-01-05", plan(report))
+        assert report.count() == 14
+
+
 def test_date_folders_are_rewritten_without_a_shuffle(spark, tmp_path, plan):
     stored = import_rows(frame(spark, [event()]), str(tmp_path))
     assert "Exchange" not in plan(stored.read_clustered())

@@ -3,10 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from shoptrail.plans import silver
+from shoptrail.plans import queries, silver
 from shoptrail.plans.bronze import event_layer, import_rows
+from shoptrail.plans.gate import QualityGate
+from shoptrail.quality.configured import RULES_PER_PASS, rule_violations, with_failed_rules
+from shoptrail.sources.schemas import INPUTS
 from tests.compare import assert_same, data_files, rows_of
-from tests.samples import event, frame
+from tests.samples import event, frame, write_data_dir
 from tests.stops import Stopped, stop_before_rename
 
 
@@ -56,3 +59,40 @@ def test_an_extract_opens_only_the_folders_in_its_range(spark, paths):
     silver.rebuild_silver(spark, [source], target)
     rows = silver.extract_dates(spark, target, date(2025, 1, 2), date(2025, 1, 3))
     assert {Path(name).parent.name for name in rows.inputFiles()} == {"ingestion_date=2025-01-03"}
+
+
+@pytest.mark.parametrize("runs", [[2], [2] * 7, [1] + [2] * 7], ids=len)
+def test_a_run_without_rows_still_counts(spark, tmp_path, runs):
+    rows = [loaded_on(day, "ann") for day in range(1, len(runs) + 1)]
+    stored = queries.silver_incremental(spark, write_data_dir(tmp_path, bronze_events=rows))
+    assert [run for _, run in rows_of(stored.select("ingestion_date", "run_no"))] == runs
+
+
+def length_rules(spark, count: int):
+    rules = [(n, f"rule {n}", "user_id", "max_length", None, None, n % 5) for n in range(count)]
+    return frame(spark, rules[::-1], INPUTS["validation_rules"])
+
+
+def test_any_number_of_rules_is_applied(spark):
+    rows = frame(spark, [event("a"), event("ann"), event(None)])
+    counted = rule_violations(rows, length_rules(spark, 2500))
+    assert rows_of(counted) == [(n, f"rule {n}", 3, [2, 1, 1, 0, 0][n % 5]) for n in range(2500)]
+    count = RULES_PER_PASS + 20
+    failed = with_failed_rules(rows, length_rules(spark, count)).select("user_id", "failed_rules")
+    assert rows_of(failed)[:2] == [(None, None), ("a", ",".join(map(str, range(0, count, 5))))]
+
+
+def test_the_gate_judges_all_rows_anew_under_another_configuration(spark, paths, tmp_path):
+    source, target = paths
+    gate = QualityGate(spark, target, str(tmp_path / "quarantine"))
+    limits = frame(spark, [(7, "user_id", None, 50, "critical")], INPUTS["quality_thresholds"])
+    rules = frame(spark, [(3, "", "user_id", "one_of", None, ["ann"])], INPUTS["validation_rules"])
+    gate.run(source, rules, limits)
+    assert [(row[0], *row[-3:]) for row in rows_of(gate.read())] == [
+        (None, "held", None, "7"),
+        ("ann", "published", None, None),
+        ("ann", "published", None, None),
+        ("bob", "rejected", "3", None),
+    ]
+    gate.run(source, rules.limit(0), limits.limit(0))
+    assert (gate.silver.read().count(), gate.quarantine.read().count()) == (4, 0)

@@ -6,10 +6,17 @@ from datetime import timedelta
 import pytest
 
 from shoptrail.analytics import queries
-from shoptrail.analytics.sketches import CUT_MEASURES, PERCENTILES
+from shoptrail.analytics.sketches import (
+    CUT_MEASURES,
+    PERCENTILES,
+    rfm_cut_points,
+    rfm_from_cut_points,
+)
 from shoptrail.plain_sql import plain_sql
 from shoptrail.plans.silver import read_events
+from shoptrail.sources.table import publish
 from tests.compare import rows_of, run_sql
+from tests.samples import event, events_frame
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
@@ -59,10 +66,11 @@ def test_cut_points(spark, data_dir):
         assert 100 * sum(value <= cut for value in values) >= (percentile - 1) * count
 
 
-def test_scores_from_cut_points_are_close_to_the_exact_ones(spark, test_data):
+def test_scores_from_cut_points_are_close_to_the_exact_ones(spark, test_data, tmp_path):
     data_dir = str(test_data / "sf0.01")
     exact = rows_of(run_sql(plain_sql(queries.rfm_segments), data_dir))
-    estimated = rows_of(queries.approx_rfm_segments(spark, data_dir))
+    publish(queries.approx_rfm_cut_points(spark, data_dir), str(tmp_path))
+    estimated = rows_of(queries.approx_rfm_segments(spark, data_dir, str(tmp_path)))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     assert len(set(estimated) & set(exact)) >= 0.95 * len(exact)
 
@@ -78,3 +86,14 @@ def test_scores_from_cut_points_are_close_to_the_exact_ones(spark, test_data):
 )
 def test_no_events_give_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_new_buyers_leave_the_scores_of_an_unchanged_buyer_alone(spark, tmp_path):
+    orders = [event(f"u{n:02}", "purchase", product_id="p", amount=str(n)) for n in range(1, 31)]
+    earlier, later = events_frame(spark, orders[:10]), events_frame(spark, orders)
+    cut_points = publish(rfm_cut_points(earlier), str(tmp_path))
+    before, now = (rows_of(rfm_from_cut_points(events, cut_points)) for events in (earlier, later))
+    assert now[:10] == before and before[-1][-1] == now[-1][-1] == "115"
+    for malformed in (cut_points.limit(11), cut_points.union(cut_points)):
+        with pytest.raises(ValueError, match="exactly one row"):
+            rfm_from_cut_points(later, malformed)

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans.bronze import import_rows
+from shoptrail.plans.gold import Star
 from shoptrail.sources.inputs import input_path, read_input, stream_as
 from shoptrail.sources.schemas import BRONZE, INPUTS
 from shoptrail.streaming import queries
@@ -48,7 +50,8 @@ def test_three_unordered_batches_and_two_stops(spark, awkward_dir, tmp_path, job
     for step in ("_staged", "_applied"):
 
         def at_step(path: str, step: str = step) -> bool:
-            return f"/{last_table}/{step}/" in path and (tmp_path / "checkpoint/commits/0").exists()
+            is_step = re.search(rf"/_?{last_table}(\.\w+)?/{step}/", path)
+            return is_step and (tmp_path / "checkpoint/commits/0").exists()
 
         with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_rename(at_step):
             run()
@@ -96,6 +99,35 @@ def test_a_cart_is_abandoned_until_its_purchase_arrives(spark, tmp_path, feed):
     for minute in (40, 5):
         (cart,) = feed(job, event("ann", "purchase", f"2025-01-10 00:{minute:02}:00", **item))
         assert (cart[3].minute, cart[4]) == (minute, False)
+        assert rows_of(spark.read.parquet(str(tmp_path / "carts"))) == [cart]
+
+
+def test_stored_sessions_are_current_for_every_reader(spark, tmp_path, feed):
+    job = SessionUpserts(spark, str(tmp_path))
+    for users, counts in [(["ann"], [1]), (["ann"], [2]), (["bob"], [2, 1])]:
+        rows = feed(job, *map(event, users))
+        assert [row[-1] for row in rows] == counts
+        assert rows_of(spark.read.parquet(str(tmp_path / "sessions"))) == rows
+        assert rows_of(Star(spark, str(tmp_path)).tables["sessions"].read()) == rows
+
+
+@pytest.mark.parametrize("job", [SessionUpserts, LiveFunnel, CartConversion])
+def test_a_small_batch_leaves_other_parts_unread_and_unwritten(spark, tmp_path, feed, job):
+    def cart(day: int) -> dict:
+        time = f"2025-01-{day:02} 10:00:00"
+        return event(f"user {day}", "add_to_cart", time, loaded=time, product_id="p")
+
+    table, job = tmp_path / JOBS[job][1], job(spark, str(tmp_path))
+    feed(job, *map(cart, range(1, 20)))
+    users_in = {path: pq.read_table(path)["user_id"].to_pylist() for path in data_files(table)}
+    others = {path for path, users in users_in.items() if "user 7" not in users}
+    assert len(others) == len(users_in) - 1 > 5
+    for path in others:
+        # Deliberately corrupted for the test: reading such a file would fail the batch.
+        path.write_bytes(b"not Parquet")
+    job.result = lambda: spark.range(0)
+    feed(job, cart(7))
+    assert data_files(table) & users_in.keys() == others
 
 
 def test_an_alert_is_withdrawn_when_the_rest_of_its_load_is_sound(spark, tmp_path, feed):

@@ -18,8 +18,8 @@ from shoptrail.sources.scratch import (
     shared_folder,
 )
 from shoptrail.sources.state import History, KeyedTable
-from shoptrail.sources.table import DatedTable, Table, UnfinishedChangeError
-from tests.compare import data_files, rows_of
+from shoptrail.sources.table import KEEP_REPLACED_SETTING, DatedTable, Table, UnfinishedChangeError
+from tests.compare import assert_same, data_files, rows_of
 from tests.samples import frame
 from tests.stops import Stopped, after, stop_before_rename
 
@@ -60,6 +60,8 @@ def test_a_change_survives_a_stop_before_any_rename(spark, tmp_path, change, exp
             break
         except Stopped:
             pass
+        if len(expected) == len(before) and table.root.exists():
+            assert rows_of(spark.read.parquet(str(table.root))) in (before, expected)
         try:
             assert rows_of(table.read()) == before
         except UnfinishedChangeError:
@@ -109,18 +111,27 @@ def test_date_folders_are_not_added_beside_loose_files(spark, tmp_path):
         DatedTable(spark, tmp_path, DATED, "day").append(rows)
 
 
-@pytest.mark.parametrize("fold_every", [1, 3])
-def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path, fold_every):
-    table, expected = KeyedTable(spark, tmp_path, COUNTS, ["name"], fold_every), {}
+@pytest.mark.parametrize("part", ["0", "hash(name) % 3"])
+def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path, part):
+    table, expected = KeyedTable(spark, tmp_path, COUNTS, ["name"], F.expr(part)), {}
     for number, names in enumerate(["ab", ["b", None], "", [None, "c"], "ad", "a"]):
         rows = [(name, number) for name in names]
         table.upsert(frame(spark, rows, COUNTS), f"b{number}")
         table.upsert(frame(spark, [("repeated batch", 0)], COUNTS), f"b{number}")
         expected.update(rows)
-        assert rows_of(table.read()) == rows_of(frame(spark, expected.items(), COUNTS))
+        assert_same(spark.read.parquet(str(tmp_path)), frame(spark, expected.items(), COUNTS))
     wanted = frame(spark, [(None,), ("a",), ("z",)], "name string")
     assert rows_of(table.lookup(wanted)) == [(None, 3), ("a", 5)]
-    assert len(table.replaced_folders()) == 5 // fold_every
+
+
+def test_a_table_can_remove_replaced_files_but_only_those_it_wrote(spark, tmp_path, configure):
+    configure(KEEP_REPLACED_SETTING, "false")
+    Table(spark, tmp_path, COUNTS).replace(frame(spark, [("earlier run", 1)], COUNTS))
+    table = Table(spark, tmp_path, COUNTS)
+    for number in range(3):
+        table.replace(frame(spark, [("this run", number)], COUNTS))
+    kept = spark.read.parquet(*map(str, table.replaced_folders()))
+    assert (rows_of(kept), rows_of(table.read())) == ([("earlier run", 1)], [("this run", 2)])
 
 
 def test_history_reads_only_the_weeks_of_the_wanted_days(spark, tmp_path):
