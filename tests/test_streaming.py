@@ -16,7 +16,7 @@ from shoptrail.streaming.alerts import QualityAlerts
 from shoptrail.streaming.conversion import CartConversion, LiveFunnel
 from shoptrail.streaming.dashboards import DailyActiveUsers, EventCounts, TrendingProducts
 from shoptrail.streaming.layers import MessageIngest, SessionUpserts, SilverFeed
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, data_files, rows_of
 from tests.samples import START, arrow_table, event, frame
 from tests.stops import stop_before_rename
 
