@@ -20,7 +20,7 @@ from shoptrail.llm.cap_filters import SKETCH_BITS, CapFilters, sign_sketches, sk
 from shoptrail.llm.groups import lowest_connected, smallest_reachable
 from shoptrail.operators.pairs import tiled_join
 from shoptrail.operators.skew import measure_skew, salted_join
-from shoptrail.sources.scratch import checkpoint, scratch_table
+from shoptrail.sources.scratch import scratch_table
 
 BUNDLE_VECTORS = 256
 STEP_VECTORS = 2048
@@ -63,11 +63,11 @@ def embedding_groups(
     found = scratch_table(
         pairs.mapInArrow(partial(_verify, threshold), "node long, root long, links long")
     )
-    firsts = smallest_reachable(nodes, found.select("node", "root").where("node != root"))
+    grouped = smallest_reachable(nodes, found.select("node", "root").where("node != root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    results = nodes.drop("vector", "first").join(firsts, "node").join(links, "node", "left")
+    results = grouped.drop("vector").join(links, "node", "left")
     ids = rows.drop("vector")
-    joined = salted_join(ids, checkpoint(results), measure_skew(ids, ["digest"]), "left")
+    joined = salted_join(ids, scratch_table(results), measure_skew(ids, ["digest"]), "left")
     component = F.coalesce("first", "vec_id")
     return joined.select(
         "vec_id",
@@ -173,7 +173,7 @@ def _bundle_pairs(bundles: DataFrame, limit: int) -> DataFrame:
     is_close = F.expr(f"bundle_a < bundle_b AND {distance} <= {limit} + radius_a + radius_b")
     pairs = tiled_join(left, right, keys, is_close).select("bundle_a", "bundle_b").distinct()
     several = bundles.where(F.length("members") > MEMBER.itemsize)
-    pairs = checkpoint(pairs.union(several.select("bundle", "bundle")))
+    pairs = scratch_table(pairs.union(several.select("bundle", "bundle")))
     for suffix in "ab":
         contents = side(bundles, suffix, [], ["bundle", "members", "vectors"])
         pairs = pairs.join(contents, f"bundle_{suffix}")

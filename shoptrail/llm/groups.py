@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.skew import measure_skew, salted_join
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.sources.scratch import scratch_table
 
 LINKS_PER_TASK = 1_000_000
 
 
-def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each row of `nodes` (node long, first), the smallest `first` that its links reach.
+def smallest_reachable(
+    nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """`nodes` (node long, first, ...), each with the smallest `first` that its links reach.
 
-    `links` has two columns of nodes. Both tables are read more than once.
+    `links` has two columns of nodes. Both tables are read more than once. Blocks of links of a
+    bounded size are contracted in tasks, and what remains of several blocks by joins.
     """
     link_count = links.count()
     if not link_count:
-        return nodes.select("node", "first")
-    blocks = links.toDF("a", "b").repartition(math.ceil(link_count / LINKS_PER_TASK), "a", "b")
-    components = connected_components(blocks.mapInArrow(_spanning_stars, "a long, b long"))
-    members = checkpoint(
-        nodes.join(components, "node", "left").select(
-            "node", "first", F.coalesce("component", "node").alias("component")
-        )
-    )
-    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    skew = measure_skew(members, ["component"], link_count)
-    return salted_join(members.drop("first"), checkpoint(firsts), skew).select("node", "first")
+        return nodes
+    blocks = math.ceil(link_count / links_per_task)
+    stars = links.repartition(blocks).mapInArrow(_spanning_stars, "node long, component long")
+    if blocks > 1:
+        others = connected_components(stars)
+        stars = others.union(others.select("component", "component").distinct())
+    linked = scratch_table(stars)
+    members = linked.join(nodes, "node").groupBy("component")
+    firsts = scratch_table(members.agg(F.min("first").alias("reached")))
+    reached = salted_join(linked, firsts, measure_skew(linked, ["component"], link_count))
+    joined = nodes.join(reached, "node", "left")
+    return joined.withColumn("first", F.coalesce("reached", "first")).select(*nodes.columns)
 
 
 def _spanning_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from shoptrail.llm.documents import KEY, KEY_FIELDS, keyed_texts, one_row_each,
 from shoptrail.llm.groups import smallest_reachable
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import measure_skew, salted_join, task_count
-from shoptrail.sources.scratch import checkpoint, scratch_table
+from shoptrail.sources.scratch import scratch_table
 
 SEED = 42
 BITS = 64
@@ -80,13 +80,13 @@ def close_pairs(fingerprints: DataFrame, max_bits: int, cell_pairs: int = CELL_P
         length = width // segments
         width -= length
         entries = _segment_entries(searched, segments, length)
-        cells = checkpoint(_cells(entries, length))
+        cells = scratch_table(_cells(entries, length))
         # With fewer bits left than segments, a cell can hold only a few distinct fingerprints.
         is_crowded = (F.col("pairs") > cell_pairs) & F.lit(width >= segments)
         links.append(_verified(cells.where(~is_crowded), entries, max_bits))
         if cells.where(is_crowded).isEmpty():
             return union_all(links).distinct()
-        searched = checkpoint(_narrowed(cells.where(is_crowded), entries))
+        searched = scratch_table(_narrowed(cells.where(is_crowded), entries))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_bits: int, cell_pairs: int) -> DataFrame:
@@ -99,9 +99,9 @@ def _members(docs: DataFrame, shingle_words: int, max_bits: int, cell_pairs: int
 
     fields = f"{KEY_FIELDS}, doc_id long, node long"
     rows = scratch_table(keyed_texts(docs).mapInArrow(add_fingerprints, fields))
-    nodes = checkpoint(rows.groupBy("node").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    nodes = scratch_table(rows.groupBy("node").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     links = close_pairs(nodes.select(F.col("node").alias("fingerprint")), max_bits, cell_pairs)
-    firsts = checkpoint(smallest_reachable(nodes, checkpoint(links)))
+    firsts = scratch_table(smallest_reachable(nodes, scratch_table(links)))
     members = salted_join(rows, firsts, measure_skew(rows, ["node"]))
     return members.withColumnRenamed("node", "fingerprint")
 
@@ -130,13 +130,13 @@ def _cells(entries: DataFrame, length: int) -> DataFrame:
     Variants are made of distinct values, so no variant has more than two rows.
     """
     spread = entries.repartition(task_count(entries.sparkSession), "scope", "value")
-    values = spread.groupBy("scope", "value").count()
+    values = scratch_table(spread.groupBy("scope", "value").count())
     wildcards = values.selectExpr("*", f"explode(sequence(0, {length - 1})) AS wildcard")
     variants = wildcards.selectExpr("*", "value & ~shiftleft(1L, wildcard) AS variant")
     is_clear = F.col("value") == F.col("variant")
     lows = variants.where(is_clear).withColumnRenamed("count", "lows")
     highs = variants.where(~is_clear).withColumnRenamed("count", "highs")
-    neighbours = lows.join(highs, ["scope", "wildcard", "variant"]).selectExpr(
+    neighbours = lows.join(highs, ["variant", "wildcard", "scope"]).selectExpr(
         "scope",
         "variant AS low",
         "variant | shiftleft(1L, wildcard) AS high",
@@ -150,8 +150,8 @@ def _verified(cells: DataFrame, entries: DataFrame, max_bits: int) -> DataFrame:
     lows = entries.selectExpr("scope", "value AS low", "fingerprint AS a")
     highs = entries.selectExpr("scope", "value AS high", "fingerprint AS b")
     return (
-        cells.join(lows, ["scope", "low"])
-        .join(highs, ["scope", "high"])
+        cells.join(lows, ["low", "scope"])
+        .join(highs, ["high", "scope"])
         .where(f"bit_count(a ^ b) BETWEEN 1 AND {max_bits}")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )

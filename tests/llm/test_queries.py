@@ -81,3 +81,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
         (doc_id, start, len(own), zlib.crc32(b"".join(n.to_bytes(4, "little") for n in own)))
         for (doc_id, _), own, start in zip(mixed, ids, accumulate(map(len, ids), initial=0))
     ]
+
+
+def test_unlisted_pages_are_blocked_by_rules_mined_from_the_listed_ones(spark, test_data):
+    judged = queries.url_filter(spark, str(test_data / "sf0.1")).where("rule IS NULL").collect()
+    words = set(queries.BLOCKED_HOST_WORDS)
+    verdicts = {(row.verdict, words.isdisjoint(re.split(r"\W", row.host))) for row in judged}
+    assert verdicts == {("allow", True), ("block", False)}
