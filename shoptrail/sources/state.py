@@ -35,6 +35,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.is_small = part is None
         self.part = (F.lit(0) if part is None else part).cast("long").alias(PART)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
@@ -60,9 +61,12 @@ class KeyedTable(Table):
         return [name for name in stored if name.split("_")[1] in parts]
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
+        # A stateful stream runs without adaptive execution, so a rebalance hint would do nothing.
+        # Ranges keep each part in few files and still split a large one.
+        spread = rows.repartition(1) if self.is_small else rows.repartitionByRange(PART, *self.key)
         # Folders named after the part would show up in other readers as one more column.
         by_part = folder / "_by_part"
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(str(by_part))
+        spread.write.partitionBy(PART).parquet(str(by_part))
         for part in by_part.names():
             for name in self._data_names(by_part / part):
                 number = part.removeprefix(f"{PART}=")

@@ -120,8 +120,10 @@ def test_a_small_batch_leaves_other_parts_unread_and_unwritten(spark, tmp_path,
     table, job = tmp_path / JOBS[job][1], job(spark, str(tmp_path))
     feed(job, *map(cart, range(1, 20)))
     users_in = {path: pq.read_table(path)["user_id"].to_pylist() for path in data_files(table)}
-    others = {path for path, users in users_in.items() if "user 7" not in users}
-    assert len(others) == len(users_in) - 1 > 5
+    part_of = {path: path.name.split("_")[1] for path in users_in}
+    (touched,) = (part_of[path] for path, users in users_in.items() if "user 7" in users)
+    others = {path for path, part in part_of.items() if part != touched}
+    assert len(others) >= len(users_in) - 2 > 5
     for path in others:
         # Deliberately corrupted for the test: reading such a file would fail the batch.
         path.write_bytes(b"not Parquet")
