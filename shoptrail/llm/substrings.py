@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_bytes, offsets_of, ranges, run_bounds, scramble, text_slices
 from shoptrail.llm.documents import KEY, KEY_FIELDS, keyed_texts
+from shoptrail.llm.joins import join_stored
 from shoptrail.llm.words import Words, run_hashes
-from shoptrail.operators.skew import lookup_join, task_count
+from shoptrail.operators.skew import task_count
+from shoptrail.sources.scratch import scratch_table
 
 MINIMISER_WORDS = 4
 PARCEL_SOURCE_BYTES = 4 << 20
 
-# Load is measured per slot, a small share of a bucket. The list of crowded slots goes to every
-# task, so only the heaviest are listed. It steers where windows meet; no result depends on it.
-SLOTS_PER_BUCKET = 64
-MAX_CROWDED_SLOTS = 1 << 20
+# The list of crowded minimisers goes to every task, so it holds the heaviest ones only. It steers
+# where windows meet; no result depends on it.
+MAX_CROWDED = 1 << 20
 
 SPAN_NAMES = (*KEY, "first_word", "end_word")
 SPAN_FIELDS = f"{KEY_FIELDS}, first_word int, end_word int"
@@ -58,7 +59,7 @@ def remove_repeated_passages(
     spans = _repeated_spans(texts.drop("doc_id"), window, bucket_bytes)
     found = spans.groupBy(*KEY).agg(F.collect_set(F.struct(*SPAN_NAMES[2:])).alias("spans"))
     return (
-        lookup_join(texts, found, KEY, "left")
+        join_stored(texts, scratch_table(found), KEY, "left")
         .select("doc_id", "text", F.sort_array("spans").alias("spans"))
         .mapInArrow(
             _cut_spans,
@@ -75,14 +76,14 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     layout = _Layout(window, buckets=tasks * max(math.ceil(total_bytes / bucket_bytes / tasks), 1))
     crowded = (
         texts.select("text")
-        .mapInArrow(layout.slot_loads, "slot long, bytes double")
-        .groupBy("slot")
+        .mapInArrow(layout.loads, "minimiser long, bytes long")
+        .groupBy("minimiser")
         .agg(F.sum("bytes").alias("bytes"))
         .where(F.col("bytes") > 2 * total_bytes / layout.buckets)
-        .orderBy(F.desc("bytes"), "slot")
-        .limit(MAX_CROWDED_SLOTS)
+        .orderBy(F.desc("bytes"), "minimiser")
+        .limit(MAX_CROWDED)
     )
-    layout = replace(layout, crowded=crowded.toArrow()["slot"].to_numpy())
+    layout = replace(layout, crowded=crowded.toArrow()["minimiser"].to_numpy())
     return (
         texts.mapInArrow(layout.parcels, "bucket int, places binary, strings binary")
         .repartitionById(tasks, "bucket")
@@ -99,17 +100,16 @@ class _Layout:
     buckets: int
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64), compare=False)
 
-    def slot_loads(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that would be sent to each slot, with copies counted once per slice."""
+    def loads(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The minimiser and size of each super-k-mer. Copies within a slice count once."""
         for batch in text_slices(batches, PARCEL_SOURCE_BYTES):
             words = Words(as_bytes(batch["text"]))
             hashes = words.hashes()
-            firsts, ends, slots = self._super_kmers(words, hashes)
+            firsts, ends, minimisers = self._super_kmers(words, hashes)
             sums = offsets_of(hashes.view(np.int64))
             distinct = np.unique(sums[ends] - sums[firsts], return_index=True)[1]
-            used, which = np.unique(slots[distinct], return_inverse=True)
-            sizes = (words.starts[ends] - words.starts[firsts])[distinct]
-            yield pa.record_batch({"slot": used, "bytes": np.bincount(which, sizes).astype(float)})
+            sizes = words.starts[ends] - words.starts[firsts]
+            yield pa.record_batch({"minimiser": minimisers[distinct], "bytes": sizes[distinct]})
 
     def parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per slice and bucket: its super-k-mers, compressed, and where each stands.
@@ -120,14 +120,14 @@ class _Layout:
         compress = zstandard.ZstdCompressor(level=1).compress
         for batch in text_slices(batches, PARCEL_SOURCE_BYTES):
             words = Words(as_bytes(batch["text"]))
-            firsts, ends, slots = self._routed(words)
+            firsts, ends, routes = self._routed(words)
             if not len(firsts):
                 continue
             strings, seen = words.joined(firsts, ends), {}
             original = np.array([seen.setdefault(string, n) for n, string in enumerate(strings)])
             copies = np.flatnonzero(original != np.arange(len(strings)))
             strings = np.array(strings, object)
-            strings[copies], slots[copies] = b"", slots[copies] + copies
+            strings[copies], routes[copies] = b"", routes[copies] + copies
 
             text = np.searchsorted(words.bounds, firsts, "right") - 1
             places = np.zeros(len(strings), PLACE)
@@ -137,8 +137,9 @@ class _Layout:
             places["end_word"] = ends - words.bounds[text]
             places["repeated"][original[copies]] = True
 
-            order = np.argsort(slots % self.buckets, kind="stable")
-            buckets, places, strings = slots[order] % self.buckets, places[order], strings[order]
+            buckets = scramble(routes.view(np.uint64)) % np.uint64(self.buckets)
+            order = np.argsort(buckets, kind="stable")
+            buckets, places, strings = buckets[order], places[order], strings[order]
             bounds = run_bounds(buckets)
             yield pa.record_batch(
                 {
@@ -155,30 +156,27 @@ class _Layout:
                 if len(spans):
                     yield pa.record_batch({name: spans[name].copy() for name in SPAN_NAMES})
 
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (scramble(hashes) % np.uint64(self.buckets * SLOTS_PER_BUCKET)).view(np.int64)
-
     def _super_kmers(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first word, end and slot of each longest run of windows with one minimiser."""
+        """The first word, end and minimiser of each longest run of windows that share one."""
         short = min(MINIMISER_WORDS, self.window)
         firsts, text = words.windows(self.window)
         minimisers = _sliding_min(run_hashes(hashes, short), self.window - short + 1)[firsts]
         bounds = run_bounds(text, minimisers)
         ends = firsts[bounds[1:] - 1] + self.window
-        return firsts[bounds[:-1]], ends, self._slots(minimisers[bounds[:-1]])
+        return firsts[bounds[:-1]], ends, minimisers[bounds[:-1]].view(np.int64)
 
     def _routed(self, words: Words) -> tuple[np.ndarray, ...]:
-        """The super-k-mers, with those of crowded slots cut into windows that go by own hash."""
+        """The super-k-mers, with crowded ones cut into windows that go by their own hash."""
         hashes = words.hashes()
-        firsts, ends, slots = self._super_kmers(words, hashes)
-        crowded = np.isin(slots, self.crowded)
+        firsts, ends, routes = self._super_kmers(words, hashes)
+        crowded = np.isin(routes, self.crowded)
         if not crowded.any():
-            return firsts, ends, slots
+            return firsts, ends, routes
         singles = ranges(firsts[crowded], (ends - firsts)[crowded] - self.window + 1)
         return (
             np.append(firsts[~crowded], singles),
             np.append(ends[~crowded], singles + self.window),
-            np.append(slots[~crowded], self._slots(run_hashes(hashes, self.window)[singles])),
+            np.append(routes[~crowded], run_hashes(hashes, self.window)[singles].view(np.int64)),
         )
 
     def _count_bucket(self, parcels: Iterable[tuple]) -> Iterator[np.ndarray]:
