@@ -29,6 +29,9 @@ MOVE_IN_NEXT = "_move_in_next.json"
 
 NOTE = "_note.json"
 
+# A folder that is merged into a stored one must not bring a second _SUCCESS file.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # With "false", a table removes replaced files that it wrote itself, as a running stream does.
 KEEP_REPLACED_SETTING = "spark.shoptrail.keepReplaced"
 
@@ -148,7 +151,7 @@ class Table:
         attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         staged = self.root / f"_staged/{attempt}"
         if within:
-            rows.write.parquet(str(staged / within))
+            rows.write.options(**NO_SUCCESS_FILE).parquet(str(staged / within))
         else:
             self._write(rows, staged)
         for name in folders:
