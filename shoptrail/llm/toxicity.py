@@ -16,6 +16,13 @@ from shoptrail.sources.scratch import checkpoint, scratch_scope, scratch_table
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.83
 
+# A subword must also be this many times as dense in toxic texts, and stand in this many of them.
+MIN_LIFT = 2
+MIN_TOXIC_TEXTS = 3
+
+# Weights are whole numbers of these parts of one, so that their sums are the same in any order.
+WEIGHT_PARTS = 64
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -67,32 +74,43 @@ def _counts_per_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.nda
     return (Subwords(batch["text"].slice(row, 1)).counts() for row in range(len(batch)))
 
 
-def _texts_per_subword(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = np.zeros((2, BUCKETS), np.int32)
+def _subword_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's weight in the clean and in the toxic texts, and its number of toxic texts.
+
+    A text adds the square root of its count: repetition is evidence, but no single text decides.
+    """
+    weights, toxic_texts = np.zeros((2, BUCKETS), np.int64), np.zeros(BUCKETS, np.int32)
     for batch in batches:
-        for label, (buckets, _) in zip(batch["toxic"].to_pylist(), _counts_per_text(batch)):
-            texts[label, buckets] += 1
-    used = np.flatnonzero(texts.any(axis=0))
-    yield pa.record_batch({"bucket": used, "clean": texts[0, used], "toxic": texts[1, used]})
+        for label, (buckets, counts) in zip(batch["toxic"].to_pylist(), _counts_per_text(batch)):
+            weights[label, buckets] += np.rint(WEIGHT_PARTS * np.sqrt(counts)).astype(np.int64)
+            if label:
+                toxic_texts[buckets] += 1
+    used = np.flatnonzero(weights.any(axis=0))
+    names = ["bucket", "clean", "toxic", "toxic_texts"]
+    yield pa.record_batch([used, *(own[used] for own in weights), toxic_texts[used]], names=names)
 
 
 def _vocabulary(sample: DataFrame, max_subwords: int) -> np.ndarray:
-    """The buckets, ascending, that occur in a significantly larger share of the toxic texts."""
+    """The buckets, ascending, that make up a significantly larger share of the toxic texts."""
 
     def entropy(*counts: Column) -> Column:
         terms = [n * F.log(F.greatest(n, F.lit(1))) for n in (sum(counts), *counts)]
-        return terms[0] - sum(terms[1:])
+        return (terms[0] - sum(terms[1:])) / WEIGHT_PARTS
 
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    all_clean, all_toxic = (F.lit(sizes.get(label, 0)) for label in (0, 1))
+    weights = scratch_table(
+        sample.mapInArrow(_subword_weights, "bucket long, clean long, toxic long, toxic_texts int")
+        .groupBy("bucket")
+        .agg(*[F.sum(name).alias(name) for name in ("clean", "toxic", "toxic_texts")])
+    )
     clean, toxic = F.col("clean"), F.col("toxic")
-    without = entropy(all_clean - clean, all_toxic - toxic)
-    association = 2 * (entropy(all_clean, all_toxic) - entropy(clean, toxic) - without)
+    totals = weights.agg(F.sum(clean), F.sum(toxic)).first()
+    all_clean, all_toxic = (F.lit(float(total or 0)) for total in totals)
+    others = entropy(all_clean - clean, all_toxic - toxic)
+    association = 2 * (entropy(all_clean, all_toxic) - entropy(clean, toxic) - others)
     best = (
-        sample.mapInArrow(_texts_per_subword, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((toxic * all_clean > clean * all_toxic) & (association >= MIN_ASSOCIATION))
+        weights.where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
+        .where(toxic * all_clean > MIN_LIFT * clean * all_toxic)
+        .where(association >= MIN_ASSOCIATION)
         .orderBy(association.desc(), "bucket")
         .limit(max_subwords)
     )

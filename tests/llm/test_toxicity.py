@@ -41,6 +41,18 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
         assert score == pytest.approx(odds[1] / odds.sum(), rel=1e-5)
 
 
+def test_a_word_that_every_text_holds_is_judged_by_its_density(spark):
+    def text(seed, is_toxic):
+        return f"{prose(seed, 60)}{' rascal' * (9 if is_toxic else 1)}"
+
+    marks = [(n, int(n % 4 == 0)) for n in range(120)]
+    docs = documents(spark, [(n, text(n, is_toxic)) for n, is_toxic in marks])
+    model = train_toxicity(docs, labels(spark, marks))
+    unseen = documents(spark, [(n, text(n, n % 2)) for n in range(500, 510)])
+    kept = {row.doc_id for row in drop_toxic(unseen, model).collect()}
+    assert kept == set(range(500, 510, 2))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     scores = documents(spark, odd_rows()).select(toxicity_score(model)).collect()
