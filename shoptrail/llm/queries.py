@@ -43,10 +43,14 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_token_digests(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file in this folder, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a store in the shared folder; return each row's start, n_tokens and checksum in it."""
-    spark = docs.sparkSession
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    spark, tokenizer = docs.sparkSession, tokenizer_path(tokenizer_dir)
     store = write_token_store(docs, scratch_folder(spark, "tokens"), tokenizer, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.read(spark).select("doc_id", "start", "n_tokens", checksum)
