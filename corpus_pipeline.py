@@ -2,15 +2,31 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on everything
 that the stage before it kept. All but the last return rows of `documents`.
+
+    python corpus_pipeline.py DATA_DIR STORE_DIR [--tokenizer-dir FOLDER]
 """
 
+import argparse
+import os
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.mixing import mixed_rows, plan_mix
-from shoptrail.llm.queries import MIX, SIMHASH, read_table, stored_token_digests
+from shoptrail.llm.queries import (
+    END_ID,
+    MIX,
+    SIMHASH,
+    read_table,
+    stored_token_digests,
+    tokenizer_path,
+)
 from shoptrail.llm.simhash import drop_near_duplicates
+from shoptrail.llm.token_store import TokenStore, write_token_store
 from shoptrail.llm.toxicity import drop_toxic, train_toxicity
+from shoptrail.session import build_session
+from shoptrail.sources.locations import Location
 from shoptrail.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -46,9 +62,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
+    return _applied(STAGES, spark, sf_dir)
+
+
+def build_training_set(
+    spark: SparkSession, data_dir: str, store_dir: str, tokenizer_dir: str | None = None
+) -> TokenStore:
+    """Like `run`, but the token store is written to the new folder `store_dir`, to be kept.
+
+    A missing vocabulary or a folder in use is reported before any document is read.
+    """
+    tokenizer = tokenizer_path(tokenizer_dir)
+    if not os.path.isfile(tokenizer):
+        raise FileNotFoundError(tokenizer)
+    if Location(spark, store_dir).entry_count():
+        raise FileExistsError(store_dir)
+    return write_token_store(_applied(STAGES[:-1], spark, data_dir), store_dir, tokenizer, END_ID)
+
+
+def _applied(
+    stages: Sequence[tuple[str, Callable]], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in stages:
         with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a store of token ids.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("store_dir", help="a new folder that all executors can write")
+    parser.add_argument("--tokenizer-dir", help="the vocabulary's folder (default: TOKENIZER_DIR)")
+    options = vars(parser.parse_args(arguments))
+    store = build_training_set(build_session("corpus pipeline"), **options)
+    documents, ids = (sum(size for _, size in files) for files in (store.indexes, store.shards))
+    print(f"{ids} token ids of {documents} documents are in {store.uri}")
+
+
+if __name__ == "__main__":
+    main()
