@@ -9,13 +9,19 @@ from itertools import accumulate
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoptrail.llm import queries
-from tests.compare import rows_of
+from shoptrail.llm.token_store import TokenStore
+from shoptrail.plain_sql import plain_sql
+from tests.compare import assert_same, rows_of
+from tests.llm.corpus import odd_rows, prose
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_substrings import brute_force
 
@@ -43,6 +49,32 @@ def test_substring_digests(spark, folder):
     )
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory):
+    """Odd texts with a shared passage, and odd vectors with a chain of near copies."""
+    path = tmp_path_factory.mktemp("corpus")
+    quoting = [(n, f"{prose(n, 9)} {prose(0, 33 + n)} {prose(50 + n, 9)}") for n in range(1, 5)]
+    ids, texts = zip(*odd_rows(), *quoting, (5, "again " * 36))
+    pq.write_table(pa.table({"doc_id": ids, "text": texts}), path / "documents.parquet")
+    chain = [(n, [np.cos(0.2 * n), np.sin(0.2 * n), 0.0]) for n in range(9)]
+    unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [np.nan, 0, 0], [np.inf, 0, 0]]
+    others = [chain[3], (None, [0.0, 0.0, 1.0]), (30, [0.0, 0.0, 2.0]), (31, [1.0, 0.0])]
+    ids, vectors = zip(*chain, *enumerate(unusable, 20), *others)
+    pq.write_table(pa.table({"vec_id": ids, "embedding": vectors}), path / "embeddings.parquet")
+    return str(path)
+
+
+@pytest.mark.parametrize("data", ["folder", "odd_folder"])
+@pytest.mark.parametrize("query", [queries.substring_dedup, queries.embedding_dedup])
+def test_query_equals_its_plain_sql(spark, request, query, data):
+    path = request.getfixturevalue(data)
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{path}/{name}.parquet").create_view(name)
+        expected = connection.sql(plain_sql(query)).to_arrow_table()
+    assert_same(query(spark, path), expected)
+
+
 def test_base_licence_phrases(spark, folder):
     scanned = rows_of(queries.license_scan(spark, folder))
     for (doc_id, text), row in zip(texts_of(f"{folder}/documents.parquet"), scanned, strict=True):
@@ -83,6 +115,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     ]
 
 
+def test_the_command_keeps_its_store_and_overwrites_none(spark, folder, tmp_path, capsys):
+    target = str(tmp_path / "tokens")
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.main([folder, target, "--tokenizer-dir", str(tmp_path)])
+    corpus_pipeline.main([folder, target])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([folder, target])
+
+    store, tokenizer = TokenStore.open(target), Tokenizer.from_file(queries.tokenizer_path())
+    texts = dict(texts_of(f"{folder}/documents.parquet"))
+    stored = {n: ids for n in texts if (ids := store.get(n)) is not None}
+    assert stored and f" of {len(stored)} documents " in capsys.readouterr().out
+    assert all(tokenizer.decode(ids[:-1].tolist()) == texts[n] for n, ids in stored.items())
+
+
 def test_unlisted_pages_are_blocked_by_rules_mined_from_the_listed_ones(spark, test_data):
     judged = queries.url_filter(spark, str(test_data / "sf0.1")).where("rule IS NULL").collect()
     words = set(queries.BLOCKED_HOST_WORDS)
