@@ -1,6 +1,5 @@
 """Calendar arithmetic in UTC that does not depend on the session's time zone."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -54,9 +53,3 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def days_after(day: date, days: int) -> date:
     """Date arithmetic that stops at the ends of the calendar, which broken clocks do report."""
     return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
-
-
-def is_one_of_dates(column: str, dates: Iterable[date]) -> Column:
-    """Like `isin`, but built in one call to the JVM however many dates there are."""
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

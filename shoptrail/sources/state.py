@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import HOUR, is_one_of_dates, time_slot, week_start
+from shoptrail.functions.times import HOUR, time_slot, week_start
+from shoptrail.operators.dates import on_dates
 from shoptrail.operators.frames import cached, null_safe_join
 from shoptrail.sources.locations import Location
 from shoptrail.sources.schemas import DATE, columns
@@ -110,7 +111,7 @@ class History(DatedTable):
     def read_days(self, days: Iterable[date]) -> DataFrame:
         days = set(days)
         rows = self.read_dates({day - timedelta(days=day.weekday()) for day in days})
-        return rows.where(is_one_of_dates(self.day, days)).drop(self.column)
+        return on_dates(rows, self.day, days).drop(self.column)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         by_week = self.clustered(rows.withColumn(self.column, week_start(self.day)))

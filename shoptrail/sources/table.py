@@ -20,7 +20,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import is_one_of_dates
+from shoptrail.operators.dates import on_dates
 from shoptrail.sources.locations import Location
 
 # A staged change has one of these files once it is complete. The name tells the next step.
@@ -251,7 +251,7 @@ class DatedTable(Table):
         """The rows of these dates. The folders of other dates are not even listed."""
         wanted, stored = set(dates), self.folder_dates()
         if not stored:
-            return self.read().where(is_one_of_dates(self.column, wanted))
+            return on_dates(self.read(), self.column, wanted)
         folders = [self.folder(day) for day in stored if day in wanted]
         return self._scan(folders, basePath=str(self.root))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.times import is_one_of_dates, utc_date
+from shoptrail.functions.times import utc_date
+from shoptrail.operators.dates import without_dates
 from shoptrail.operators.frames import cached
 from shoptrail.quality.configured import breaches, null_counts
 from shoptrail.sources.schemas import DATE, LONG, RAW_FIELDS, TEXT, TIME, columns
@@ -37,7 +38,7 @@ class QualityAlerts(StreamJob):
             self.nulls.append(counts, batch_id)
         raised = breaches(self.nulls.read_days(days), self.thresholds, LOAD.names)
         stored = self.alerts.read().withColumns(load_date)
-        others = stored.where(~is_one_of_dates("load_date", days))
+        others = without_dates(stored, "load_date", days)
         self.alerts.replace(raised.to(ALERTS).union(others.to(ALERTS)), batch_id)
 
     def result(self) -> DataFrame:

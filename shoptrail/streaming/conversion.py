@@ -13,10 +13,10 @@ from shoptrail.functions.times import (
     HOUR,
     days_after,
     event_date,
-    is_one_of_dates,
     micros_between,
     time_slot,
 )
+from shoptrail.operators.dates import on_dates
 from shoptrail.operators.frames import cached, union_all
 from shoptrail.operators.ordering import Before, scan
 from shoptrail.operators.skew import measure_skew, salted_join
@@ -134,7 +134,7 @@ class CartConversion(StreamJob):
                 list(backwards),
                 next_purchase=Before(F.min, time_of(PURCHASE)),
             )
-            carts = steps.where(F.col("is_cart") & is_one_of_dates("event_date", cart_days))
+            carts = on_dates(steps.where("is_cart"), "event_date", cart_days)
             self.carts.upsert(_judged(carts), batch_id)
 
     def result(self) -> DataFrame:

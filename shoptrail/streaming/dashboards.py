@@ -1,13 +1,10 @@
 """Live counts of events, users and popular products."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type, net_revenue, timed
-from shoptrail.functions.times import DAY, HOUR, days_after, event_date, time_slot
+from shoptrail.functions.times import HOUR, days_after, event_date, time_slot
 from shoptrail.operators.frames import cached
 from shoptrail.plans.silver import typed_events, valid_rows
 from shoptrail.quality.arrival import is_late
@@ -100,39 +97,37 @@ class TrendingProducts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("views"))) as views:
-            # There are four slots to a calendar day, whatever the traffic.
-            slots = [slot for (slot,) in views.select("slot").distinct().collect()]
+            days = distinct_dates(views, "event_date")
             self.views.append(views, batch_id)
-        periods = {slot - back for slot in slots for back in range(SLOTS_PER_PERIOD)}
-        if periods:
-            # Views are never taken back, so a new list is as long as the old and replaces it all.
-            self.lists.upsert(self._ranked(periods), batch_id)
+            if days:
+                nearby = {days_after(day, step) for day in days for step in (-1, 0, 1)}
+                changed = _by_period(views).select("period").distinct()
+                known = _by_period(self.views.read_days(nearby))
+                # Views are never taken back, so a new list replaces all ranks of the old one.
+                self.lists.upsert(_ranked(known.join(changed, "period", "left_semi")), batch_id)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
-    def _ranked(self, periods: set[int]) -> DataFrame:
-        """The lists of some periods, each named by the number of its first slot."""
-        covering = F.sequence(F.col("slot") - (SLOTS_PER_PERIOD - 1), "slot")
-        # Spark applies the limit on the rank before the shuffle too, so no task sorts a period.
-        by_views = Window.partitionBy("period").orderBy(F.desc("view_count"), "product_id")
-        return (
-            self.views.read_days(_days_of(periods))
-            .withColumn("period", F.explode(covering))
-            .where(f"period IN ({', '.join(map(str, periods))})")
-            .groupBy("period", "product_id")
-            .agg(F.sum("views").alias("view_count"))
-            .withColumn("view_rank", F.row_number().over(by_views))
-            .where(F.col("view_rank") <= LIST_LENGTH)
-            .withColumn("window_start", _slot_start(0))
-            .withColumn("window_end", _slot_start(SLOTS_PER_PERIOD))
-        )
 
+def _by_period(views: DataFrame) -> DataFrame:
+    """Each slot's views once for every period that covers it, named by its first slot."""
+    covering = F.sequence(F.col("slot") - (SLOTS_PER_PERIOD - 1), "slot")
+    return views.withColumn("period", F.explode(covering))
 
-def _slot_start(slots_into_period: int) -> Column:
-    return F.timestamp_micros((F.col("period") + slots_into_period) * SLOT)
+
+def _ranked(views: DataFrame) -> DataFrame:
+    # Spark applies the limit on the rank before the shuffle too, so no task sorts a period.
+    by_views = Window.partitionBy("period").orderBy(F.desc("view_count"), "product_id")
+    return (
+        views.groupBy("period", "product_id")
+        .agg(F.sum("views").alias("view_count"))
+        .withColumn("view_rank", F.row_number().over(by_views))
+        .where(F.col("view_rank") <= LIST_LENGTH)
+        .withColumn("window_start", _slot_start(0))
+        .withColumn("window_end", _slot_start(SLOTS_PER_PERIOD))
+    )
 
 
-def _days_of(periods: Iterable[int]) -> set[date]:
-    slots = {period + ahead for period in periods for ahead in range(SLOTS_PER_PERIOD)}
-    return {days_after(date(1970, 1, 1), slot * SLOT // DAY) for slot in slots}
+def _slot_start(slots_into_period: int) -> Column:
+    return F.timestamp_micros((F.col("period") + slots_into_period) * SLOT)
