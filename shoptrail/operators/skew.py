@@ -79,8 +79,21 @@ def salted_join(rows: DataFrame, table: DataFrame, skew: Skew, how: str = "inner
         return rows.join(table, list(skew.keys), how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), skew.ways)
     copies = F.explode(F.sequence(F.lit(0), skew.ways - 1))
-    dealt, copied = rows.withColumn("_salt", salt), table.withColumn("_salt", copies)
-    return dealt.join(copied, [*skew.keys, "_salt"], how).drop("_salt")
+    copied = _typed_like(rows, table, skew.keys).withColumn("_salt", copies)
+    return rows.withColumn("_salt", salt).join(copied, [*skew.keys, "_salt"], how).drop("_salt")
+
+
+def _typed_like(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's keys in the types of `rows`, since equal values of two types hash differently.
+
+    A key that the other type cannot hold matches no row, and is left out.
+    """
+    wanted, own = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        if own[key] != wanted[key]:
+            converted = F.col(key).try_cast(wanted[key])
+            table = table.where(converted == F.col(key)).withColumn(key, converted)
+    return table
 
 
 def fits_broadcast(table: DataFrame) -> bool:
