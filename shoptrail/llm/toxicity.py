@@ -28,28 +28,31 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 8000,
-    max_subwords: int = 2048,
     dimensions: int = 8,
     steps: int = 200,
 ) -> SubwordClassifier:
-    """Fit a classifier to the whole texts of at most `max_rows` labelled documents.
+    """Fit a classifier to at most `max_rows` distinct labelled texts, each taken whole.
 
-    `labels` has doc_id and toxic (0 or 1); the sample is drawn by a hash of the id. Tasks count
-    subwords, and the `max_subwords` that lean most clearly towards toxic texts get a vector. Only
-    their shares reach the fit, so it holds at most max_rows * max_subwords numbers.
+    `labels` has doc_id and toxic (0 or 1). Copies of a text count once, and the sample is drawn by
+    a hash of the text. Tasks count subwords, and all that lean clearly towards toxic texts get a
+    vector, however many they are. The number of hash buckets bounds the model's size.
 
-    Null labels and ids are ignored. An id with both labels is toxic, and of several texts under
-    one id the greatest is used. Without both kinds of labels, every text gets the same score.
+    Null labels and ids are ignored. An id with both labels is toxic, and so is a text if at least
+    half of its labelled ids are. Without both kinds of labels, every text gets the same score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    present = known.agg(F.max("toxic").cast("int").alias("toxic")).join(
-        docs.select("doc_id").distinct(), "doc_id"
+    texts = docs.select("doc_id", text_or_empty()).withColumn("digest", F.xxhash64("text"))
+    distinct = (
+        known.agg(F.max("toxic").cast("int").alias("toxic"))
+        .join(texts.select("doc_id", "digest").distinct(), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     )
-    chosen = checkpoint(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    chosen = checkpoint(distinct.orderBy("digest").limit(max_rows))
+    drawn = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
     with scratch_scope():
-        sample = scratch_table(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        vocabulary = _vocabulary(sample, max_subwords)
+        sample = scratch_table(drawn.groupBy("digest", "toxic").agg(F.max("text").alias("text")))
+        vocabulary = _vocabulary(sample)
         return SubwordClassifier.fit(vocabulary, _bags(sample, vocabulary), dimensions, steps)
 
 
@@ -90,7 +93,7 @@ def _subword_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch([used, *(own[used] for own in weights), toxic_texts[used]], names=names)
 
 
-def _vocabulary(sample: DataFrame, max_subwords: int) -> np.ndarray:
+def _vocabulary(sample: DataFrame) -> np.ndarray:
     """The buckets, ascending, that make up a significantly larger share of the toxic texts."""
 
     def entropy(*counts: Column) -> Column:
@@ -107,14 +110,13 @@ def _vocabulary(sample: DataFrame, max_subwords: int) -> np.ndarray:
     all_clean, all_toxic = (F.lit(float(total or 0)) for total in totals)
     others = entropy(all_clean - clean, all_toxic - toxic)
     association = 2 * (entropy(all_clean, all_toxic) - entropy(clean, toxic) - others)
-    best = (
+    telling = (
         weights.where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
         .where(toxic * all_clean > MIN_LIFT * clean * all_toxic)
         .where(association >= MIN_ASSOCIATION)
-        .orderBy(association.desc(), "bucket")
-        .limit(max_subwords)
+        .select("bucket")
     )
-    return np.array(sorted(row.bucket for row in best.collect()), np.int64)
+    return np.array(sorted(row.bucket for row in telling.collect()), np.int64)
 
 
 def _shares(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +134,8 @@ def _shares(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _bags(sample: DataFrame, vocabulary: np.ndarray) -> Bags:
-    fields = "doc_id long, toxic int, columns array<int>, shares array<float>"
-    texts = sample.select(F.col("doc_id").cast("long"), "toxic", "text")
-    table = texts.mapInArrow(partial(_shares, vocabulary), fields).toArrow().sort_by("doc_id")
+    fields = "digest long, toxic int, columns array<int>, shares array<float>"
+    table = sample.mapInArrow(partial(_shares, vocabulary), fields).toArrow().sort_by("digest")
     columns, shares = (table[name].combine_chunks() for name in ("columns", "shares"))
     arrays = (table["toxic"], columns.value_parent_indices(), columns.flatten(), shares.flatten())
     return Bags(*(array.to_numpy() for array in arrays))

@@ -53,6 +53,33 @@ def test_a_word_that_every_text_holds_is_judged_by_its_density(spark):
     assert kept == set(range(500, 510, 2))
 
 
+def trained_with(spark, toxic_texts, **settings):
+    """A model of 240 texts, of which every fourth holds an insult, and of these toxic ones."""
+    texts = [f"{prose(n, 40)} {INSULTS[n % 3] * (n % 4 == 0)}" for n in range(240)] + toxic_texts
+    marks = [(n, int(n % 4 == 0 or n >= 240)) for n in range(len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    return train_toxicity(docs, labels(spark, marks), **settings)
+
+
+def test_many_copies_of_a_toxic_text_count_once(spark):
+    copied = f"{prose(5000, 150)} blockhead"
+    once, often = (trained_with(spark, [copied] * copies, max_rows=300) for copies in (1, 3000))
+    unseen = [(n, f"{prose(n, 40)} {INSULTS[n % 3] * (n % 2)}") for n in range(500, 530)]
+    kept = {row.doc_id for row in drop_toxic(documents(spark, unseen), often).collect()}
+    assert kept == set(range(500, 530, 2))
+    assert np.array_equal(often.margin_table(), once.margin_table())
+
+
+def test_every_telling_subword_gets_a_vector(spark):
+    rant = prose(5000, 200)
+    model = trained_with(spark, [f"{rant} {prose(n, 1)}" for n in range(12)])
+    telling, _ = Subwords(pa.array([rant, *INSULTS])).counts()
+    ordinary, _ = Subwords(pa.array([prose(n, 40) for n in range(240)])).counts()
+    only_toxic = np.setdiff1d(telling, ordinary)
+    assert len(only_toxic) > 2048
+    assert model.margin_table()[only_toxic].all()
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     scores = documents(spark, odd_rows()).select(toxicity_score(model)).collect()
