@@ -10,14 +10,21 @@ All variants that delete within one stretch of a line agree outside it. If no ot
 outside, none of them can join. This is tested for halves, then for short stretches, and then for
 single characters, whose outsides are the variants themselves. No pair is lost on the way.
 
+Two edits work alike. A variant then has two gaps, at each of which a line has one character or none.
+They leave a third of the line intact, and the stretches that hold them are narrowed down together.
+
 Everything here is DataFrame and SQL functions.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import KEY, keyed_texts
 from shoptrail.llm.joins import join_stored
+from shoptrail.operators.frames import union_all
+from shoptrail.operators.skew import task_count
 from shoptrail.sources.scratch import scratch_table
 
 PADDING = " \t\v\f\r"
@@ -26,9 +33,12 @@ PADDING = " \t\v\f\r"
 # hashing of a very long line far below the square of its length.
 STEPS = ("2", "int(ceil(sqrt(width)))", "width")
 
+# With two gaps, a step makes a row for each pair of parts, so it cuts a stretch into only a few.
+GAP_PARTS = 4
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Remove each line within `max_edits` (0 or 1) character edits of an earlier line of the input.
+    """Remove each line within `max_edits` (0 to 2) character edits of an earlier line of the input.
 
     Lines end at line feeds, are compared without the white space around them, and are ordered by
     doc_id and position. Blank lines stay. Null ids come last, and two texts under one id are
@@ -37,10 +47,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Returns one row per input row: doc_id, n_lines, n_removed, removed_lines (numbered from 0) and
     the remaining text. A null or empty text has no lines and comes back empty.
     """
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1: a line of n characters has n^k variants")
+    if max_edits not in (0, 1, 2):
+        raise ValueError("max_edits must be 0, 1 or 2")
     texts = keyed_texts(docs)
-    occurrences = scratch_table(_occurrences(texts))
+    occurrences = scratch_table(_occurrences(texts, max_edits))
     distinct = scratch_table(
         occurrences.groupBy("digest").agg(
             F.min("place").alias("earliest"),
@@ -52,7 +62,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     copies = join_stored(occurrences.drop("outsides"), copied, ["digest"], "inner")
     removed = copies.where("place != earliest").select("place")
     if max_edits:
-        removed = removed.union(_edited_copies(scratch_table(_suspects(texts, distinct))))
+        search = _edited_copies if max_edits == 1 else _twice_edited_copies
+        removed = removed.union(search(scratch_table(_suspects(texts, distinct))))
 
     numbers = F.sort_array(F.collect_set("number")).alias("removed")
     by_document = scratch_table(removed.select("place.*").groupBy(*KEY).agg(numbers))
@@ -76,33 +87,41 @@ def _placed(line: Column) -> tuple[Column, Column]:
     return F.struct(*KEY, "number").alias("place"), F.btrim(line, F.lit(PADDING)).alias("line")
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Every line that is not blank as hashes: 128 bits of it, and the outsides of its halves."""
+def _occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Every line that is not blank as hashes: 128 bits of it, and the pieces that edits may spare.
+
+    Of the k + 1 pieces of a variant with k gaps, some piece n has n gaps before it and none inside.
+    """
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(*_placed(F.col("line")))
         .where("line != ''")
         .withColumn("length", F.length("line"))
     )
-    halves = [
-        f"xxhash64(length + {missing}, {outside})"
-        for missing in (0, 1)
-        for outside in (
-            f"0, substr(line, int((length + {missing}) div 2) - {missing} + 1)",
-            f"1, substr(line, 1, int((length + {missing}) div 2))",
-        )
-    ]
+    pieces = dict.fromkeys(
+        _piece(n, missing)
+        for missing in product((0, 1), repeat=max_edits)
+        for n in range(max_edits + 1)
+    )
     return lines.selectExpr(
         "place",
         "struct(xxhash64(0, line), xxhash64(1, line)) AS digest",
-        f"array({', '.join(halves)}) AS outsides",
+        f"array({', '.join(pieces)}) AS outsides",
     )
 
 
+def _piece(n: int, missing: tuple[int, ...]) -> str:
+    """The hash of piece `n` of a line that has no character at the gaps marked in `missing`."""
+    width = f"(length + {sum(missing)})"
+    start, end = (f"int({cut}L * {width} div {len(missing) + 1})" for cut in (n, n + 1))
+    text = f"substr(line, {start} - {sum(missing[:n])} + 1, {end} - {start})"
+    return f"xxhash64({width}, {n}, {text})"
+
+
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The place and text of each distinct line that shares a half with another."""
-    halves = distinct.select("earliest", F.explode("outsides").alias("outside"))
-    places = _shared(halves).select("earliest.*")
+    """The place and text of each distinct line that shares a piece with another."""
+    pieces = distinct.select("earliest", F.explode("outsides").alias("outside"))
+    places = _shared(pieces).select("earliest.*")
     wanted = places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
     return (
         join_stored(texts, scratch_table(wanted), KEY, "inner")
@@ -165,3 +184,90 @@ def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose `outside` another row has too."""
     shared = rows.groupBy("outside").count().where("count > 1").select("outside")
     return join_stored(rows, scratch_table(shared), ["outside"], "left_semi")
+
+
+def _twice_edited_copies(lines: DataFrame) -> DataFrame:
+    """The places of those distinct `lines` that are at most two edits from an earlier one."""
+    variants = _two_gap_variants(lines)
+    earliest = variants.groupBy("outside").agg(F.min(F.struct("place", "missing1")).alias("first"))
+    pairs = (
+        join_stored(variants, scratch_table(earliest), ["outside"], "inner")
+        .selectExpr("*", "first.place AS earlier", "first.missing1 AS other_missing1")
+        .where("place != earlier")
+        .dropDuplicates(["place", "earlier"])
+    )
+    others = lines.toDF("earlier", "other")
+    texts = join_stored(scratch_table(pairs), others, ["earlier"], "inner").join(lines, "place")
+    return texts.where(
+        "left(line, head) = left(other, head) AND right(line, tail) = right(other, tail) AND "
+        "substr(line, head + 2 - missing1, middle) = "
+        "substr(other, head + 2 - other_missing1, middle)"
+    ).select("place")
+
+
+def _two_gap_variants(lines: DataFrame) -> DataFrame:
+    """The variants that several lines have, with the lengths before, between and after the gaps."""
+    stretches = (
+        lines.repartition(task_count(lines.sparkSession), "place")
+        .selectExpr("*", "explode(array(0, 1)) AS missing1")
+        .selectExpr("*", "explode(array(0, 1)) AS missing2")
+        .withColumnRenamed("line", "inside")
+        .withColumn("width", F.expr("length(inside) + missing1 + missing2"))
+        .withColumn("outside", F.col("width").cast("long"))
+        .withColumns(dict.fromkeys(("border", "head", "middle", "tail"), F.lit(0)))
+        .where("width >= 2")
+    )
+    finished = []
+    while True:
+        stretches = scratch_table(_shared_between_lines(_cut_both(stretches)))
+        finished.append(stretches.where("width = 2"))
+        stretches = stretches.where("width > 2")
+        if stretches.isEmpty():
+            return union_all(finished).drop("inside", "width", "border", "missing2")
+
+
+def _cut_both(stretches: DataFrame) -> DataFrame:
+    """Narrow the gaps to each pair of parts, [a1, b1) and [a2, b2), and hash what lies outside.
+
+    `inside` holds the first gap's stretch up to `border` and the second one's after it. While both
+    gaps lie in the same stretch, `border` is 0.
+    """
+    for gap, start, size in (
+        (1, "0", "if(border = 0, width, border)"),
+        (2, "border", "(width - border)"),
+    ):
+        parts = f"least({GAP_PARTS}, {size})"
+        stretches = stretches.selectExpr(
+            "*", f"explode(sequence(0L, {parts} - 1)) AS n{gap}"
+        ).selectExpr(
+            "*",
+            f"{start} + int(n{gap} * {size} div {parts}) AS a{gap}",
+            f"{start} + int((n{gap} + 1) * {size} div {parts}) AS b{gap}",
+        )
+    return (
+        stretches.where("b1 <= a2 OR (a1 = a2 AND b1 - a1 >= 2)")
+        .selectExpr("*", "greatest(a2 - b1, 0) AS skipped", "b2 - missing1 - missing2 AS stop")
+        .selectExpr(
+            "place",
+            "missing1",
+            "missing2",
+            "if(a1 = a2, substr(inside, a1 + 1, stop - a1), "
+            "substr(inside, a1 + 1, b1 - a1 - missing1) || "
+            "substr(inside, a2 - missing1 + 1, b2 - a2 - missing2)) AS inside",
+            "b2 - a1 - skipped AS width",
+            "if(a1 = a2, 0, b1 - a1) AS border",
+            "head + a1 AS head",
+            "middle + skipped AS middle",
+            "tail + width - b2 AS tail",
+            "xxhash64(outside, n1, n2, left(inside, a1), "
+            "substr(inside, b1 - missing1 + 1, skipped), substr(inside, stop + 1)) AS outside",
+        )
+    )
+
+
+def _shared_between_lines(rows: DataFrame) -> DataFrame:
+    """The rows whose `outside` another line has too. With two gaps, a line can meet itself."""
+    line = F.xxhash64("place")
+    outsides = rows.groupBy("outside").agg((F.min(line) != F.max(line)).alias("is_shared"))
+    shared = outsides.where("is_shared").select("outside")
+    return join_stored(rows, scratch_table(shared), ["outside"], "left_semi")

@@ -22,6 +22,7 @@ TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 SIMHASH = {"shingle_words": 3, "max_bits": 2}
 MIX = {"weights": cycled_weights((3, 1, 2)), "total_share": 1.5, "max_epochs": 2}
 PASSAGE_WORDS = 35
+LINE_EDITS = 2
 MIN_COSINE = 0.9
 FOLDS = 5
 SITE_RULES = (
@@ -95,8 +96,8 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are at most one edit from an earlier line."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each document without the lines that are at most two edits from an earlier line."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"), LINE_EDITS)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

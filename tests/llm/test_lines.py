@@ -8,7 +8,7 @@ from tests.llm.brute_force import last_edit_row
 from tests.llm.corpus import documents, odd_rows, prose
 
 
-@pytest.mark.parametrize("max_edits", [0, 1])
+@pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_it_matches_brute_force(spark, max_edits, as_if_large):
     generator, earlier, expected = random.Random(1), set(), {}
     texts = [
@@ -42,5 +42,31 @@ def test_odd_rows_and_very_long_lines(spark):
     assert [row.n_lines for row in result if row.doc_id in (1000, 1001)] == [0, 0]
 
 
+def test_two_edits_of_any_kind_and_place_match_brute_force(spark):
+    generator, families = random.Random(2), []
+    for seed in range(120):
+        family = [prose(seed, generator.randint(4, 12)).replace(" ", "_") + str(seed) * 3]
+        for edits in (3, 2, 2, 1):
+            line = family[0]
+            for _ in range(edits):
+                at = generator.randint(0, len(line))
+                new, dropped = generator.choice([("ß", 0), ("ß", 1), ("", 1)])
+                line = line[:at] + new + line[at + dropped :]
+            family.append(line)
+        families.append(generator.sample(family, len(family)))
+    expected = {
+        doc_id: [
+            n
+            for n, line in enumerate(lines)
+            if any(last_edit_row(line, seen, anywhere=False)[-1] <= 2 for seen in lines[:n])
+        ]
+        for doc_id, lines in enumerate(families)
+    }
+    long = prose(1005, 3000)
+    rows = [*enumerate(map("\n".join, families)), (500, f"{long}\n#{long[:-1]}\n{long}###")]
+    result = remove_repeated_lines(documents(spark, [*rows, (501, None)]), 2).collect()
+    assert {row.doc_id: row.removed_lines for row in result} == expected | {500: [1], 501: []}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
