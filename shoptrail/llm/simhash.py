@@ -6,6 +6,9 @@ the values one bit apart. The fingerprints of two such values, or of one value,
 pairs are verified. See Zhang et al., "HmSearch" (2013).
 
 A crowded cell is never paired up. It is searched again in the same way on its remaining bits.
+
+Spark takes exploded rows to be as small as the file they came from, and would broadcast them
+through the driver. Every join of segments or variants therefore names its strategy.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,6 +31,7 @@ SEED = 42
 BITS = 64
 SHINGLES_PER_STEP = 1 << 15
 CELL_PAIRS = 1 << 14
+BROADCAST_CELLS = 1 << 16
 
 
 def simhash_groups(
@@ -83,10 +87,12 @@ def close_pairs(fingerprints: DataFrame, max_bits: int, cell_pairs: int = CELL_P
         cells = scratch_table(_cells(entries, length))
         # With fewer bits left than segments, a cell can hold only a few distinct fingerprints.
         is_crowded = (F.col("pairs") > cell_pairs) & F.lit(width >= segments)
-        links.append(_verified(cells.where(~is_crowded), entries, max_bits))
-        if cells.where(is_crowded).isEmpty():
+        count, crowded = cells.agg(F.count("*"), F.count_if(is_crowded)).first()
+        sparse = _with_strategy(cells.where(~is_crowded), count - crowded)
+        links.append(_verified(sparse, entries, max_bits))
+        if not crowded:
             return union_all(links).distinct()
-        searched = scratch_table(_narrowed(cells.where(is_crowded), entries))
+        searched = scratch_table(_narrowed(cells.where(is_crowded), crowded, entries))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_bits: int, cell_pairs: int) -> DataFrame:
@@ -136,7 +142,7 @@ def _cells(entries: DataFrame, length: int) -> DataFrame:
     is_clear = F.col("value") == F.col("variant")
     lows = variants.where(is_clear).withColumnRenamed("count", "lows")
     highs = variants.where(~is_clear).withColumnRenamed("count", "highs")
-    neighbours = lows.join(highs, ["variant", "wildcard", "scope"]).selectExpr(
+    neighbours = lows.join(highs.hint("merge"), ["variant", "wildcard", "scope"]).selectExpr(
         "scope",
         "variant AS low",
         "variant | shiftleft(1L, wildcard) AS high",
@@ -146,23 +152,28 @@ def _cells(entries: DataFrame, length: int) -> DataFrame:
     return neighbours.union(shared)
 
 
+def _with_strategy(cells: DataFrame, count: int) -> DataFrame:
+    """Have so many cells broadcast by their next join if they are few, and shuffled otherwise."""
+    return cells.hint("broadcast" if count <= BROADCAST_CELLS else "merge")
+
+
 def _verified(cells: DataFrame, entries: DataFrame, max_bits: int) -> DataFrame:
     lows = entries.selectExpr("scope", "value AS low", "fingerprint AS a")
     highs = entries.selectExpr("scope", "value AS high", "fingerprint AS b")
     return (
         cells.join(lows, ["low", "scope"])
-        .join(highs, ["high", "scope"])
+        .join(highs.hint("merge"), ["high", "scope"])
         .where(f"bit_count(a ^ b) BETWEEN 1 AND {max_bits}")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )
 
 
-def _narrowed(cells: DataFrame, entries: DataFrame) -> DataFrame:
+def _narrowed(cells: DataFrame, count: int, entries: DataFrame) -> DataFrame:
     """The fingerprints of each cell, in a scope of their own."""
     values = cells.select(
         "scope",
         F.xxhash64("scope", "low", "high").alias("cell"),
         F.explode(F.array_distinct(F.array("low", "high"))).alias("value"),
     )
-    members = entries.join(values, ["scope", "value"])
+    members = entries.join(_with_strategy(values, count), ["scope", "value"])
     return members.selectExpr("cell AS scope", "fingerprint", "bits")

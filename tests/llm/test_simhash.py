@@ -6,7 +6,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from shoptrail.llm import simhash
 from shoptrail.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups
+from shoptrail.sources.scratch import scratch_table
 from tests.llm.brute_force import group_of_each, smallest_id
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -69,3 +71,24 @@ def test_every_close_pair_is_found_however_cells_are_split(spark, max_bits, cell
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_variants_are_not_broadcast_however_small_their_file(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return scratch_table(rows)
+
+    monkeypatch.setattr(simhash, "scratch_table", explained)
+    close_pairs(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"), 2)
+    plans = capsys.readouterr().out
+    assert "variant" in plans and "Broadcast" not in plans
+
+
+def test_many_cells_are_joined_without_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(simhash, "BROADCAST_CELLS", -1)
+    pairs = close_pairs(spark.range(16).toDF("fingerprint"), 2, cell_pairs=100)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(map(tuple, pairs.collect())) == [
+        (a, b) for a, b in combinations(range(16), 2) if (a ^ b).bit_count() <= 2
+    ]
