@@ -108,7 +108,7 @@ def _members(docs: DataFrame, shingle_words: int, max_bits: int, cell_pairs: int
     nodes = scratch_table(rows.groupBy("node").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     links = close_pairs(nodes.select(F.col("node").alias("fingerprint")), max_bits, cell_pairs)
     firsts = scratch_table(smallest_reachable(nodes, scratch_table(links)))
-    members = salted_join(rows, firsts, measure_skew(rows, ["node"]))
+    members = salted_join(rows, firsts.hint("merge"), measure_skew(rows, ["node"]))
     return members.withColumnRenamed("node", "fingerprint")
 
 

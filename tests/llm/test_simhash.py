@@ -92,3 +92,8 @@ def test_many_cells_are_joined_without_a_broadcast(spark, monkeypatch, capsys):
     assert sorted(map(tuple, pairs.collect())) == [
         (a, b) for a, b in combinations(range(16), 2) if (a ^ b).bit_count() <= 2
     ]
+
+
+def test_the_table_of_all_fingerprints_is_not_broadcast(spark, capsys):
+    simhash_groups(documents(spark, [(n, prose(n, 20)) for n in range(5)])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
