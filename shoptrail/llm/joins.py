@@ -1,62 +1,5 @@
 """Joining a large table to findings of unknown size."""
 
-from collections.abc import Sequence
+from shoptrail.operators.joins import SIEVE_WORDS, _sifted, join_stored
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from shoptrail.operators.frames import union_all
-from shoptrail.operators.skew import fits_broadcast, measure_skew, salted_join
-from shoptrail.sources.scratch import scratch_table
-
-# The sieve is a Bloom filter in which a key sets three bits of one 64-bit word. It is broadcast, so
-# its words are bounded. At the first load 1% of absent keys pass, and at the second nearly half.
-SIEVE_WORDS = 1 << 21
-KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 32
-
-
-def join_stored(
-    rows: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    sieve_words: int = SIEVE_WORDS,
-) -> DataFrame:
-    """An exact inner, left, left_semi or left_anti join that moves as few of `rows` as it can.
-
-    `stored` is broadcast if it is measured to fit. Otherwise a sieve of its keys is, and only the
-    rows that pass are shuffled, with hot keys salted. With too many keys for a sieve, all rows are.
-
-    Both sides are read more than once, so `stored` should be a scratch table. Unlike a checkpoint,
-    that is read by as many tasks as its bytes need, not by as many as wrote it.
-    """
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    count = stored.count()
-    if count > sieve_words * MAX_KEYS_PER_WORD:
-        return salted_join(rows, stored, measure_skew(rows, keys), how)
-    likely, absent = _sifted(rows, stored, keys, min(count // KEYS_PER_WORD + 1, sieve_words))
-    joined = salted_join(likely, stored, measure_skew(likely, keys), how)
-    return union_all([joined, absent]) if how in ("left", "left_anti") else joined
-
-
-def _sifted(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], words: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in `stored`, and those whose key surely is not."""
-    types = dict(rows.dtypes)
-    digest = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    word, bits = F.pmod(digest, F.lit(words)), _three_bits(digest)
-    sieve = scratch_table(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    probed = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
-
-
-def _three_bits(digest: Column) -> Column:
-    """A word with the bits that the top of a hash names. A shift uses six bits of its distance."""
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, skip).cast("int"))
-        for skip in (46, 52, 58)
-    )
-    return first.bitwiseOR(second).bitwiseOR(third)
+__all__ = ["SIEVE_WORDS", "_sifted", "join_stored"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import literal_rows, null_safe_join, side_by_side
+from shoptrail.operators.joins import join_stored
 from shoptrail.operators.ordering import number_copies
 from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.bronze import LOAD, event_layer
@@ -90,13 +91,13 @@ def _delete_facts(facts: Table, withdrawn: DataFrame, batch_id: str) -> None:
     if not facts.needs(batch_id):
         return
     values = F.struct(*FACT_ORDER).alias("values")
-    wanted = withdrawn.groupBy(values).count()
+    wanted = scratch_table(withdrawn.groupBy(values).count())
     stored = facts.read_files().select("event_id", "file_name", values)
-    equal = lookup_join(stored, wanted, ["values"], "inner")
+    equal = join_stored(stored, wanted, ["values"], "inner")
     numbered = number_copies(scratch_table(equal), ["values"], ["event_id"])
     doomed = scratch_table(numbered.where("copy_no < count").select("event_id", "file_name"))
     files = [name for (name,) in doomed.select("file_name").distinct().collect()]
-    kept = lookup_join(facts.read_files(files), doomed, ["event_id"], "left_anti")
+    kept = join_stored(facts.read_files(files), doomed.drop("file_name"), ["event_id"], "left_anti")
     rows = kept.select(*facts.schema.names).sortWithinPartitions("event_id")
     facts.replace_files(rows, files, batch_id)
 
@@ -107,13 +108,14 @@ def _correct(star: Star, withdrawn: DataFrame, name: str) -> Corrections:
     affected = scratch_table(withdrawn.select(key).distinct())
 
     def by_key(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows.select("*", key), affected, ["key"], how).drop("key")
+        return join_stored(rows.select("*", key), affected, ["key"], how).drop("key")
 
     stored, corrections = star.tables[name].read(), Corrections()
     new = scratch_table(DIMENSIONS[name](by_key(star.tables["events"].read(), "left_semi")))
     if dimension := ACTIVITY_DIMENSIONS.get(name):
         times = [*dimension.key, dimension.first, dimension.last]
-        changed = (null_safe_join(new, stored, same, "left_anti") for same in (new.columns, times))
+        old = scratch_table(by_key(stored, "left_semi"))
+        changed = (null_safe_join(new, old, same, "left_anti") for same in (new.columns, times))
         corrections = Corrections(*(rows.count() for rows in changed))
     star.write_dimension(name, by_key(stored, "left_anti").unionByName(new))
     return corrections

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION
 from shoptrail.functions.rules import is_valid
+from shoptrail.functions.times import SECOND
 from shoptrail.operators.frames import union_all
 from shoptrail.sources.scratch import checkpoint
 
@@ -156,33 +157,47 @@ def _key_hash(name: str) -> str:
     return f"if({is_absent}, NULL, xxhash64({parts}))"
 
 
+def _key_bit(name: str) -> tuple[str, str]:
+    """SQL for the block that a dimension's key falls into, and for its bit in that block.
+
+    A block of times spans 64 seconds at one fraction of a second, and is named by its first time.
+    No block begins one second after 1970, so that one stands for the unknown time.
+    """
+    if name != "time":
+        return _key_hash(name), "1L"
+    micros = "unix_micros(`timestamp`)"
+    second = f"(pmod({micros}, {64 * SECOND}) div {SECOND})"
+    block = f"coalesce({micros} - {second} * {SECOND}, {SECOND})"
+    return block, f"shiftleft(1L, int(coalesce({second}, 0)))"
+
+
 def verify_star(tables: Mapping[str, DataFrame], gapless: bool = True) -> dict[str, int]:
     """Raise StarIntegrityError unless fact ids run from 1 to n and every foreign key resolves.
 
     Without `gapless`, ids need only be distinct. Returns the size of each table, with repeated_ids,
     missing_ids and orphan_facts. Every table is scanned once, into one narrow shuffle: keys travel
-    as 64-bit hashes, and ids as one bit each in blocks of 64.
+    as 64-bit hashes, but ids and times as one bit each in blocks of 64.
     """
     names = ["events", *(name for name in tables if name != "events")]
-    entries = ["0, shiftright(event_id, 6), shiftleft(1L, int(event_id & 63)), 1L"]
-    entries += [f"{n}, {_key_hash(name)}, 0L, 0L" for n, name in enumerate(names) if n]
+    keys = {n: _key_bit(name) for n, name in enumerate(names) if n}
+    entries = ["0, shiftright(event_id, 6), shiftleft(1L, int(event_id & 63)), 0L, 1L"]
+    entries += [f"{n}, {key}, {bit}, 0L, 0L" for n, (key, bit) in keys.items()]
     used = tables["events"].selectExpr(
-        f"stack({len(names)}, {', '.join(entries)}) AS (n, key, ids, rows)"
+        f"stack({len(names)}, {', '.join(entries)}) AS (n, key, ids, held, rows)"
     )
     stored = [
-        tables[name].selectExpr(f"{n} AS n", f"{_key_hash(name)} AS key", "0L AS ids", "1L AS rows")
-        for n, name in enumerate(names)
-        if n
+        tables[names[n]].selectExpr(str(n), key, "0L", bit, "1L").toDF(*used.columns)
+        for n, (key, bit) in keys.items()
     ]
-    id_at = "if(ids = 0, NULL, key * 64 + {})".format
+    id_at = "if(n > 0 OR ids = 0, NULL, key * 64 + {})".format
     totals = (
         union_all([used, *stored])
         .groupBy("n", "key")
-        .agg(F.bit_or("ids").alias("ids"), F.sum("rows").alias("rows"))
+        .agg(*[F.bit_or(bits).alias(bits) for bits in ("ids", "held")], F.sum("rows").alias("rows"))
         .groupBy("n")
         .agg(
             F.sum("rows").alias("rows"),
-            F.expr("count_if(rows = 0 AND key IS NOT NULL) AS lacking"),
+            F.expr("sum(if(n = 0 OR key IS NULL, 0, bit_count(ids & ~held))) AS lacking"),
             F.expr("zeroifnull(sum(bit_count(ids))) AS ids"),
             F.expr(f"min({id_at('instr(reverse(bin(ids)), 1) - 1')}) AS first"),
             F.expr(f"max({id_at('length(bin(ids)) - 1')}) AS last"),

@@ -17,7 +17,7 @@ from shoptrail.plans.retraction import retract_loads
 from shoptrail.plans.silver import read_events, valid_rows
 from shoptrail.plans.warehouse import WAREHOUSE_NAMES, export_release
 from shoptrail.quality.lineage import fact_origins
-from shoptrail.quality.star import StarIntegrityError, verify_star
+from shoptrail.quality.star import StarIntegrityError, _key_bit, verify_star
 from shoptrail.sources.inputs import read_input
 from tests.compare import assert_matches_sql, assert_same, data_files, rows_of
 from tests.samples import event, events_frame, frame
@@ -53,6 +53,18 @@ def test_verification_names_every_problem(star):
         verify_star(tables)
 
 
+def test_times_are_verified_in_blocks_and_still_one_by_one(spark):
+    seconds = spark.range(-320, 320).select(F.timestamp_seconds("id").alias("timestamp"))
+    assert seconds.selectExpr(_key_bit("time")[0]).distinct().count() == 10
+    micros = [None, -1_000_000, -1, 0, 1, 1_000_000, 1_000_001, 63_000_000, 64_000_000]
+    facts = frame(spark, enumerate(micros, start=1), "event_id long, micros long")
+    facts = facts.withColumn("timestamp", F.timestamp_micros("micros"))
+    assert verify_star({"events": facts, "time": facts})["time"] == 9
+    for kept in (1, 4, 8):
+        with pytest.raises(StarIntegrityError, match="^time lacks 8 keys$"):
+            verify_star({"events": facts, "time": facts.where(F.col("event_id") == kept)})
+
+
 def test_reports_from_stored_gold_equal_those_from_bronze(spark, gold_path, tmp_path, awkward_dir):
     for name, rows in deliver_reports(spark, gold_path, str(tmp_path)).items():
         assert_matches_sql(rows, getattr(analytics, name), awkward_dir)
