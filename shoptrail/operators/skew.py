@@ -5,7 +5,7 @@ join key, which is the usual case here, so hot keys are salted explicitly.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ from shoptrail.sources.scratch import checkpoint
 HOT_ROWS_SETTING, HOT_ROWS = "spark.shoptrail.hotKeyMinRows", 25_000
 BROADCAST_SETTING, BROADCAST_BYTES = "spark.shoptrail.broadcastMaxBytes", 64 << 20
 
+# The rows that `per_key` gives to a task on average, however many there are in all.
+TASK_ROWS_SETTING, TASK_ROWS = "spark.shoptrail.rowsPerTask", 500_000
+
 BUCKETS_PER_TASK = 16
 
 
@@ -26,13 +29,14 @@ class Skew:
     """How rows are spread over the values of some key columns.
 
     `ways` is the number of tasks that a row's key needs, or None if one is enough for every key.
-    `slices` is the number that all hot keys need together, if known. Both only steer how work is
-    split; no result depends on them.
+    `slices` is the number that all hot keys need together, and `row_count` that of all rows, if
+    known. They only steer how work is split; no result depends on them.
     """
 
     keys: tuple[str, ...]
     ways: Column | None = None
     slices: int | None = None
+    row_count: int = 0
 
 
 def task_count(spark: SparkSession) -> int:
@@ -50,17 +54,18 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], row_count: int | None = N
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     if row_count is not None and row_count <= floor:
-        return Skew(tuple(keys))
+        return Skew(tuple(keys), row_count=row_count)
     tasks = task_count(spark)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    share = max(sum(sizes.values()) / tasks, floor)
+    row_count = sum(sizes.values())
+    share = max(row_count / tasks, floor)
     hot = {number: math.ceil(2 * size / share) for number, size in sizes.items() if size > share}
     if not hot:
-        return Skew(tuple(keys))
+        return Skew(tuple(keys), row_count=row_count)
     entries = ", ".join(f"{number}L, {ways}" for number, ways in hot.items())
     ways = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
-    return Skew(tuple(keys), ways, min(sum(hot.values()), tasks))
+    return Skew(tuple(keys), ways, min(sum(hot.values()), tasks), row_count)
 
 
 def one_group(spark: SparkSession) -> Skew:
@@ -68,6 +73,27 @@ def one_group(spark: SparkSession) -> Skew:
     return Skew((), F.lit(task_count(spark)))
 
 
+def per_key(
+    rows: DataFrame,
+    skew: Skew,
+    job: Callable[[DataFrame], DataFrame],
+    hot_job: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run a job that treats each value of `skew.keys` on its own, in tasks of a bounded size.
+
+    Ordinary keys are shuffled once, to as many tasks as their rows need, and every grouping or
+    window of `job` that includes the keys then runs in place. Hot keys are not brought together:
+    their rows go to `hot_job`, by default the same job, which must spread or reduce them itself.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(skew.row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    tasks = max(needed, spark.sparkContext.defaultParallelism, 2)
+    if skew.ways is None:
+        return job(rows.repartition(tasks, *skew.keys))
+    ordinary = job(rows.where(skew.ways == 1).repartition(tasks, *skew.keys))
+    return ordinary.unionByName((hot_job or job)(rows.where(skew.ways > 1)))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:
     """Join `rows` to a table of any size that has few rows per key; not for right or full joins.
 

@@ -1,18 +1,21 @@
 """Tracing figures back to the files and loads that they came from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_order, money_sum
 from shoptrail.functions.parsing import parse_amount, parse_time
 from shoptrail.functions.ratios import percent
 from shoptrail.functions.rules import is_valid
-from shoptrail.functions.times import event_date
-from shoptrail.operators.frames import null_safe_join
+from shoptrail.functions.times import HOUR, event_date, time_slot
+from shoptrail.operators.frames import null_safe_join, union_all
 from shoptrail.operators.ordering import number_copies
+from shoptrail.operators.skew import measure_skew, per_key
 from shoptrail.sources.schemas import FACT_ORDER, LINEAGE
 from shoptrail.sources.scratch import checkpoint
 
+ORIGIN = (*LINEAGE.names, "raw_time", "raw_amount")
+
 
 def file_contributions(bronze: DataFrame) -> DataFrame:
     """What each file brought on each ingestion date, and how much of it reached silver."""
@@ -48,8 +51,29 @@ def fact_origins(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """
     raw = silver.withColumnsRenamed({"event_time": "raw_time", "amount": "raw_amount"})
     typed = {"timestamp": parse_time("raw_time"), "amount": parse_amount("raw_amount")}
-    origin = (*LINEAGE.names, "raw_time", "raw_amount")
-    arrivals = number_copies(raw.withColumns(typed), FACT_ORDER, origin)
+    arrivals = raw.withColumns(typed).select(*FACT_ORDER, *ORIGIN, F.lit(False).alias("is_fact"))
+    stored = facts.select(*FACT_ORDER, "event_id", F.lit(True).alias("is_fact"))
+    # A user's events of one hour repeat most of their text, so together they compress well.
+    rows = union_all([stored, arrivals]).withColumn("hour", time_slot("timestamp", HOUR))
+    return per_key(rows, measure_skew(rows, ["user_id", "hour"]), _paired_in_place, _paired_by_join)
+
+
+def _paired_in_place(rows: DataFrame) -> DataFrame:
+    """Sort each fact directly behind the arrival that has its values and its copy number."""
+    equal, is_fact = Window.partitionBy(*FACT_ORDER, "hour"), F.col("is_fact")
+    arrivals_first = equal.orderBy("is_fact", "event_id", *ORIGIN)
+    so_far = arrivals_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copy_no = F.when(is_fact, F.count_if(is_fact).over(so_far)).otherwise(F.count("*").over(so_far))
+    origin = F.lag(F.when(~is_fact, F.struct(*ORIGIN))).over(equal.orderBy("copy_no", "is_fact"))
+    paired = rows.withColumn("copy_no", copy_no).withColumn("origin", origin)
+    return paired.where(is_fact).select("event_id", "origin.*")
+
+
+def _paired_by_join(rows: DataFrame) -> DataFrame:
+    """The same pairs by more shuffles, in which the copies of one event can span tasks."""
+    silver = rows.where("NOT is_fact").select(*FACT_ORDER, *ORIGIN)
+    facts = rows.where("is_fact").select(*FACT_ORDER, "event_id")
+    arrivals = number_copies(silver, FACT_ORDER, ORIGIN)
     stored = number_copies(facts, FACT_ORDER, ["event_id"])
     traced = null_safe_join(stored, arrivals, [*FACT_ORDER, "copy_no"], "left")
-    return traced.select("event_id", *origin)
+    return traced.select("event_id", *ORIGIN)
