@@ -17,7 +17,7 @@ from shoptrail.functions.events import PRODUCT_ACTIONS, SESSION, is_type, timed
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.ordering import Before, Overall, number_rows, scan
-from shoptrail.operators.skew import Skew, lookup_join, measure_skew, salted_join
+from shoptrail.operators.skew import Skew, lookup_join, measure_skew, per_key, salted_join
 from shoptrail.sources.scratch import checkpoint, scratch_table
 
 # Added to the divisor of a link's strength, so that links seen by few users stay weak.
@@ -28,11 +28,11 @@ FIRST_PASS_LINKS = 10
 def learn_links(touches: DataFrame) -> DataFrame:
     """(product_id, candidate, strength, place, places): each product's links, strongest first."""
     moves = browsing_steps(touches).where(F.col("previous") != F.col("product_id"))
-    both_ways = "stack(2, previous, product_id, product_id, previous) AS (product_id, candidate)"
+    ends = ("previous", "product_id")
+    pairs = moves.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    both_ways = "stack(2, low, high, high, low) AS (product_id, candidate)"
     counts = checkpoint(
-        moves.selectExpr("user_id", both_ways)
-        .groupBy("product_id", "candidate")
-        .agg(F.count_distinct("user_id").alias("users"))
+        pairs.agg(F.count_distinct("user_id").alias("users")).selectExpr(both_ways, "users")
     )
     ranked = scan(
         counts.withColumn("descending", -F.col("users")),
@@ -61,19 +61,34 @@ def recommend(
     history = checkpoint(own_products.agg(F.count("*").alias("touches")))
     links = checkpoint(learn_links(touches))
     by_product = measure_skew(history, ["product_id"])
+    by_user = measure_skew(history, ["user_id"])
+    offers = replace(by_user, row_count=by_user.row_count * (first_pass_links + 1))
 
-    strongest = salted_join(history, links.where(F.col("place") <= first_pass_links), by_product)
-    drafts = checkpoint(_best_new(_scored(strongest), history, length))
+    strongest = salted_join(history, _packed(links, first_pass_links), by_product, "left")
+    drafts = checkpoint(per_key(strongest, offers, lambda rows: _best_new(_unpacked(rows), length)))
     bars = checkpoint(_entry_bars(drafts, history, length))
-    own = salted_join(history, bars, measure_skew(history, ["user_id"]))
+    own = salted_join(history, bars, by_user)
     candidates = [
-        drafts,
+        history.select("user_id", "product_id"),
+        drafts.drop("list_rank"),
         _scored(_weaker_links(own, links, by_product, first_pass_links + 1)),
         _popular(bars.where(F.isnull("bar")), history),
     ]
-    return _best_new(union_all(candidates), history, length).select(
-        "user_id", "list_rank", "product_id"
-    )
+    lists = per_key(union_all(candidates), offers, lambda rows: _best_new(rows, length))
+    return lists.select("user_id", "list_rank", "product_id")
+
+
+def _packed(links: DataFrame, count: int) -> DataFrame:
+    """Each product's `count` strongest links in one row, which is how they travel to its users."""
+    strongest = links.where(F.col("place") <= count).groupBy("product_id")
+    return strongest.agg(F.collect_list(F.struct("candidate", "strength")).alias("links"))
+
+
+def _unpacked(linked: DataFrame) -> DataFrame:
+    """The scored candidates of packed links, and each own product without a score."""
+    own = "array(struct(product_id AS candidate, double(NULL) AS strength))"
+    offers = f"inline(coalesce(concat(links, {own}), {own}))"
+    return _scored(linked.selectExpr("user_id", "touches", offers))
 
 
 def _scored(linked: DataFrame) -> DataFrame:
@@ -81,13 +96,15 @@ def _scored(linked: DataFrame) -> DataFrame:
     return linked.select("user_id", F.col("candidate").alias("product_id"), score)
 
 
-def _best_new(candidates: DataFrame, history: DataFrame, length: int) -> DataFrame:
+def _best_new(candidates: DataFrame, length: int) -> DataFrame:
+    """Each user's best candidates. A row without a score rules a product out as their own."""
     # Spark applies the limit on the rank before the shuffle too, so no task sorts a whole user.
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(history, ["user_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
         .withColumn("list_rank", F.row_number().over(by_score))
         .where(F.col("list_rank") <= length)
     )

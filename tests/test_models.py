@@ -19,6 +19,7 @@ from shoptrail.plans.silver import read_events
 from shoptrail.sources.inputs import last_load_date
 from tests.compare import rows_of
 from tests.samples import event, events_frame
+from tests.shuffles import hash_shuffles
 
 CUTOFF = date(2025, 3, 1)
 
@@ -172,3 +173,11 @@ def test_lists_equal_scoring_every_product_for_every_user(spark):
 )
 def test_no_events_give_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_candidates_are_merged_and_ranked_after_one_shuffle_by_user(spark):
+    rows = [event(user, "product_view", product_id=user.upper()) for user in ("a", "b")]
+    lists = recommend(events_frame(spark, rows), CUTOFF)
+    keys = [keys for keys, _ in hash_shuffles(lists)]
+    assert keys[0] == "user_id" and "user_id, product_id" not in keys
+    assert rows_of(lists) == [("a", 1, "B"), ("b", 1, "A")]
