@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import money_sum, net_revenue, timed
 from shoptrail.functions.ratios import percent
 from shoptrail.functions.times import event_date
+from shoptrail.operators.skew import measure_skew, per_key
 
 ROLLING_DAYS = (1, 7, 30)
 
@@ -77,25 +78,15 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 def dashboard_totals(events: DataFrame) -> DataFrame:
     """Events, exact users, failures and revenue by day and event type, with all subtotals.
 
-    A cube would shuffle every row once per grain. Here each user's daily totals are brought
-    together first, and all four grains are then reduced in place.
+    A cube would shuffle every row once per grain. Here each user's events are brought together
+    first, in tasks of a bounded size, and all four grains are then reduced in place.
     """
-    per_user = (
-        timed(events)
-        .groupBy(event_date(), "event_type", "user_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("outcome") == "failure").alias("failures"),
-            net_revenue().alias("revenue"),
-        )
-        .repartition("user_id")
+    rows = timed(events).select(
+        event_date(), "event_type", "user_id", "amount", F.expr("outcome = 'failure' AS failed")
     )
-    group, measures = ("grain", "event_date", "event_type"), ("events", "failures", "revenue")
     return (
-        per_user.selectExpr("user_id", GRAINS, *measures)
-        .groupBy("user_id", *group)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .groupBy(*group)
+        per_key(rows, measure_skew(events, ["user_id"]), _user_totals)
+        .groupBy("grain", "event_date", "event_type")
         .agg(
             F.sum("events").alias("total_events"),
             F.count("*").alias("unique_users"),
@@ -103,3 +94,18 @@ def dashboard_totals(events: DataFrame) -> DataFrame:
             money_sum("revenue").alias("revenue"),
         )
     )
+
+
+def _user_totals(rows: DataFrame) -> DataFrame:
+    """Each user's events, failures and revenue at every grain of the dashboard."""
+    daily = rows.groupBy("event_date", "event_type", "user_id").agg(
+        F.count("*").alias("events"),
+        F.count_if("failed").alias("failures"),
+        net_revenue().alias("revenue"),
+    )
+    measures = ("events", "failures", "revenue")
+    return (
+        daily.selectExpr("user_id", GRAINS, *measures)
+        .groupBy("user_id", "grain", "event_date", "event_type")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )
