@@ -11,6 +11,7 @@ from shoptrail.functions.events import PARSED
 from shoptrail.functions.parsing import parse_amount, parse_time
 from shoptrail.functions.rules import is_valid
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.skew import measure_skew, per_key
 from shoptrail.plans.bronze import RowCounts, event_layer
 from shoptrail.quality.validation import rule_counts
 from shoptrail.sources.inputs import read_input
@@ -51,7 +52,15 @@ def trimmed_rows(bronze: DataFrame) -> DataFrame:
 
 
 def distinct_events(silver: DataFrame) -> DataFrame:
-    """One row per distinct raw event, with its first arrival and its number of `copies`."""
+    """One row per distinct raw event, with its first arrival and its number of `copies`.
+
+    Most events have no copy, so they are not sorted before the shuffle, a whole file at a time,
+    but only after it, in tasks of a bounded size.
+    """
+    return per_key(silver, measure_skew(silver, RAW_FIELDS), _first_arrivals)
+
+
+def _first_arrivals(silver: DataFrame) -> DataFrame:
     events = silver.groupBy(*RAW_FIELDS).agg(
         F.min(F.struct(*LINEAGE.names)).alias("arrival"), F.count("*").alias("copies")
     )

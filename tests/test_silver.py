@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.operators.skew import TASK_ROWS_SETTING
 from shoptrail.plans import queries, silver
 from shoptrail.plans.bronze import event_layer, import_rows
 from shoptrail.plans.gate import QualityGate
@@ -10,6 +11,7 @@ from shoptrail.quality.configured import RULES_PER_PASS, rule_violations, with_f
 from shoptrail.sources.schemas import INPUTS
 from tests.compare import assert_same, data_files, rows_of
 from tests.samples import event, frame, write_data_dir
+from tests.shuffles import hash_shuffles
 from tests.stops import Stopped, stop_before_rename
 
 
@@ -96,3 +98,12 @@ def test_the_gate_judges_all_rows_anew_under_another_configuration(spark, paths,
     ]
     gate.run(source, rules.limit(0), limits.limit(0))
     assert (gate.silver.read().count(), gate.quarantine.read().count()) == (4, 0)
+
+
+def test_more_events_are_collapsed_by_more_tasks(spark, configure):
+    configure(TASK_ROWS_SETTING, "10")
+    for count in (60, 120):
+        rows = [loaded_on(2 - n % 2, f"u{n // 2}") for n in range(count)]
+        events = silver.distinct_events(frame(spark, rows))
+        assert [tasks for _, tasks in hash_shuffles(events)] == [count // 10]
+        assert [row[-2:] for row in rows_of(events)] == [(date(2025, 1, 1), 2)] * (count // 2)
