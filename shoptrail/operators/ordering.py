@@ -4,6 +4,7 @@ Rows are cut into consecutive slices by range partitioning. Each slice is handle
 then corrected by a summary of the slices before it.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import null_safe_join
-from shoptrail.operators.skew import Skew, measure_skew, task_count
+from shoptrail.operators.skew import TASK_ROWS, TASK_ROWS_SETTING, Skew, measure_skew, task_count
 from shoptrail.sources.scratch import scratch_table
 
 SLICE = "_slice"
@@ -21,6 +22,9 @@ SLICE = "_slice"
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 POSITION_MASK = (1 << 33) - 1
 
+# The cuts between slices come from a sample of the larger of these two sizes.
+SAMPLE_ROWS, SAMPLE_ROWS_PER_SLICE = 10_000, 50
+
 
 def _sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Range-partition rows and name their slice. By default Spark picks the number by size.
@@ -34,6 +38,31 @@ def _sliced(rows: DataFrame, order: Sequence[str], slices: int | None = None) ->
     return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
+def _sliced_by_count(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Like `_sliced`, with as many slices as `row_count` rows need for tasks of a bounded size.
+
+    Range partitioning computes every row in full just to sample a few. This sample is drawn first,
+    so that costly columns, such as parsed times, are computed only for the rows in it.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / cores / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    slices = max(waves * cores if waves > 1 else min(cores, row_count // SAMPLE_ROWS), 2)
+    share = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_SLICE * slices) / max(row_count, 1)
+    key = F.struct(*order, F.spark_partition_id().alias("_origin")).alias("_key")
+    sample = rows.where(F.rand(0) < share).select(key)
+    cut = f"get(keys, int(bigint(n) * size(keys) div {slices}))"
+    cuts = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).selectExpr(
+        f"transform(sequence(1, {slices - 1}), n -> {cut})"
+    )
+    found = rows.select("*", key, cuts.scalar().alias("_cuts"), F.lit(0).alias(SLICE))
+    # A binary search counts the cuts at or before each row.
+    for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+        is_beyond = f"get(_cuts, {SLICE} + {step - 1}) <= _key"
+        found = found.withColumn(SLICE, F.expr(f"{SLICE} + if({is_beyond}, {step}, 0)"))
+    return found.drop("_key", "_cuts").repartitionById(slices, SLICE)
+
+
 def _pinned(shuffled: DataFrame) -> DataFrame:
     """The same rows over their own RDD, so that all jobs read one shuffle and none writes a copy.
 
@@ -44,10 +73,16 @@ def _pinned(shuffled: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add the column `name`, which counts all rows from `start` in ascending order, nulls first."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, row_count: int | None = None
+) -> DataFrame:
+    """Add the column `name`, which counts all rows from `start` in ascending order, nulls first.
+
+    A known `row_count` bounds the rows that one task sorts. No number depends on it.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
-    ranged = _pinned(_sliced(rows, order))
+    sliced = _sliced_by_count(rows, order, row_count) if row_count else _sliced(rows, order)
+    ranged = _pinned(sliced)
     sizes = dict(ranged.groupBy(SLICE).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[F.col(SLICE)]

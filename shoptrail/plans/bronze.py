@@ -78,11 +78,14 @@ def ingest_messages(messages: DataFrame, bronze_path: str, batch_id: str) -> Non
 def import_rows(rows: DataFrame, bronze_path: str, batch_id: str = "import") -> DatedTable:
     """Add rows that were ingested elsewhere, such as an export, to their date folders.
 
-    Their raw fields may still have the names of the CSV header.
+    Their raw fields may still have the names of the CSV header. They are shuffled unless they prove
+    to lie together by date already.
     """
     bronze = event_layer(rows.sparkSession, bronze_path)
     rows = rows.withColumnsRenamed({header: field for field, header in SOURCE_NAMES.items()})
-    bronze.append(bronze.clustered(rows.select(*BRONZE.names)), batch_id)
+    rows = rows.select(*BRONZE.names)
+    if bronze.needs(batch_id):
+        bronze.append(rows if bronze.is_clustered(rows) else bronze.clustered(rows), batch_id)
     return bronze
 
 

@@ -14,6 +14,7 @@ from shoptrail.operators.ordering import number_rows
 from shoptrail.plans.bronze import event_layer
 from shoptrail.plans.silver import typed_events
 from shoptrail.quality.star import DIMENSION_KEYS, verify_star
+from shoptrail.session import bulk_session
 from shoptrail.sources.schemas import FACT_ORDER, GOLD
 from shoptrail.sources.table import Table
 
@@ -39,6 +40,16 @@ def sessions(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     )
 
 
+def users_of_sessions(stored: DataFrame) -> DataFrame:
+    """The `users` of some events, rolled up from their `sessions`, which are far fewer."""
+    counted = F.when(F.isnotnull("session_id"), F.col("session_event_count")).otherwise(0)
+    return stored.groupBy("user_id").agg(
+        F.min("session_start_time").alias("first_seen_date"),
+        F.max("session_end_time").alias("last_seen_date"),
+        F.sum(counted).alias("total_events"),
+    )
+
+
 def products(events: DataFrame) -> DataFrame:
     """Every product id seen on an event of any type."""
     return events.select("product_id").dropna().distinct()
@@ -68,7 +79,8 @@ def time(events: DataFrame) -> DataFrame:
 
 def facts(events: DataFrame, first_id: int = 1) -> DataFrame:
     """All events, with gapless ids from `first_id` in FACT_ORDER."""
-    numbered = number_rows(events.select(*FACT_ORDER), FACT_ORDER, "event_id", first_id)
+    values = events.select(*FACT_ORDER)
+    numbered = number_rows(values, FACT_ORDER, "event_id", first_id, values.count())
     return numbered.select(*GOLD["events"].names)
 
 
@@ -95,9 +107,13 @@ class Star:
         """
         note = {"build": uuid.uuid4().hex, "batch_ids": list(batch_ids)}
         self.tables["events"].replace(facts(events), **note)
-        stored = self.tables["events"].read()
-        built = {name: build(stored) for name, build in DIMENSIONS.items()}
-        side_by_side(self.spark, lambda name: self.write_dimension(name, built[name]), built)
+        side_by_side(self.spark, self._derive, [name for name in DIMENSIONS if name != "users"])
+
+    def _derive(self, name: str) -> None:
+        """Write a dimension of the stored facts. The users follow from the stored sessions."""
+        self.write_dimension(name, DIMENSIONS[name](self.tables["events"].read()))
+        if name == "sessions":
+            self.write_dimension("users", users_of_sessions(self.tables[name].read()))
 
     def write_dimension(self, name: str, rows: DataFrame) -> None:
         """Replace a dimension. Each file is sorted by key, so that lookups skip row groups."""
@@ -135,7 +151,7 @@ def build_star(events: DataFrame, gold_path: str, batch_ids: Iterable[str] = ())
 
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
     """Replace gold with the star of all stored silver, and record the dates that it covers."""
-    silver = event_layer(spark, silver_path)
+    silver = event_layer(bulk_session(spark), silver_path)
     silver.require_columns()
     dates = [day.isoformat() for day in silver.dates()]
     return build_star(typed_events(silver.read()), gold_path, dates)

@@ -21,6 +21,7 @@ from shoptrail.plans.restatement import DailyTotals
 from shoptrail.plans.retraction import retract_loads
 from shoptrail.plans.silver import read_events
 from shoptrail.plans.warehouse import export_release
+from shoptrail.session import bulk_session
 from shoptrail.sources.inputs import (
     input_path,
     last_load_date,
@@ -39,8 +40,13 @@ def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
+def _rows_to_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(bulk_session(spark), data_dir, "bronze_events")
+
+
 def _import_bronze(lake: Lake, data_dir: str) -> DatedTable:
-    return bronze.import_rows(read_input(lake.spark, data_dir, "bronze_events"), lake.bronze)
+    bronze.import_rows(_rows_to_import(lake.spark, data_dir), lake.bronze)
+    return bronze.event_layer(lake.spark, lake.bronze)
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
@@ -204,7 +210,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_log(spark: SparkSession, data_dir: str, held_back: int = 7) -> DataFrame:
     """The logged quality metrics of two runs, one without the newest dates and one with them."""
-    lake, rows = _new_lake(spark), read_input(spark, data_dir, "bronze_events")
+    lake, rows = _new_lake(spark), _rows_to_import(spark, data_dir)
     newest = distinct_dates(rows, "ingestion_date")[-held_back:]
     is_new = F.col("ingestion_date") >= min(newest, default=date.max)
     for run_id, arrived in (("first", rows.where(~is_new)), ("second", rows.where(is_new))):
@@ -279,7 +285,7 @@ def daily_totals_restatement(spark: SparkSession, data_dir: str, new_days: int =
 def layer_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three layers, then report their bytes, files and time per ingestion date."""
     lake = _new_lake(spark)
-    _build_layers(lake, read_input(spark, data_dir, "bronze_events"), "first")
+    _build_layers(lake, _rows_to_import(spark, data_dir), "first")
     return cost_report(lake, "first")
 
 

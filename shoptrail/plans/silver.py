@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import PARSED
@@ -13,7 +13,7 @@ from shoptrail.functions.rules import is_valid
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import measure_skew, per_key
 from shoptrail.plans.bronze import RowCounts, event_layer
-from shoptrail.quality.validation import rule_counts
+from shoptrail.session import bulk_session
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.schemas import BRONZE, INT, LINEAGE, RAW_FIELDS, columns
 from shoptrail.sources.table import DatedTable
@@ -67,26 +67,19 @@ def _first_arrivals(silver: DataFrame) -> DataFrame:
     return events.select(*RAW_FIELDS, "arrival.*", "copies")
 
 
-def rebuild_silver(
-    spark: SparkSession,
-    bronze_paths: Sequence[str],
-    silver_path: str,
-    quality: Observation | None = None,
-) -> RowCounts:
+def rebuild_silver(spark: SparkSession, bronze_paths: Sequence[str], silver_path: str) -> RowCounts:
     """Replace silver with the valid rows of one or more bronze folders, in a single pass.
 
-    The same pass gives `quality` the rejects by rule and the flaws of the kept rows.
+    Parquet files know their sizes, which is cheaper than counting whole rows on their way.
     """
+    spark = bulk_session(spark)
     sources = [event_layer(spark, path) for path in bronze_paths]
     for source in sources:
         source.require_columns()
-    rows = union_all(source.read_clustered() for source in sources)
-    if quality is not None:
-        rows = rows.observe(quality, *rule_counts())
-    seen = Observation()
-    rows = rows.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("written"))
-    event_layer(spark, silver_path).replace(valid_rows(rows))
-    counts = RowCounts(**seen.get)
+    read = sum(source.read().count() for source in sources)
+    silver = event_layer(spark, silver_path)
+    silver.replace(valid_rows(union_all(source.read_clustered() for source in sources)))
+    counts = RowCounts(read, silver.read().count())
     logger.info("silver: read %d rows and kept %d", *counts)
     return counts
 

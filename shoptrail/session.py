@@ -13,11 +13,17 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+WRITE_DEFAULTS = {
+    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task streams its rows into this many date folders. Only with more does it sort and spill.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 DEFAULTS = {
     # Results are the same in every zone, but times are parsed fastest in this one.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **WRITE_DEFAULTS,
 }
 
 # Spark's own defaults suit a cluster. On one machine they leave cores idle on small inputs, and
@@ -28,11 +34,27 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Spark packs the largest files into the first task. With one task per core, all wait for that one.
+SCANS_PER_CORE = 4
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def bulk_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, with defaults that suit whole layers. Its own settings go first.
+
+    The session itself stays as it is, since other jobs may be planning their writes in it.
+    """
+    scans = SCANS_PER_CORE * spark.sparkContext.defaultParallelism
+    wanted = {**WRITE_DEFAULTS, "spark.sql.files.minPartitionNum": str(scans), **spark.conf.getAll}
+    copy = spark.newSession()
+    for name, value in wanted.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The defaults give way to `settings` and to spark-submit's."""
     options = {**START_SETTINGS, **(settings or {})}

@@ -18,6 +18,7 @@ from datetime import date, datetime, timezone
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.dates import on_dates
@@ -36,6 +37,7 @@ NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 KEEP_REPLACED_SETTING = "spark.shoptrail.keepReplaced"
 
 SMALL_FILE_BYTES = 8 << 20
+SMALL_FILE_ROWS = 100_000
 
 
 class UnfinishedChangeError(RuntimeError):
@@ -259,6 +261,14 @@ class DatedTable(Table):
         """Bring each date's rows together, splitting a large date over several tasks."""
         return rows.hint("rebalance", self.column)
 
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Measure whether rows, written as they lie, keep the cores busy and make few files."""
+        files = rows.groupBy(F.spark_partition_id().alias("task"), self.column).count()
+        distinct = [F.count_distinct(name) for name in ("task", self.column)]
+        count, tasks, dates, size = files.agg(F.count("*"), *distinct, F.sum("count")).first()
+        is_spread = 2 * tasks > self.spark.sparkContext.defaultParallelism
+        return is_spread and count <= 2 * dates + size // SMALL_FILE_ROWS
+
     def read_clustered(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Rows to be written by date again. Date folders need no shuffle for that."""
         rows = self.read() if dates is None else self.read_dates(dates)

@@ -2,11 +2,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans import bronze, queries
 from shoptrail.quality import queries as quality
 from shoptrail.quality.loads import malformed_lines
 from shoptrail.sources.landing import read_landing_lines
+from shoptrail.sources.schemas import BRONZE
 from tests.compare import assert_matches_sql, assert_same, data_files
 from tests.samples import HEADER, awkward_tables, event, frame, utc
 from tests.stops import Stopped, stop_before_rename
@@ -120,3 +122,13 @@ def test_archiving_adds_a_backfilled_load_but_keeps_one_that_differs(spark, stor
     with pytest.raises(ValueError, match="another folder"):
         bronze.archive_old_dates(spark, paths[0], f"file:{paths[0]}/")
     assert (ages(stored), ages(archive)) == ([0, 90, 91, 91], [91, 92, 92])
+
+
+@pytest.mark.parametrize(("day", "files"), [("id div 200", 8), ("id % 4", 4)])
+def test_an_import_is_shuffled_only_if_its_dates_are_scattered(spark, tmp_path, day, files):
+    values = [F.lit(event()[field.name]).cast(field.dataType).alias(field.name) for field in BRONZE]
+    dated = F.expr(f"date_from_unix_date(int({day}))").alias("ingestion_date")
+    rows = spark.range(800, numPartitions=8).select(*values[:-1], dated)
+    stored = bronze.import_rows(rows, str(tmp_path)).read()
+    assert len(stored.inputFiles()) == files
+    assert_same(stored, rows)

@@ -8,6 +8,7 @@ from shoptrail.analytics import queries as analytics
 from shoptrail.analytics.reports import user_segments
 from shoptrail.cli.commands import ANALYSES
 from shoptrail.functions.parsing import parse_amount, parse_time
+from shoptrail.operators.skew import TASK_ROWS_SETTING
 from shoptrail.plans import gold, queries
 from shoptrail.plans.bronze import import_rows
 from shoptrail.plans.incremental import update_star
@@ -44,6 +45,21 @@ def test_a_rebuild_leaves_six_plain_parquet_folders(spark, star, gold_path, awkw
         assert_matches_sql(stored, getattr(queries, f"gold_{name}"), awkward_dir)
 
 
+def test_more_facts_are_sorted_in_more_tasks_not_in_larger_ones(spark, configure):
+    configure(TASK_ROWS_SETTING, "100")
+    times = spark.range(2000).select(F.timestamp_seconds(1999 - F.col("id")).alias("timestamp"))
+    facts = gold.facts(times.crossJoin(events_frame(spark, [event()]).drop("timestamp")), 0)
+    assert max(size for _, size in facts.groupBy(F.spark_partition_id()).count().collect()) <= 100
+    numbers = facts.select("event_id", F.unix_seconds("timestamp"))
+    assert rows_of(numbers) == [(n, n) for n in range(2000)]
+
+
+def test_users_rolled_up_from_sessions_equal_those_of_the_events(spark, awkward_dir):
+    lone = events_frame(spark, [event("lone", session_id=None, event_time=None)])
+    events = read_events(spark, awkward_dir).unionByName(lone)
+    assert_same(gold.users_of_sessions(gold.sessions(events)), gold.users(events))
+
+
 def test_verification_names_every_problem(star):
     tables = star.read()
     tables["events"] = tables["events"].replace(5, 6, "event_id")

@@ -1,7 +1,9 @@
 """Whole runs, through the library and through the command line."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.cli import main
@@ -12,6 +14,7 @@ from shoptrail.plans.gold import Star
 from shoptrail.plans.lake import Lake
 from shoptrail.plans.silver import read_events
 from shoptrail.quality import queries as quality
+from shoptrail.session import bulk_session
 from shoptrail.sources.inputs import input_path
 from tests.compare import assert_matches_sql, assert_same, data_files, rows_of
 from tests.samples import HEADER, event, frame, utc, write_data_dir
@@ -76,6 +79,22 @@ def test_the_log_shows_how_quality_moved_between_runs(spark, tmp_path):
     }
 
 
+def test_layers_get_bulk_defaults_without_a_change_to_the_session(spark, lake, configure):
+    time_type = "spark.sql.parquet.outputTimestampType"
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    configure(writers, "3")
+    configure(time_type, "INT96")
+    spark.conf.unset(time_type)
+    before = spark.conf.getAll
+    lake.silver_stage()
+    lake.gold_stage()
+    assert spark.conf.getAll == before
+    assert bulk_session(spark).conf.get(writers) == "3"
+    files = [*Path(lake.silver).rglob("*.parquet"), *Path(lake.gold).rglob("*.parquet")]
+    types = {column.physical_type for file in files for column in pq.ParquetFile(file).schema}
+    assert types == {"BYTE_ARRAY", "INT32", "INT64"}
+
+
 def test_empty_runs_log_every_metric(spark, empty_dir):
     assert [row[3] for row in rows_of(queries.run_quality_log(spark, empty_dir))] == [0] * 50
 

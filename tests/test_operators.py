@@ -74,6 +74,19 @@ def test_rows_are_numbered_in_order_with_nulls_first(skewed):
     assert rows_of(numbered) == [(*row, n) for n, row in enumerate(rows_of(skewed), start=-5)]
 
 
+@pytest.mark.parametrize("row_count", [1, 30_000, 5_000_000])
+def test_no_number_depends_on_the_stated_row_count(skewed, row_count):
+    numbered = number_rows(skewed, ["key", "value"], "number", row_count=row_count)
+    assert rows_of(numbered) == [(*row, n) for n, row in enumerate(rows_of(skewed), start=1)]
+
+
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
+    copies = spark.range(40_000, numPartitions=8).select(F.lit(None).cast("int").alias("key"))
+    numbered = number_rows(copies, ["key"], "number", row_count=40_000)
+    assert largest_task_share(numbered) < 0.4
+    assert_same(numbered.select("number"), spark.range(1, 40_001).toDF("number"))
+
+
 def test_a_few_rows_get_their_numbers_without_a_sort(skewed):
     chosen = F.col("value") >= 48
     everything = number_rows(skewed, ["key", "value"], "number")
